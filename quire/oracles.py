@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, for cross-checking.
+
+Each statement reads the stored tables as views under their own names and
+uses the jobs' default parameters and clock.
+"""
+
+ORACLES: dict[str, str] = {}
