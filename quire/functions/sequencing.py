@@ -5,6 +5,10 @@ range-partitioned by the order column; each partition numbers or sums its own
 rows and adds the totals of the partitions before it. Only one small row per
 partition (and key) crosses to the offset step, so hot keys and long logs are
 spread over all tasks. The order column must be unique (a request ``seq``).
+
+The range-partitioned rows are checkpointed once, with their partition number
+stored as a column, so that the totals and the numbering read the very same
+partitions even if a stage is recomputed after a lost executor.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.sources.storage import ensure_checkpoint_dir
+
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     if parts:
@@ -21,9 +27,15 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _ranged(df: DataFrame, order: str, parts: int | None) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_parts(df, parts), order).withColumn("_part", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def number_rows(df: DataFrame, order: str, name: str, parts: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... by ascending ``order`` over the whole DataFrame."""
-    ranged = df.repartitionByRange(_parts(df, parts), order).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, order, parts)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per range partition: a window over it is bounded by the partition count.
     offsets = sizes.select(
@@ -53,7 +65,7 @@ def running_sum(
     from one segment to the next hold at most one row per key and partition.
     """
     keys = list(keys)
-    ranged = df.repartitionByRange(_parts(df, parts), order).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, order, parts)
     seg = ranged.groupBy(*keys, "_part").agg(F.sum(value).alias("_seg"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.select(*keys, "_part", F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_before"))

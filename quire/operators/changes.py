@@ -564,3 +564,259 @@ def payment_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chan
         F.lit(clock.now).alias("created_at"),
     )
     return Change(t.payment.unionByName(new_rows.select(*_columns(PAYMENT))), report, _rejects(labelled))
+
+
+# Reference SQL (DuckDB) for the jobs above under the default clock
+# (now 2026-08-21T18:30:00Z, today 2026-08-22). Unlike the jobs, these state
+# the sequential meaning directly, with windows over each key's requests.
+
+def _sql(text: str) -> str:
+    from quire.functions.checks_sql import expand
+
+    return expand(text)
+
+
+_NOW = "TIMESTAMPTZ '2026-08-21 18:30:00+00'"
+
+TASK_ADD_ERRORS_SQL = _sql("""
+SELECT seq, CASE
+         WHEN NOT LISTED(title) OR title IS NULL THEN 'missing_title'
+         WHEN BLANK(title) THEN 'blank_title'
+         WHEN LISTED(status) AND (status IS NULL OR status NOT IN ('todo', 'doing', 'done')) THEN 'bad_status'
+         WHEN LISTED(due_date) AND due_date IS NOT NULL AND NOT REALDAY(due_date) THEN 'bad_date'
+       END AS error
+  FROM task_change WHERE op = 'add'
+""")
+
+CLIENT_ADD_SQL = _sql(f"""
+WITH adds AS (
+  SELECT *, CASE WHEN NOT LISTED(name) OR BLANK(name) THEN 'missing_name' END AS error
+    FROM client_request WHERE op = 'add'),
+ok AS (
+  SELECT *, COALESCE((SELECT MAX(id) FROM client), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+    FROM adds WHERE error IS NULL)
+SELECT a.seq, CASE WHEN a.error IS NULL THEN 'added' ELSE 'rejected' END AS status, a.error,
+       ok.new_id::BIGINT AS id,
+       CASE WHEN LISTED(ok.name) THEN ok.name END AS name,
+       CASE WHEN LISTED(ok.phone) THEN ok.phone END AS phone,
+       CASE WHEN LISTED(ok.telegram) THEN ok.telegram END AS telegram,
+       CASE WHEN LISTED(ok.zalo) THEN ok.zalo END AS zalo,
+       CASE WHEN LISTED(ok.facebook) THEN ok.facebook END AS facebook,
+       CASE WHEN LISTED(ok.note) THEN ok.note END AS note,
+       CASE WHEN a.error IS NULL THEN {_NOW} END AS created_at
+  FROM adds a LEFT JOIN ok ON ok.seq = a.seq
+""")
+
+CLIENT_UPDATE_SQL = _sql("""
+WITH u AS (
+  SELECT *, CASE
+           WHEN LISTED(name) AND BLANK(name) THEN 'blank_name'
+           WHEN len(set_fields) = 0 THEN 'empty_patch'
+           WHEN id IS NULL OR id NOT IN (SELECT id FROM client) THEN 'unknown_client'
+         END AS error
+    FROM client_request WHERE op = 'update'),
+f AS (
+  SELECT id,
+         arg_max({'v': name}, seq) FILTER (WHERE LISTED(name)) AS f_name,
+         arg_max({'v': phone}, seq) FILTER (WHERE LISTED(phone)) AS f_phone,
+         arg_max({'v': note}, seq) FILTER (WHERE LISTED(note)) AS f_note,
+         arg_max({'v': telegram}, seq) FILTER (WHERE LISTED(telegram)) AS f_telegram,
+         arg_max({'v': zalo}, seq) FILTER (WHERE LISTED(zalo)) AS f_zalo,
+         arg_max({'v': facebook}, seq) FILTER (WHERE LISTED(facebook)) AS f_facebook
+    FROM u WHERE error IS NULL GROUP BY id)
+SELECT c.id,
+       CASE WHEN f.f_name IS NULL THEN c.name ELSE f.f_name.v END AS name,
+       CASE WHEN f.f_phone IS NULL THEN c.phone ELSE f.f_phone.v END AS phone,
+       CASE WHEN f.f_note IS NULL THEN c.note ELSE f.f_note.v END AS note,
+       c.created_at,
+       CASE WHEN f.f_telegram IS NULL THEN c.telegram ELSE f.f_telegram.v END AS telegram,
+       CASE WHEN f.f_zalo IS NULL THEN c.zalo ELSE f.f_zalo.v END AS zalo,
+       CASE WHEN f.f_facebook IS NULL THEN c.facebook ELSE f.f_facebook.v END AS facebook
+  FROM client c JOIN f ON f.id = c.id
+""")
+
+PROJECT_ADD_SQL = _sql(f"""
+WITH adds AS (
+  SELECT *, CASE
+           WHEN NOT LISTED(name) OR BLANK(name) THEN 'missing_name'
+           WHEN LISTED(amount_total) AND amount_total < 0 THEN 'negative_price'
+           WHEN client_id IS NULL OR client_id NOT IN (SELECT id FROM client) THEN 'unknown_client'
+           WHEN LISTED(repos) AND len(list_distinct(repos)) < len(repos) THEN 'duplicate_url'
+         END AS error
+    FROM project_change WHERE op = 'add'),
+ok AS (
+  SELECT *, COALESCE((SELECT MAX(id) FROM project), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+    FROM adds WHERE error IS NULL)
+SELECT a.seq, CASE WHEN a.error IS NULL THEN 'added' ELSE 'rejected' END AS status, a.error,
+       ok.new_id::BIGINT AS id, ok.client_id, ok.name,
+       CASE WHEN a.error IS NULL THEN 'active' END AS project_status,
+       CASE WHEN a.error IS NULL THEN COALESCE(CASE WHEN LISTED(ok.amount_total) THEN ok.amount_total END, 0) END
+         AS amount_total,
+       CASE WHEN LISTED(ok.description) THEN ok.description END AS description,
+       CASE WHEN LISTED(ok.note) THEN ok.note END AS note,
+       CASE WHEN LISTED(ok.repos) THEN ok.repos END AS repos,
+       CASE WHEN a.error IS NULL THEN {_NOW} END AS created_at
+  FROM adds a LEFT JOIN ok ON ok.seq = a.seq
+""")
+
+
+def _project_update_sql() -> str:
+    from quire.functions.repos_sql import DECODED_REPOS
+
+    return _sql("""
+WITH u AS (
+  SELECT *, CASE
+           WHEN LISTED(name) AND BLANK(name) THEN 'missing_name'
+           WHEN LISTED(status) AND status IS NOT NULL
+                AND status NOT IN ('active', 'paused', 'done', 'cancelled') THEN 'bad_status'
+           WHEN LISTED(amount_total) AND amount_total < 0 THEN 'negative_price'
+           WHEN LISTED(repos) AND len(list_distinct(repos)) < len(repos) THEN 'duplicate_url'
+           WHEN len(set_fields) = 0 THEN 'empty_patch'
+           WHEN id IS NULL OR id NOT IN (SELECT id FROM project) THEN 'unknown_project'
+         END AS error
+    FROM project_change WHERE op = 'update'),
+f AS (
+  SELECT id,
+         arg_max({'v': name}, seq) FILTER (WHERE LISTED(name)) AS f_name,
+         arg_max({'v': status}, seq) FILTER (WHERE LISTED(status) AND status IS NOT NULL) AS f_status,
+         arg_max({'v': amount_total}, seq) FILTER (WHERE LISTED(amount_total) AND amount_total IS NOT NULL)
+           AS f_amount_total,
+         arg_max({'v': description}, seq) FILTER (WHERE LISTED(description)) AS f_description,
+         arg_max({'v': note}, seq) FILTER (WHERE LISTED(note)) AS f_note,
+         arg_max({'v': repos}, seq) FILTER (WHERE LISTED(repos) AND repos IS NOT NULL) AS f_repos
+    FROM u WHERE error IS NULL GROUP BY id),
+dec AS (DECODED)
+SELECT p.id, p.client_id,
+       CASE WHEN f.f_name IS NULL THEN p.name ELSE f.f_name.v END AS name,
+       CASE WHEN f.f_status IS NULL THEN p.status ELSE f.f_status.v END AS status,
+       CASE WHEN f.f_amount_total IS NULL THEN p.amount_total ELSE f.f_amount_total.v END AS amount_total,
+       CASE WHEN f.f_note IS NULL THEN p.note ELSE f.f_note.v END AS note,
+       p.created_at,
+       CASE WHEN f.f_description IS NULL THEN p.description ELSE f.f_description.v END AS description,
+       CASE WHEN f.f_repos IS NOT NULL THEN f.f_repos.v WHEN p.repos IS NULL THEN NULL ELSE dec.repos END AS repos
+  FROM project p JOIN f ON f.id = p.id JOIN dec ON dec.id = p.id
+""").replace("DECODED", DECODED_REPOS)
+
+
+PROJECT_UPDATE_SQL = _project_update_sql()
+
+TASK_ADD_SQL = _sql(f"""
+WITH adds AS (
+  SELECT *, CASE
+           WHEN NOT LISTED(title) OR title IS NULL THEN 'missing_title'
+           WHEN BLANK(title) THEN 'blank_title'
+           WHEN LISTED(status) AND (status IS NULL OR status NOT IN ('todo', 'doing', 'done')) THEN 'bad_status'
+           WHEN LISTED(due_date) AND due_date IS NOT NULL AND NOT REALDAY(due_date) THEN 'bad_date'
+           WHEN LISTED(project_id) AND project_id IS NOT NULL
+                AND project_id NOT IN (SELECT id FROM project) THEN 'unknown_project'
+         END AS error
+    FROM task_change WHERE op = 'add'),
+ok AS (
+  SELECT *, COALESCE((SELECT MAX(id) FROM task), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+    FROM adds WHERE error IS NULL)
+SELECT a.seq, CASE WHEN a.error IS NULL THEN 'added' ELSE 'rejected' END AS status_code, a.error,
+       ok.new_id::BIGINT AS id,
+       CASE WHEN LISTED(ok.project_id) THEN ok.project_id END AS project_id,
+       ok.title,
+       CASE WHEN a.error IS NULL THEN COALESCE(CASE WHEN LISTED(ok.status) THEN ok.status END, 'todo') END AS status,
+       CASE WHEN LISTED(ok.due_date) THEN TRY_CAST(ok.due_date AS DATE) END AS due_date,
+       CASE WHEN LISTED(ok.note) THEN ok.note END AS note,
+       CASE WHEN a.error IS NULL THEN {_NOW} END AS created_at,
+       CAST(NULL AS TIMESTAMPTZ) AS done_at
+  FROM adds a LEFT JOIN ok ON ok.seq = a.seq
+""")
+
+_TASK_FIELDS_FOLD = """
+         arg_max({'v': title}, seq) FILTER (WHERE op = 'update' AND LISTED(title)) AS f_title,
+         arg_max({'v': TRY_CAST(due_date AS DATE)}, seq) FILTER (WHERE op = 'update' AND LISTED(due_date)) AS f_due,
+         arg_max({'v': note}, seq) FILTER (WHERE op = 'update' AND LISTED(note)) AS f_note,
+         arg_max({'v': project_id}, seq) FILTER (WHERE op = 'update' AND LISTED(project_id)) AS f_project"""
+
+_TASK_PATCHED = """
+       CASE WHEN f.f_project IS NULL THEN t.project_id ELSE f.f_project.v END AS project_id,
+       CASE WHEN f.f_title IS NULL THEN t.title ELSE f.f_title.v END AS title,"""
+
+_TASK_TAIL = """
+       CASE WHEN f.f_due IS NULL THEN t.due_date ELSE f.f_due.v END AS due_date,
+       CASE WHEN f.f_note IS NULL THEN t.note ELSE f.f_note.v END AS note,
+       t.created_at,"""
+
+TASK_UPDATE_SQL = _sql(f"""
+WITH u AS (
+  SELECT *, CASE
+           WHEN LISTED(title) AND BLANK(title) THEN 'blank_title'
+           WHEN LISTED(status) AND (status IS NULL OR status NOT IN ('todo', 'doing', 'done')) THEN 'bad_status'
+           WHEN LISTED(due_date) AND due_date IS NOT NULL AND NOT REALDAY(due_date) THEN 'bad_date'
+           WHEN LISTED(project_id) AND project_id IS NOT NULL
+                AND project_id NOT IN (SELECT id FROM project) THEN 'unknown_project'
+           WHEN len(set_fields) = 0 THEN 'empty_patch'
+           WHEN id IS NULL OR id NOT IN (SELECT id FROM task) THEN 'unknown_task'
+         END AS error
+    FROM task_change WHERE op = 'update'),
+f AS (
+  SELECT id, {_TASK_FIELDS_FOLD},
+         arg_max(status, seq) FILTER (WHERE LISTED(status)) AS f_status
+    FROM u WHERE error IS NULL GROUP BY id)
+SELECT t.id, {_TASK_PATCHED}
+       COALESCE(f.f_status, t.status) AS status, {_TASK_TAIL}
+       CASE WHEN f.f_status IS NULL THEN t.done_at WHEN f.f_status = 'done' THEN {_NOW} END AS done_at
+  FROM task t JOIN f ON f.id = t.id
+""")
+
+TASK_DONE_SQL = f"""
+SELECT t.id, t.project_id, t.title, 'done' AS status, t.due_date, t.note, t.created_at,
+       CASE WHEN t.status = 'done' THEN t.done_at ELSE {_NOW} END AS done_at
+  FROM task t WHERE t.id IN (SELECT id FROM task_change WHERE op = 'done')
+"""
+
+# Replaying the log one request at a time: each finish looks at the status the
+# previous status change left (or the stored one).
+TASK_LOG_REPLAY_SQL = _sql(f"""
+WITH ev AS (
+  SELECT tc.* FROM task_change tc
+   WHERE tc.id IN (SELECT id FROM task)
+     AND (tc.op = 'done'
+          OR (tc.op = 'update' AND len(tc.set_fields) > 0
+              AND NOT (LISTED(title) AND BLANK(title))
+              AND NOT (LISTED(status) AND (status IS NULL OR status NOT IN ('todo', 'doing', 'done')))
+              AND NOT (LISTED(due_date) AND due_date IS NOT NULL AND NOT REALDAY(due_date))))),
+st AS (
+  SELECT id, seq, op, "at", CASE WHEN op = 'done' THEN 'done' ELSE status END AS after
+    FROM ev WHERE op = 'done' OR LISTED(status)),
+st2 AS (
+  SELECT st.*, COALESCE(LAG(after) OVER (PARTITION BY st.id ORDER BY seq), t.status) AS before
+    FROM st JOIN task t ON t.id = st.id),
+writes AS (
+  SELECT id, seq, CASE WHEN after = 'done' THEN "at" END AS done_at
+    FROM st2 WHERE op = 'update' OR before <> 'done'),
+last_w AS (SELECT id, arg_max({{'v': done_at}}, seq) AS w FROM writes GROUP BY id),
+last_s AS (SELECT id, arg_max(after, seq) AS status FROM st GROUP BY id),
+f AS (SELECT id, {_TASK_FIELDS_FOLD} FROM ev GROUP BY id)
+SELECT t.id, {_TASK_PATCHED}
+       COALESCE(ls.status, t.status) AS status, {_TASK_TAIL}
+       CASE WHEN lw.w IS NULL THEN t.done_at ELSE lw.w.v END AS done_at
+  FROM task t JOIN f ON f.id = t.id LEFT JOIN last_s ls ON ls.id = t.id LEFT JOIN last_w lw ON lw.id = t.id
+""")
+
+PAYMENT_REQUESTS_APPLY_SQL = _sql("""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM payment_request ORDER BY seq),
+l AS (
+  SELECT r.*, p.amount_total, CASE
+           WHEN r.project_id IS NULL OR r.amount IS NULL THEN 'missing_field'
+           WHEN r.paid_date IS NOT NULL AND NOT REALDAY(r.paid_date) THEN 'bad_date'
+           WHEN p.id IS NULL THEN 'unknown_project'
+           WHEN r.amount = 0 THEN 'zero_amount'
+         END AS error
+    FROM r LEFT JOIN project p ON p.id = r.project_id),
+ok AS (
+  SELECT l.*, COALESCE((SELECT MAX(id) FROM payment), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS payment_id,
+         COALESCE(TRY_CAST(paid_date AS DATE), DATE '2026-08-22') AS day,
+         SUM(amount) OVER (PARTITION BY project_id ORDER BY seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS batch_paid
+    FROM l WHERE error IS NULL),
+paid AS (SELECT project_id, SUM(amount) AS total FROM payment GROUP BY project_id)
+SELECT l.seq, CASE WHEN l.error IS NULL THEN 'recorded' ELSE 'rejected' END AS status, l.error,
+       ok.payment_id::BIGINT AS payment_id, l.project_id, l.amount, ok.day AS paid_date,
+       (ok.amount_total - COALESCE(paid.total, 0) - ok.batch_paid)::BIGINT AS outstanding_after
+  FROM l LEFT JOIN ok ON ok.seq = l.seq LEFT JOIN paid ON paid.project_id = ok.project_id
+""")

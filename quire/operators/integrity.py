@@ -138,3 +138,66 @@ def cascade_delete(t: Tables, table: str, ids: DataFrame) -> tuple[Tables, DataF
         ).select(F.lit(name).alias("table_name"), "removed", "remaining")
         summary = counts if summary is None else summary.unionByName(counts)
     return Tables(**kept), summary
+
+
+# Reference SQL (DuckDB) for the jobs above (local offset +7 hours).
+
+LEDGER_AUDIT_SQL = """
+WITH p AS (
+  SELECT pm.*, CAST(timezone('Asia/Ho_Chi_Minh', pm.created_at) AS DATE) AS entered,
+         COUNT(*) OVER (PARTITION BY pm.project_id, pm.amount, pm.paid_date) AS copies,
+         pm.project_id IN (SELECT id FROM project) AS known
+    FROM payment pm)
+SELECT id, 'orphan' AS flag FROM p WHERE NOT known
+UNION ALL SELECT id, 'zero_amount' FROM p WHERE amount = 0
+UNION ALL SELECT id, 'post_dated' FROM p WHERE paid_date > entered
+UNION ALL SELECT id, 'late_entry' FROM p WHERE entered > paid_date + INTERVAL 30 DAY
+UNION ALL SELECT id, 'repeat' FROM p WHERE copies > 1
+"""
+
+LEDGER_QUARANTINE_SQL = """
+SELECT table_name, id, error FROM (
+  SELECT 'client' AS table_name, id, CASE
+           WHEN id IS NULL OR name IS NULL OR created_at IS NULL THEN 'missing_required'
+           WHEN regexp_full_match(name, '[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]*') THEN 'blank_text'
+         END AS error FROM client
+  UNION ALL
+  SELECT 'project', id, CASE
+           WHEN id IS NULL OR client_id IS NULL OR name IS NULL OR status IS NULL OR amount_total IS NULL
+                OR created_at IS NULL THEN 'missing_required'
+           WHEN regexp_full_match(name, '[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]*') THEN 'blank_text'
+           WHEN status NOT IN ('active', 'paused', 'done', 'cancelled') THEN 'bad_status'
+           WHEN amount_total < 0 THEN 'negative_price'
+           WHEN client_id NOT IN (SELECT id FROM client) THEN 'orphan'
+         END FROM project
+  UNION ALL
+  SELECT 'task', id, CASE
+           WHEN id IS NULL OR title IS NULL OR status IS NULL OR created_at IS NULL THEN 'missing_required'
+           WHEN regexp_full_match(title, '[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]*') THEN 'blank_text'
+           WHEN status NOT IN ('todo', 'doing', 'done') THEN 'bad_status'
+           WHEN project_id IS NOT NULL AND project_id NOT IN (SELECT id FROM project) THEN 'orphan'
+         END FROM task
+  UNION ALL
+  SELECT 'payment', id, CASE
+           WHEN id IS NULL OR project_id IS NULL OR amount IS NULL OR paid_date IS NULL
+                OR created_at IS NULL THEN 'missing_required'
+           WHEN amount = 0 THEN 'zero_amount'
+           WHEN project_id NOT IN (SELECT id FROM project) THEN 'orphan'
+         END FROM payment)
+ WHERE error IS NOT NULL
+"""
+
+# Deleting client 1 with its projects and their tasks and payments.
+CLIENT_CASCADE_SQL = """
+WITH gone_projects AS (SELECT id FROM project WHERE client_id = 1)
+SELECT 'client' AS table_name, COUNT(*) FILTER (WHERE id = 1)::BIGINT AS removed,
+       COUNT(*) FILTER (WHERE id <> 1)::BIGINT AS remaining FROM client
+UNION ALL
+SELECT 'project', COUNT(*) FILTER (WHERE client_id = 1), COUNT(*) FILTER (WHERE client_id <> 1) FROM project
+UNION ALL
+SELECT 'task', COUNT(*) FILTER (WHERE project_id IN (SELECT id FROM gone_projects)),
+       COUNT(*) FILTER (WHERE project_id IS NULL OR project_id NOT IN (SELECT id FROM gone_projects)) FROM task
+UNION ALL
+SELECT 'payment', COUNT(*) FILTER (WHERE project_id IN (SELECT id FROM gone_projects)),
+       COUNT(*) FILTER (WHERE project_id NOT IN (SELECT id FROM gone_projects)) FROM payment
+"""

@@ -69,3 +69,30 @@ def legacy_migration(project_legacy: DataFrame, repo: DataFrame) -> tuple[DataFr
     repos = repos_collapse(project_legacy, repo)
     projects = upgraded.join(repos, "id", "left").select(*PROJECT_COLUMNS)
     return projects, opening_balance_backfill(project_legacy)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+OPENING_BALANCE_SQL = """
+SELECT id AS project_id, amount_paid AS amount, CAST(timezone('UTC', created_at) AS DATE) AS paid_date,
+       'Số dư chuyển sang khi tách bảng payment — ngày là ước lượng' AS note
+  FROM project_legacy WHERE amount_paid > 0
+"""
+
+REPO_LISTS_SQL = """
+SELECT p.id, (SELECT list(r.url ORDER BY r.id) FROM repo r WHERE r.project_id = p.id) AS repos
+  FROM project p
+"""
+
+UPGRADED_LEGACY_PROJECTS_SQL = """
+SELECT id, client_id, name, status, amount_total, note, created_at,
+       CAST(NULL AS VARCHAR) AS description, CAST(NULL AS VARCHAR[]) AS repos
+  FROM project_legacy
+"""
+
+MIGRATED_LEGACY_PROJECTS_SQL = """
+SELECT p.id, p.client_id, p.name, p.status, p.amount_total, p.note, p.created_at,
+       CAST(NULL AS VARCHAR) AS description,
+       (SELECT list(r.url ORDER BY r.id) FROM repo r WHERE r.project_id = p.id) AS repos
+  FROM project_legacy p
+"""

@@ -37,3 +37,32 @@ def shared_repos(project: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("projects"), F.array_sort(F.collect_list("project_id")).alias("project_ids"))
         .where(F.col("projects") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+def _decoded(select: str) -> str:
+    from quire.functions.repos_sql import DECODED_REPOS
+
+    return f"WITH dec AS ({DECODED_REPOS})\n{select}"
+
+
+REPOS_DECODE_SQL = _decoded("SELECT id, repos FROM dec")
+
+REPOS_DUPLICATES_SQL = _decoded("""
+SELECT id, url FROM (
+  SELECT id, url, pos, ROW_NUMBER() OVER (PARTITION BY id ORDER BY pos) AS k FROM (
+    SELECT id, u.url, u.pos,
+           ROW_NUMBER() OVER (PARTITION BY id, u.url ORDER BY u.pos) AS seen
+      FROM dec, UNNEST(repos) WITH ORDINALITY AS u(url, pos))
+   WHERE seen = 2)
+ WHERE k = 1""")
+
+REPOS_UNNEST_SQL = _decoded("""
+SELECT id AS project_id, CAST(u.pos - 1 AS INTEGER) AS position, u.url
+  FROM dec, UNNEST(repos) WITH ORDINALITY AS u(url, pos)""")
+
+SHARED_REPOS_SQL = _decoded("""
+SELECT url, COUNT(*)::BIGINT AS projects, list(id ORDER BY id) AS project_ids FROM (
+  SELECT DISTINCT id, u.url FROM dec, UNNEST(repos) AS u(url))
+ GROUP BY url HAVING COUNT(*) >= 2""")

@@ -1,7 +1,82 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for cross-checking.
+"""Reference SQL (DuckDB) per job name, for cross-checking jobs against an independent engine.
 
 Each statement reads the stored tables as views under their own names and
-uses the jobs' default parameters and clock.
+uses the job's default parameters and clock. Jobs whose result cannot be
+stated exactly (approximate counts and quantiles, formatted JSON text, the
+combined apply reports) have no entry here; their tests compare against
+brute-force results instead.
 """
 
-ORACLES: dict[str, str] = {}
+from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
+from quire.plans import adhoc, agenda, overview
+from quire.sources import export
+from quire.streaming import payments
+
+ORACLES: dict[str, str] = {
+    "paid_per_project": ledger.PAID_PER_PROJECT_SQL,
+    "open_tasks_per_project": ledger.OPEN_TASKS_PER_PROJECT_SQL,
+    "client_list": ledger.CLIENT_LIST_SQL,
+    "owed_by_client": ledger.OWED_BY_CLIENT_SQL,
+    "clients_in_credit": ledger.CLIENTS_IN_CREDIT_SQL,
+    "outstanding_total": ledger.OUTSTANDING_TOTAL_SQL,
+    "project_balance": ledger.PROJECT_BALANCE_SQL,
+    "unpaid_projects": ledger.UNPAID_PROJECTS_SQL,
+    "task_context": context.TASK_CONTEXT_SQL,
+    "payment_context": context.PAYMENT_CONTEXT_SQL,
+    "tasks_overdue": filters.TASKS_OVERDUE_SQL,
+    "tasks_due_today": filters.TASKS_DUE_TODAY_SQL,
+    "tasks_in_progress": filters.TASKS_IN_PROGRESS_SQL,
+    "tasks_due_soon": filters.TASKS_DUE_SOON_SQL,
+    "optional_filter": filters.PAYMENTS_OF_CLIENT_IN_MONTH_SQL,
+    "lookup_by_id": filters.FINISHED_TASK_ROWS_SQL,
+    "reference_check": filters.REFERENCE_CHECK_SQL,
+    "project_list": listings.ACTIVE_PROJECT_LIST_SQL,
+    "task_list": listings.OPEN_TASK_PAGE_SQL,
+    "payment_list": listings.CLIENT_PAYMENT_PAGE_SQL,
+    "payment_page_total": listings.PAYMENT_PAGE_TOTAL_SQL,
+    "money_summary": reports.MONEY_SUMMARY_SQL,
+    "project_stats": reports.PROJECT_STATS_SQL,
+    "task_stats": reports.TASK_STATS_SQL,
+    "client_breakdown": reports.CLIENT_BREAKDOWN_SQL,
+    "recent_months": reports.RECENT_MONTHS_SQL,
+    "monthly_income_history": reports.MONTHLY_INCOME_HISTORY_SQL,
+    "client_month_receipts": reports.CLIENT_MONTH_RECEIPTS_SQL,
+    "overview_month_history": reports.OVERVIEW_MONTH_HISTORY_SQL,
+    "open_work_by_client": reports.OPEN_WORK_BY_CLIENT_SQL,
+    "clients_by_channel": reports.CLIENTS_BY_CHANNEL_SQL,
+    "local_calendar": reports.TASK_LOCAL_CALENDAR_SQL,
+    "stamp_as_of": reports.PROJECT_STAMP_SQL,
+    "repos_decode": repos.REPOS_DECODE_SQL,
+    "repos_duplicates": repos.REPOS_DUPLICATES_SQL,
+    "repos_unnest": repos.REPOS_UNNEST_SQL,
+    "shared_repos": repos.SHARED_REPOS_SQL,
+    "opening_balance_backfill": migrations.OPENING_BALANCE_SQL,
+    "repos_collapse": migrations.REPO_LISTS_SQL,
+    "schema_upgrade": migrations.UPGRADED_LEGACY_PROJECTS_SQL,
+    "legacy_migration": migrations.MIGRATED_LEGACY_PROJECTS_SQL,
+    "ledger_audit": integrity.LEDGER_AUDIT_SQL,
+    "ledger_ingest": integrity.LEDGER_QUARANTINE_SQL,
+    "cascade_delete": integrity.CLIENT_CASCADE_SQL,
+    "export_counts": export.BOOK_COUNTS_SQL,
+    "dataset_reload": export.BOOK_COUNTS_SQL,
+    "dump_restore": export.RESTORE_RECONCILIATION_SQL,
+    "table_scan": export.PAYMENT_SCAN_SQL,
+    "sql_dump": export.INSERT_STATEMENTS_SQL,
+    "daily_agenda": agenda.DAILY_AGENDA_SQL,
+    "monthly_overview": overview.MONTHLY_OVERVIEW_SQL,
+    "adhoc_sql": adhoc.PROJECTS_BY_STATUS_SQL,
+    "adhoc_sql_preview": adhoc.CLIENT_PREVIEW_SQL,
+    "validate_rows": changes.TASK_ADD_ERRORS_SQL,
+    "client_add": changes.CLIENT_ADD_SQL,
+    "client_update": changes.CLIENT_UPDATE_SQL,
+    "project_add": changes.PROJECT_ADD_SQL,
+    "project_update": changes.PROJECT_UPDATE_SQL,
+    "task_add": changes.TASK_ADD_SQL,
+    "task_update": changes.TASK_UPDATE_SQL,
+    "task_done": changes.TASK_DONE_SQL,
+    "task_log_replay": changes.TASK_LOG_REPLAY_SQL,
+    "task_change_stream": changes.TASK_LOG_REPLAY_SQL,
+    "payment_requests_apply": changes.PAYMENT_REQUESTS_APPLY_SQL,
+    "payment_stream_balances": payments.STREAMED_BALANCES_SQL,
+    "payment_stream_monthly_income": payments.STREAMED_MONTHLY_INCOME_SQL,
+}

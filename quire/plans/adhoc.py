@@ -97,3 +97,14 @@ def preview_summary(spark: SparkSession, result: DataFrame, limit: int = PREVIEW
         T.StructField("columns", T.ArrayType(T.StringType())),
     ])
     return spark.createDataFrame([(p.row_count, p.truncated, min(p.row_count, limit), p.columns)], schema)
+
+
+# Reference SQL (DuckDB) for the bundled examples.
+
+PROJECTS_BY_STATUS_SQL = "SELECT status, COUNT(*)::BIGINT AS n FROM project GROUP BY status"
+
+CLIENT_PREVIEW_SQL = """
+SELECT COUNT(*)::BIGINT AS row_count, COUNT(*) > 200 AS truncated, LEAST(COUNT(*), 200)::BIGINT AS shown,
+       ['id', 'name'] AS columns
+  FROM client
+"""

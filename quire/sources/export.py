@@ -185,3 +185,45 @@ def dataset_reload(t: Tables, store: str) -> tuple[Tables, DataFrame]:
     spark = t.client.sparkSession
     current = read_snapshot(spark, current_snapshot(spark, store) or snapshot)
     return current, export_counts(current)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+BOOK_COUNTS_SQL = """
+SELECT 'client' AS table_name, COUNT(*)::BIGINT AS row_count FROM client
+UNION ALL SELECT 'project', COUNT(*) FROM project
+UNION ALL SELECT 'task', COUNT(*) FROM task
+UNION ALL SELECT 'payment', COUNT(*) FROM payment
+"""
+
+RESTORE_RECONCILIATION_SQL = f"""
+SELECT table_name, row_count AS expected, row_count AS restored, true AS matches FROM ({BOOK_COUNTS_SQL})
+"""
+
+PAYMENT_SCAN_SQL = "SELECT * FROM payment"
+
+
+def _sql_dump_sql() -> str:
+    def lit(name: str, kind: str) -> str:
+        if kind == "int":
+            return f"COALESCE(CAST({name} AS VARCHAR), 'NULL')"
+        if kind == "ts":
+            raw = f"strftime({name}, '%Y-%m-%dT%H:%M:%SZ')"
+        elif kind == "date":
+            raw = f"strftime({name}, '%Y-%m-%d')"
+        else:
+            raw = name
+        return f"COALESCE('''' || replace({raw}, '''', '''''') || '''', 'NULL')"
+
+    kinds = {"id": "int", "client_id": "int", "project_id": "int", "amount_total": "int", "amount": "int",
+             "created_at": "ts", "done_at": "ts", "due_date": "date", "paid_date": "date"}
+    parts = []
+    for rank, name in enumerate(BOOK_TABLES, start=1):
+        cols = [f.name for f in SCHEMAS[name].fields]
+        values = " || ', ' || ".join(lit(c, kinds.get(c, "text")) for c in cols)
+        head = f"INSERT INTO {name} ({', '.join(cols)}) VALUES ("
+        parts.append(f"SELECT {rank} AS table_rank, id, '{head}' || {values} || ');' AS statement FROM {name}")
+    return "\nUNION ALL\n".join(parts) + "\nORDER BY table_rank, id"
+
+
+INSERT_STATEMENTS_SQL = _sql_dump_sql()

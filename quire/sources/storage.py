@@ -37,3 +37,13 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder DataFrame.checkpoint() writes to: the session's, else one under the shared root."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        current = f"{shared_root(spark)}/quire-checkpoints"
+        sc.setCheckpointDir(current)
+    return current

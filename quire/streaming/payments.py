@@ -133,3 +133,36 @@ def stream_monthly_income(spark: SparkSession, book: Tables, stream: PaymentStre
     return rows.groupBy(day_month("paid_date").alias("month")).agg(
         F.sum("amount").alias("received"), F.count(F.lit(1)).alias("payments")
     )
+
+
+# Reference SQL (DuckDB): the final state after the whole request table has
+# streamed through, under the default clock (today 2026-08-22).
+
+def _sql(text: str) -> str:
+    from quire.functions.checks_sql import expand
+
+    return expand(text)
+
+
+_ACCEPTED = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM payment_request ORDER BY seq),
+acc AS (
+  SELECT r.project_id, r.amount, COALESCE(TRY_CAST(r.paid_date AS DATE), DATE '2026-08-22') AS day
+    FROM r JOIN project p ON p.id = r.project_id
+   WHERE r.amount IS NOT NULL AND r.amount <> 0
+     AND (r.paid_date IS NULL OR REALDAY(r.paid_date)))"""
+
+STREAMED_BALANCES_SQL = _sql(_ACCEPTED + """,
+added AS (SELECT project_id, SUM(amount) AS added FROM acc GROUP BY project_id),
+stored AS (SELECT project_id, SUM(amount) AS total FROM payment GROUP BY project_id)
+SELECT a.project_id, (COALESCE(s.total, 0) + a.added)::BIGINT AS amount_paid,
+       (p.amount_total - COALESCE(s.total, 0) - a.added)::BIGINT AS outstanding
+  FROM added a JOIN project p ON p.id = a.project_id LEFT JOIN stored s ON s.project_id = a.project_id
+""")
+
+STREAMED_MONTHLY_INCOME_SQL = _sql(_ACCEPTED + """
+SELECT month, SUM(amount)::BIGINT AS received, COUNT(*)::BIGINT AS payments FROM (
+  SELECT strftime(paid_date, '%Y-%m') AS month, amount FROM payment
+  UNION ALL SELECT strftime(day, '%Y-%m'), amount FROM acc)
+ GROUP BY month
+""")
