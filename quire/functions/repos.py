@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from quire.functions.calendar import col_of
 
-_EMPTY = F.array().cast("array<string>")
-
 
 def decode_repos(raw: str | Column) -> Column:
     """array<string> of the URL strings in the JSON text; [] for anything else."""
     items = F.try_variant_get(F.try_parse_json(col_of(raw)), "$", "array<variant>")
     strings = F.filter(items, lambda x: F.schema_of_variant(x) == F.lit("STRING"))
-    return F.coalesce(F.transform(strings, lambda x: x.cast("string")), _EMPTY)
+    return F.coalesce(F.transform(strings, lambda x: x.cast("string")), F.array().cast("array<string>"))
 
 
 def decode_repos_keep_null(raw: str | Column) -> Column:

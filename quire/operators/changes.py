@@ -26,8 +26,6 @@ from quire.operators.ledger import paid_per_project
 from quire.sources.schemas import CLIENT, PAYMENT, PROJECT, PROJECT_STATUSES, TASK, TASK_STATUSES
 from quire.sources.tables import Tables
 
-_NULL_STR = F.lit(None).cast("string")
-
 
 @dataclass(frozen=True)
 class Change:

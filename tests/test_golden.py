@@ -1,0 +1,185 @@
+"""Hand-derived answers on the small golden book, and the edge cases it lacks."""
+
+from datetime import date
+
+import pytest
+
+from golden import LOADED, M, PAYMENTS, PROJECTS, TASKS, book, ts
+from quire.functions.clock import Clock
+from quire.operators import ledger, listings, reports
+from quire.plans import agenda, overview
+from quire.sources import export
+
+CLOCK = Clock.at("2026-08-21T18:30:00Z")
+
+
+@pytest.fixture(scope="module")
+def t(spark):
+    return book(spark)
+
+
+def rows(df, *cols):
+    return [tuple(r[c] for c in cols) for r in df.collect()]
+
+
+def test_clock_resolves_local_today():
+    assert CLOCK.today == date(2026, 8, 22)
+    assert CLOCK.month == "2026-08"
+    assert CLOCK.local_text == "2026-08-22 01:30"
+
+
+def test_project_list(t):
+    got = rows(listings.project_list(t), "id", "amount_paid", "outstanding", "open_tasks")
+    assert got == [(1, 15 * M, 20 * M, 4), (2, 6 * M, 0, 0), (3, 8 * M, 14 * M, 4), (4, 5 * M, 13 * M, 2)]
+
+
+def test_client_list_is_by_name(t):
+    assert rows(ledger.client_list(t), "id", "projects", "outstanding") == [
+        (3, 1, 13 * M), (1, 2, 20 * M), (2, 1, 14 * M)]
+
+
+def test_owed_by_client(t):
+    assert rows(ledger.owed_by_client(t), "client_id", "outstanding") == [(1, 20 * M), (2, 14 * M), (3, 13 * M)]
+
+
+@pytest.mark.parametrize("month,expected", [
+    ("2026-08", (13 * M, 34 * M, 34 * M, 2)),
+    ("2026-07", (16 * M, 34 * M, 34 * M, 2)),
+])
+def test_money_summary(t, month, expected):
+    got = reports.money_summary(t, month).first()
+    assert tuple(got) == expected
+
+
+def test_outstanding_total(t):
+    assert ledger.outstanding_total(t).first()["outstanding"] == 47 * M
+
+
+def test_project_and_task_stats(t):
+    assert tuple(reports.project_stats(t, "2026-08", CLOCK).first()) == (1, 2, 1, 1, 4)
+    assert tuple(reports.task_stats(t, "2026-08", CLOCK).first()) == (15, 0, 12, 2, 1)
+
+
+def test_client_breakdown(t):
+    got = rows(reports.client_breakdown(t, "2026-08"), "client_id", "received_this_month", "outstanding")
+    assert got == [(2, 8 * M, 14 * M), (1, 5 * M, 20 * M), (3, 0, 13 * M)]
+
+
+def test_recent_months(t):
+    assert rows(reports.recent_months(t), "month", "received", "payments") == [
+        ("2026-08", 13 * M, 2), ("2026-07", 16 * M, 2), ("2026-06", 5 * M, 1)]
+
+
+def test_agenda_buckets(t):
+    a = agenda.today(t, CLOCK)
+    assert [r.id for r in a.overdue.collect()] == [8]
+    assert [r.id for r in a.due_today.collect()] == [1]
+    assert [r.id for r in a.in_progress.collect()] == [1, 8]
+    assert [r.id for r in a.due_soon.collect()] == [15, 2]
+    assert a.due_soon_through == "2026-08-29"
+    flat = agenda.daily_agenda(t, CLOCK)
+    buckets = sorted((r.bucket, r.task_id or r.client_id) for r in flat.collect())
+    assert buckets == sorted([("overdue", 8), ("due_today", 1), ("in_progress", 1), ("in_progress", 8),
+                              ("due_soon", 15), ("due_soon", 2), ("owed", 1), ("owed", 2), ("owed", 3)])
+
+
+def test_task_list_order(t):
+    assert [r.id for r in listings.task_list(t).collect()] == [8, 1, 15, 2, 9, 14, 3, 4, 10, 11, 12, 13]
+    with_done = [r.id for r in listings.task_list(t, include_done=True).collect()]
+    assert with_done == [8, 1, 15, 2, 9, 14, 3, 4, 10, 11, 12, 13, 5, 6, 7]
+    assert [r.id for r in listings.task_list(t, status="done").collect()] == [5, 6, 7]
+
+
+def test_payment_list_and_page_total(t):
+    page = listings.payment_list(t)
+    assert [r.id for r in page.collect()] == [4, 2, 3, 1, 5]
+    assert listings.payment_page_total(page).first()["total_shown"] == 34 * M
+    short = listings.payment_list(t, limit=2)
+    assert [r.id for r in short.collect()] == [4, 2]
+    assert listings.payment_page_total(short).first()["total_shown"] == 13 * M
+
+
+def test_export_counts(t):
+    assert dict(rows(export.export_counts(t), "table_name", "row_count")) == {
+        "client": 3, "project": 4, "task": 15, "payment": 5}
+
+
+def test_monthly_overview_row(t):
+    row = overview.monthly_overview(t, CLOCK).summary.first().asDict()
+    assert row["month"] == "2026-08"
+    assert (row["received_this_month"], row["outstanding"], row["new_this_month"], row["open"]) == (
+        13 * M, 47 * M, 1, 12)
+    assert row["currency"] == "VND"
+
+
+# ------------------------------------------------------------------ edge cases
+
+
+def test_cancelling_a_project(spark):
+    projects = [p if p[0] != 4 else p[:3] + ("cancelled",) + p[4:] for p in PROJECTS]
+    t = book(spark, projects=projects)
+    assert ledger.outstanding_total(t).first()["outstanding"] == 34 * M
+    assert (3, 1, 0) in rows(ledger.client_list(t), "id", "projects", "outstanding")
+    assert 3 not in [r.client_id for r in ledger.owed_by_client(t).collect()]
+    balance = {r.id: r.outstanding for r in ledger.project_balance(t).collect()}
+    assert balance[4] == 13 * M
+    assert reports.money_summary(t, "2026-06").first()["received_this_month"] == 5 * M
+
+
+def test_overpaying_offsets_a_clients_other_projects(spark):
+    t = book(spark, payments=PAYMENTS + [(6, 2, 25 * M, date(2026, 8, 12), None, LOADED)])
+    assert (1, 2, -5 * M) in rows(ledger.client_list(t), "id", "projects", "outstanding")
+    assert 1 not in [r.client_id for r in ledger.owed_by_client(t).collect()]
+    assert ledger.outstanding_total(t).first()["outstanding"] == 22 * M
+    assert sum(r.outstanding for r in ledger.owed_by_client(t).collect()) == 27 * M
+    assert [r.client_id for r in ledger.clients_in_credit(t).collect()] == [1]
+
+
+def test_client_without_projects(spark):
+    from golden import CLIENTS
+
+    t = book(spark, clients=CLIENTS + [(9, "Lan", None, None, LOADED, None, None, None)])
+    assert (9, 0, 0) in rows(ledger.client_list(t), "id", "projects", "outstanding")
+    assert (9, 0, 0) in rows(reports.client_breakdown(t, "2026-08"), "client_id", "received_this_month",
+                             "outstanding")
+    assert 9 not in [r.client_id for r in ledger.owed_by_client(t).collect()]
+
+
+def test_payment_and_its_reversal(spark):
+    t = book(spark, payments=PAYMENTS + [(6, 1, M, date(2026, 8, 3), None, LOADED),
+                                         (7, 1, -M, date(2026, 8, 4), "reversal", LOADED)])
+    assert rows(ledger.owed_by_client(t), "client_id", "outstanding") == [(1, 20 * M), (2, 14 * M), (3, 13 * M)]
+    assert reports.money_summary(t, "2026-08").first()["payments_this_month"] == 4
+
+
+def test_local_month_boundary(spark):
+    projects = PROJECTS + [
+        (5, 1, "Late July", "active", 0, None, ts("2026-07-31T16:59:59Z"), None, None),
+        (6, 1, "Early August", "active", 0, None, ts("2026-07-31T17:00:00Z"), None, None),
+    ]
+    t = book(spark, projects=projects)
+    assert reports.project_stats(t, "2026-07", CLOCK).first()["new_this_month"] == 3
+    assert reports.project_stats(t, "2026-08", CLOCK).first()["new_this_month"] == 2
+    history = {r.month: r.new_projects for r in reports.overview_month_history(t, CLOCK).collect()}
+    assert history["2026-07"] == 3 and history["2026-08"] == 2
+
+
+def test_due_soon_horizon(spark):
+    extra = [(16, None, "Task 16", "todo", date(2026, 8, 29), None, LOADED, None),
+             (17, None, "Task 17", "todo", date(2026, 8, 30), None, LOADED, None)]
+    t = book(spark, tasks=TASKS + extra)
+    soon = [r.id for r in agenda.today(t, CLOCK).due_soon.collect()]
+    assert 16 in soon and 17 not in soon
+
+
+def test_empty_book_gives_zero_rows(spark):
+    t = book(spark, clients=[], projects=[], tasks=[], payments=[])
+    assert tuple(reports.money_summary(t, "2026-08").first()) == (0, 0, 0, 0)
+    assert tuple(reports.project_stats(t, "2026-08", CLOCK).first()) == (0, 0, 0, 0, 0)
+    assert tuple(reports.task_stats(t, "2026-08", CLOCK).first()) == (0, 0, 0, 0, 0)
+    assert ledger.outstanding_total(t).first()["outstanding"] == 0
+    assert listings.task_list(t).count() == 0 and listings.payment_list(t).count() == 0
+    assert dict(rows(export.export_counts(t), "table_name", "row_count")) == {
+        "client": 0, "project": 0, "task": 0, "payment": 0}
+    summary = overview.monthly_overview(t, CLOCK).summary.first()
+    assert summary["total"] == 0 and summary["received_all_time"] == 0

@@ -1,0 +1,39 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+
+import os
+
+import pytest
+
+from compare import diff, duck
+from quire import jobs
+from quire.oracles import ORACLES
+
+# Jobs whose result order is part of what they return.
+ORDERED = {
+    "client_list", "owed_by_client", "clients_in_credit", "client_breakdown", "recent_months",
+    "monthly_income_history", "overview_month_history", "tasks_overdue", "tasks_due_today",
+    "tasks_in_progress", "tasks_due_soon", "task_list", "payment_list", "project_list", "sql_dump",
+}
+
+
+@pytest.fixture(scope="module")
+def book(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def con(book):
+    return duck(book)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_reference_sql(spark, book, con, name):
+    result = getattr(jobs, name)(spark, book)
+    problem = diff(result, con, ORACLES[name], ordered=name in ORDERED)
+    assert problem is None, problem
+
+
+def test_smallest_book_owed_by_client(spark, data_dir):
+    book = os.path.join(data_dir, "sf0.001")
+    problem = diff(jobs.owed_by_client(spark, book), duck(book), ORACLES["owed_by_client"], ordered=True)
+    assert problem is None, problem
