@@ -373,10 +373,7 @@ def dump_restore(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_reload(spark: SparkSession, root: str) -> DataFrame:
-    store = run_folder(spark, "dataset_reload")
-    book = _book(spark, root)
-    export.dataset_reload(book, store)
-    _, counts = export.dataset_reload(book, store)
+    _, counts = export.dataset_reload(_book(spark, root), run_folder(spark, "dataset_reload"))
     return counts
 
 

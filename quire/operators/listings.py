@@ -61,14 +61,14 @@ def task_list(
         task = task.where(F.col("status") != "done")
     if due_before is not None:
         task = task.where(F.col("due_date") <= F.lit(due_before))
-    rows = task_context_full(t, task)
     if client_id is not None:
-        rows = rows.where(F.col("client_id") == F.lit(client_id))
-    return (
-        rows.orderBy((F.col("status") == "done").asc(), F.col("due_date").asc_nulls_last(), "id")
-        .limit(_limit(limit))
-        .select(*TASK_COLUMNS)
-    )
+        owned = t.project.where(F.col("client_id") == F.lit(client_id)).select(F.col("id").alias("project_id"))
+        task = task.join(owned, "project_id", "left_semi")
+    order = [(F.col("status") == "done").asc(), F.col("due_date").asc_nulls_last(), F.col("id").asc()]
+    # Every sort key is a task column, so the page is cut before the name joins,
+    # which then touch at most ``limit`` rows.
+    page = task.orderBy(*order).limit(_limit(limit))
+    return task_context_full(t, page).orderBy(*order).select(*TASK_COLUMNS)
 
 
 def payment_list(
@@ -85,10 +85,18 @@ def payment_list(
     if month is not None:
         start, end = month_days(month)
         payment = payment.where(within("paid_date", start, end))
-    rows = payment_context_full(t, payment)
+    # Only payments whose project and client exist are listed. The page is cut on
+    # the payment columns, and the names are joined to the page alone.
+    listed = t.project.join(t.client.select(F.col("id").alias("client_id")), "client_id", "left_semi")
     if client_id is not None:
-        rows = rows.where(F.col("client_id") == F.lit(client_id))
-    return rows.orderBy(F.desc("paid_date"), F.desc("id")).limit(_limit(limit)).select(*PAYMENT_COLUMNS)
+        listed = listed.where(F.col("client_id") == F.lit(client_id))
+    order = [F.desc("paid_date"), F.desc("id")]
+    page = (
+        payment.join(listed.select(F.col("id").alias("project_id")), "project_id", "left_semi")
+        .orderBy(*order)
+        .limit(_limit(limit))
+    )
+    return payment_context_full(t, page).orderBy(*order).select(*PAYMENT_COLUMNS)
 
 
 def payment_page_total(page: DataFrame) -> DataFrame:
