@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) per job name, for cross-checking jobs against an independent engine.
+"""Cross-check SQL (DuckDB) per job name: each states a job's result in an independent engine.
 
 Each statement reads the stored tables as views under their own names and
 uses the job's default parameters and clock. Jobs whose result cannot be
@@ -12,7 +12,7 @@ from quire.plans import adhoc, agenda, overview
 from quire.sources import export
 from quire.streaming import payments
 
-ORACLES: dict[str, str] = {
+CROSS_CHECKS: dict[str, str] = {
     "paid_per_project": ledger.PAID_PER_PROJECT_SQL,
     "open_tasks_per_project": ledger.OPEN_TASKS_PER_PROJECT_SQL,
     "client_list": ledger.CLIENT_LIST_SQL,

@@ -1,4 +1,4 @@
-"""The request checks written in DuckDB SQL, for the reference queries.
+"""The request checks written in DuckDB SQL, for the cross-check queries.
 
 ``expand`` replaces the markers BLANK(x), REALDAY(x) and LISTED(f) in a
 statement with the SQL for "x is null, empty or white space", "x is a real

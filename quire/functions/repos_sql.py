@@ -1,4 +1,4 @@
-"""The repos decoding rule written in DuckDB SQL, for the reference queries.
+"""The repos decoding rule written in DuckDB SQL, for the cross-check queries.
 
 ``DECODED_REPOS`` is a CTE body giving (id, repos) for every project: string
 elements of a JSON array in order, [] for anything else.

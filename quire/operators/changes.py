@@ -564,7 +564,7 @@ def payment_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chan
     return Change(t.payment.unionByName(new_rows.select(*_columns(PAYMENT))), report, _rejects(labelled))
 
 
-# Reference SQL (DuckDB) for the jobs above under the default clock
+# Cross-check SQL (DuckDB) for the jobs above under the default clock
 # (now 2026-08-21T18:30:00Z, today 2026-08-22). Unlike the jobs, these state
 # the sequential meaning directly, with windows over each key's requests.
 

@@ -111,7 +111,7 @@ def split_references(child: DataFrame, parent: DataFrame, key: str) -> tuple[Dat
     return matched, keyed.join(ids, key, "left_anti")
 
 
-# Reference SQL (DuckDB) for the jobs above, with their default parameters:
+# Cross-check SQL (DuckDB) for the jobs above, with their default parameters:
 # today is 2026-08-22 in Asia/Ho_Chi_Minh.
 
 _TASK_IN_CONTEXT = """

@@ -140,7 +140,7 @@ def cascade_delete(t: Tables, table: str, ids: DataFrame) -> tuple[Tables, DataF
     return Tables(**kept), summary
 
 
-# Reference SQL (DuckDB) for the jobs above (local offset +7 hours).
+# Cross-check SQL (DuckDB) for the jobs above (local offset +7 hours).
 
 LEDGER_AUDIT_SQL = """
 WITH p AS (

@@ -106,7 +106,7 @@ def payment_page_total(page: DataFrame) -> DataFrame:
     ).withColumn("currency", F.lit(CURRENCY))
 
 
-# Reference SQL (DuckDB) for the jobs above, with their default parameters.
+# Cross-check SQL (DuckDB) for the jobs above, with their default parameters.
 
 def _active_project_list_sql() -> str:
     from quire.functions.repos_sql import DECODED_REPOS

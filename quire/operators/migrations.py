@@ -71,7 +71,7 @@ def legacy_migration(project_legacy: DataFrame, repo: DataFrame) -> tuple[DataFr
     return projects, opening_balance_backfill(project_legacy)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Cross-check SQL (DuckDB) for the jobs above.
 
 OPENING_BALANCE_SQL = """
 SELECT id AS project_id, amount_paid AS amount, CAST(timezone('UTC', created_at) AS DATE) AS paid_date,

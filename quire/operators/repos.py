@@ -39,7 +39,7 @@ def shared_repos(project: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Cross-check SQL (DuckDB) for the jobs above.
 
 def _decoded(select: str) -> str:
     from quire.functions.repos_sql import DECODED_REPOS

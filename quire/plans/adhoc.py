@@ -99,7 +99,7 @@ def preview_summary(spark: SparkSession, result: DataFrame, limit: int = PREVIEW
     return spark.createDataFrame([(p.row_count, p.truncated, min(p.row_count, limit), p.columns)], schema)
 
 
-# Reference SQL (DuckDB) for the bundled examples.
+# Cross-check SQL (DuckDB) for the bundled examples.
 
 PROJECTS_BY_STATUS_SQL = "SELECT status, COUNT(*)::BIGINT AS n FROM project GROUP BY status"
 

@@ -59,7 +59,7 @@ def monthly_overview(t: Tables, clock: Clock, month: str | None = None) -> Overv
     return Overview(summary, client_breakdown(t, month), recent_months(t))
 
 
-# Reference SQL (DuckDB) for the report's one row under the default clock (month 2026-08).
+# Cross-check SQL (DuckDB) for the report's one row under the default clock (month 2026-08).
 
 def _monthly_overview_sql() -> str:
     from quire.operators.ledger import OUTSTANDING_TOTAL_SQL

@@ -187,7 +187,7 @@ def dataset_reload(t: Tables, store: str) -> tuple[Tables, DataFrame]:
     return current, export_counts(current)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Cross-check SQL (DuckDB) for the jobs above.
 
 BOOK_COUNTS_SQL = """
 SELECT 'client' AS table_name, COUNT(*)::BIGINT AS row_count FROM client

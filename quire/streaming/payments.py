@@ -135,7 +135,7 @@ def stream_monthly_income(spark: SparkSession, book: Tables, stream: PaymentStre
     )
 
 
-# Reference SQL (DuckDB): the final state after the whole request table has
+# Cross-check SQL (DuckDB): the final state after the whole request table has
 # streamed through, under the default clock (today 2026-08-22).
 
 def _sql(text: str) -> str:

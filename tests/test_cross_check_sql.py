@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with cross-check SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck
 from quire import jobs
-from quire.oracles import ORACLES
+from quire.cross_checks import CROSS_CHECKS
 
 # Jobs whose result order is part of what they return.
 ORDERED = {
@@ -16,24 +16,26 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module")
-def book(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+_CONNECTIONS = {}
 
 
-@pytest.fixture(scope="module")
-def con(book):
-    return duck(book)
+def _con(book):
+    if book not in _CONNECTIONS:
+        _CONNECTIONS[book] = duck(book)
+    return _CONNECTIONS[book]
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, book, con, name):
+# "odd" holds nulls, redelivered requests and other awkward rows.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CROSS_CHECKS))
+def test_job_matches_cross_check_sql(spark, data_dir, folder, name):
+    book = os.path.join(data_dir, folder)
     result = getattr(jobs, name)(spark, book)
-    problem = diff(result, con, ORACLES[name], ordered=name in ORDERED)
+    problem = diff(result, _con(book), CROSS_CHECKS[name], ordered=name in ORDERED)
     assert problem is None, problem
 
 
 def test_smallest_book_owed_by_client(spark, data_dir):
     book = os.path.join(data_dir, "sf0.001")
-    problem = diff(jobs.owed_by_client(spark, book), duck(book), ORACLES["owed_by_client"], ordered=True)
+    problem = diff(jobs.owed_by_client(spark, book), duck(book), CROSS_CHECKS["owed_by_client"], ordered=True)
     assert problem is None, problem

@@ -5,10 +5,11 @@ import os
 import pytest
 
 from quire import jobs
-from quire.oracles import ORACLES
+from quire.cross_checks import CROSS_CHECKS
 
-NAMES = sorted(set(ORACLES) | {"paying_clients_per_month_approx", "payment_amount_quantiles", "json_dump",
-                               "task_changes_apply", "project_changes_apply", "client_requests_apply"})
+# Jobs without cross-check SQL; the others are compared on these rows in test_cross_check_sql.
+NAMES = sorted({"paying_clients_per_month_approx", "payment_amount_quantiles", "json_dump",
+                "task_changes_apply", "project_changes_apply", "client_requests_apply"} - set(CROSS_CHECKS))
 
 
 @pytest.mark.parametrize("name", NAMES)
