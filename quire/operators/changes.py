@@ -302,10 +302,39 @@ def project_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chang
 TASK_FIELDS = ("title", "status", "due_date", "note", "project_id")
 
 
-def validate_rows(requests: DataFrame) -> DataFrame:
-    """(seq, error) for each task add request: the first input-shape error, or null."""
-    adds = requests.where(F.col("op") == "add")
-    return adds.select("seq", _task_add_shape().alias("error"))
+def validate_rows(requests: DataFrame, table: str = "task") -> DataFrame:
+    """(seq, error) for each add request of ``table``: its first input-shape error, or null.
+
+    Only the shape of the request is checked here (required fields, blank text,
+    status domain, non-negative price, real dates); references to other rows
+    are checked by the writes themselves.
+    """
+    if table == "payment":
+        return requests.dropDuplicates(["seq"]).select("seq", _payment_shape().alias("error"))
+    shapes = {"task": _task_add_shape, "project": _project_add_shape, "client": _client_add_shape}
+    if table not in shapes:
+        raise ValueError(f"no add requests are known for table {table!r}")
+    return requests.where(F.col("op") == "add").select("seq", shapes[table]().alias("error"))
+
+
+def _client_add_shape() -> Column:
+    return first_error(("missing_name", ~listed("name") | is_blank("name")))
+
+
+def _project_add_shape() -> Column:
+    return first_error(
+        ("missing_name", ~listed("name") | is_blank("name")),
+        ("negative_price", listed("amount_total") & (F.col("amount_total") < 0)),
+        ("duplicate_url", listed("repos") & first_repeat("repos").isNotNull()),
+    )
+
+
+def _payment_shape() -> Column:
+    return first_error(
+        ("missing_field", F.col("project_id").isNull() | F.col("amount").isNull()),
+        ("bad_date", F.col("paid_date").isNotNull() & ~is_real_day("paid_date")),
+        ("zero_amount", F.col("amount") == 0),
+    )
 
 
 def _task_add_shape() -> Column:

@@ -204,3 +204,24 @@ def test_task_changes_apply_sees_earlier_adds(spark, t):
                       4: ("added", None), 5: ("applied", None)}
     rows = by_id(change.table)
     assert rows[16].status == "done" and rows[17].status == "todo" and len(rows) == 17
+
+
+def test_validate_rows_for_each_request_table(spark):
+    clients = spark.createDataFrame([
+        (1, AT, "add", None, ["name"], "  ", None, None, None, None, None),
+        (2, AT, "add", None, ["name"], "Hà", None, None, None, None, None),
+    ], CLIENT_REQUEST)
+    assert sorted((r.seq, r.error) for r in changes.validate_rows(clients, "client").collect()) == [
+        (1, "missing_name"), (2, None)]
+    projects = spark.createDataFrame([
+        (1, AT, "add", None, ["name", "amount_total"], 1, "P", None, -5, None, None, None),
+        (2, AT, "add", None, ["name", "repos"], 1, "P", None, None, None, None, ["x", "x"]),
+    ], PROJECT_CHANGE)
+    assert sorted((r.seq, r.error) for r in changes.validate_rows(projects, "project").collect()) == [
+        (1, "negative_price"), (2, "duplicate_url")]
+    payments = spark.createDataFrame([
+        (1, LOADED, None, 5, None, None), (2, LOADED, 1, 5, "22/08/2026", None), (3, LOADED, 1, 0, None, None),
+        (4, LOADED, 1, 5, "2026-08-22", None),
+    ], PAYMENT_REQUEST)
+    assert sorted((r.seq, r.error) for r in changes.validate_rows(payments, "payment").collect()) == [
+        (1, "missing_field"), (2, "bad_date"), (3, "zero_amount"), (4, None)]
