@@ -85,6 +85,11 @@ def _patched(field: str, folded: str) -> Column:
     return F.when(F.col(folded).isNotNull(), F.col(f"{folded}.v")).otherwise(F.col(field))
 
 
+def _split_touched(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(whole new table, changed rows) from fold_task_events(..., whole_table=True)."""
+    return folded.drop("_touched"), folded.where(F.col("_touched")).drop("_touched")
+
+
 # ---------------------------------------------------------------- clients
 
 CLIENT_FIELDS = ("name", "phone", "telegram", "zalo", "facebook", "note")
@@ -136,9 +141,9 @@ def _fold_client_patches(base: DataFrame, accepted: DataFrame) -> tuple[DataFram
     patched_cols = [
         _patched(c, f"_{c}").alias(c) if c in CLIENT_FIELDS else F.col(c) for c in _columns(CLIENT)
     ]
-    changed = base.join(folded, "id", "inner").select(*patched_cols)
-    table = base.join(folded, "id", "left").select(*patched_cols)
-    return table, changed
+    marked = base.join(folded.withColumn("_hit", F.lit(True)), "id", "left").select(
+        *patched_cols, F.col("_hit").isNotNull().alias("_touched"))
+    return _split_touched(marked)
 
 
 def client_update(t: Tables, requests: DataFrame) -> Change:
@@ -256,14 +261,14 @@ def _fold_project_patches(base: DataFrame, accepted: DataFrame) -> tuple[DataFra
     )
     patchable = ("name", "status", "amount_total", "description", "note")
     cols = [_patched(c, f"_{c}").alias(c) if c in patchable else F.col(c) for c in _columns(PROJECT)]
-    joined_all = base.join(folded, "id", "left")
+    marked = base.join(folded.withColumn("_hit", F.lit(True)), "id", "left").withColumn(
+        "_touched", F.col("_hit").isNotNull())
     stored_repos = F.when(F.col("_repos").isNotNull(), encode_repos("_repos.v")).otherwise(F.col("repos"))
-    table = joined_all.select(*(stored_repos.alias("repos") if c == "repos" else col
-                                for c, col in zip(_columns(PROJECT), cols)))
     list_repos = F.when(F.col("_repos").isNotNull(), F.col("_repos.v")).otherwise(decode_repos_keep_null("repos"))
-    changed = base.join(folded, "id", "inner").select(
-        *(list_repos.alias("repos") if c == "repos" else col for c, col in zip(_columns(PROJECT), cols))
-    )
+    columns = list(zip(_columns(PROJECT), cols))
+    table = marked.select(*(stored_repos.alias("repos") if c == "repos" else col for c, col in columns))
+    changed = marked.where("_touched").select(*(list_repos.alias("repos") if c == "repos" else col
+                                                for c, col in columns))
     return table, changed
 
 
@@ -395,9 +400,13 @@ def _task_update_shape(require_known_project: bool) -> list[tuple[str, Column]]:
     return checks
 
 
-def fold_task_events(base: DataFrame, events: DataFrame, stamp: str) -> DataFrame:
+def fold_task_events(base: DataFrame, events: DataFrame, stamp: str, whole_table: bool = False) -> DataFrame:
     """Final state of every task touched by ``events``, as if applied one at a time by seq.
 
+    With ``whole_table`` every task of ``base`` is returned, untouched ones
+    unchanged, plus a boolean ``_touched`` column: one pass over the table
+    gives both the new table and the changed rows.
+
     ``events`` are valid requests on tasks of ``base``: op 'update' (with
     set_fields and values, due_date already a date) or 'done'. ``stamp`` names
     the timestamp column a status change writes to done_at.
@@ -447,14 +456,12 @@ def fold_task_events(base: DataFrame, events: DataFrame, stamp: str) -> DataFram
             out.append(_patched(c, f"_{c}").alias(c))
         else:
             out.append(F.col(c))
+    if whole_table:
+        return base.join(folded.withColumn("_hit", F.lit(True)), "id", "left").select(
+            *out, F.col("_hit").isNotNull().alias("_touched"))
     return base.join(folded, "id", "inner").select(*out)
 
 
-def _replace_rows(base: DataFrame, changed: DataFrame) -> DataFrame:
-    """``base`` with the rows of ``changed`` swapped in by id."""
-    return base.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-
-
 def _as_event(df: DataFrame) -> DataFrame:
     """Requests in the shape fold_task_events reads, with due_date as a date."""
     return df.select(
@@ -473,23 +480,25 @@ def task_update(t: Tables, requests: DataFrame, clock: Clock) -> Change:
         first_error(*_task_update_shape(True), ("unknown_task", ~F.col("_exists"))),
     )
     events = _as_event(labelled.where(F.col("error").isNull()).withColumn("_stamp", F.lit(clock.now)))
-    changed = fold_task_events(t.task, events, "_stamp")
-    return Change(_replace_rows(t.task, changed), changed, _rejects(labelled))
+    table, changed = _split_touched(fold_task_events(t.task, events, "_stamp", whole_table=True))
+    return Change(table, changed, _rejects(labelled))
 
 
 def task_done(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     """Finish tasks; one already done is untouched, even with a null done time."""
     dones = _known(requests.where(F.col("op") == "done"), "id", t.task, "_exists")
     labelled = dones.withColumn("error", first_error(("unknown_task", ~F.col("_exists"))))
-    named = labelled.where(F.col("error").isNull()).select("id").distinct()
-    finish = F.col("status") != "done"
-    changed = t.task.join(named, "id", "left_semi").select(*(
+    named = labelled.where(F.col("error").isNull()).select("id").distinct().withColumn("_hit", F.lit(True))
+    hit = F.col("_hit").isNotNull()
+    finish = hit & (F.col("status") != "done")
+    marked = t.task.join(named, "id", "left").select(*(
         F.when(finish, F.lit("done")).otherwise(F.col("status")).alias(c) if c == "status"
         else F.when(finish, F.lit(clock.now)).otherwise(F.col("done_at")).alias(c) if c == "done_at"
         else F.col(c)
         for c in _columns(TASK)
-    ))
-    return Change(_replace_rows(t.task, changed), changed, _rejects(labelled))
+    ), hit.alias("_touched"))
+    table, changed = _split_touched(marked)
+    return Change(table, changed, _rejects(labelled))
 
 
 def task_log_replay(task: DataFrame, changes: DataFrame) -> DataFrame:
@@ -530,8 +539,7 @@ def task_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Change:
         F.coalesce(F.when(is_update, shape), first_error(("unknown_task", ~F.col("_exists")))),
     )
     events = _as_event(labelled.where(F.col("error").isNull()).withColumn("_stamp", F.lit(clock.now)))
-    base = added.table
-    changed = fold_task_events(base, events, "_stamp")
+    table, _ = _split_touched(fold_task_events(added.table, events, "_stamp", whole_table=True))
     report = added.report.select("seq", F.lit("add").alias("op"), "id",
                                  F.col("status_code").alias("status"), "error").unionByName(
         labelled.select(
@@ -540,7 +548,7 @@ def task_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Change:
             "error",
         )
     )
-    return Change(_replace_rows(base, changed), report, added.rejects.unionByName(_rejects(labelled)))
+    return Change(table, report, added.rejects.unionByName(_rejects(labelled)))
 
 
 # ---------------------------------------------------------------- payments
