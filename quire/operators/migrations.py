@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.repos import decode_repos_keep_null
 from quire.sources.schemas import CLIENT, PROJECT
 
 # Note written on every opening-balance payment: "balance carried over when the
@@ -48,7 +49,12 @@ def schema_upgrade(df: DataFrame, table: str) -> DataFrame:
         cols = []
         for name in PROJECT_COLUMNS:
             kind = "array<string>" if name == "repos" else PROJECT[name].dataType.simpleString()
-            cols.append(F.col(name).cast(kind) if name in df.columns else F.lit(None).cast(kind).alias(name))
+            if name not in df.columns:
+                cols.append(F.lit(None).cast(kind).alias(name))
+            elif name == "repos" and df.schema["repos"].dataType.simpleString() == "string":
+                cols.append(decode_repos_keep_null("repos").alias(name))
+            else:
+                cols.append(F.col(name).cast(kind).alias(name))
         return df.select(*cols)
     if table == "client":
         return df.select(*(

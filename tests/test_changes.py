@@ -1,7 +1,7 @@
 """Bulk changes: patch semantics, done_at rules, id allocation and validation."""
 
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta, timezone
 
 import pytest
 

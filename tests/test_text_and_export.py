@@ -1,7 +1,6 @@
 """Repos decoding, exports that keep stored text exactly, and their round trip."""
 
 import os
-from datetime import date
 
 import pytest
 
