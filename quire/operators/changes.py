@@ -122,7 +122,7 @@ def client_add(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     return Change(table, report, _rejects(labelled))
 
 
-def _label_client_updates(t: Tables, updates: DataFrame, known: DataFrame) -> DataFrame:
+def _label_client_updates(updates: DataFrame, known: DataFrame) -> DataFrame:
     return _known(updates, "id", known, "_exists").withColumn(
         "error",
         first_error(
@@ -149,7 +149,7 @@ def _fold_client_patches(base: DataFrame, accepted: DataFrame) -> tuple[DataFram
 def client_update(t: Tables, requests: DataFrame) -> Change:
     """Patch clients from update requests in seq order; report the changed rows."""
     updates = requests.where(F.col("op") == "update")
-    labelled = _label_client_updates(t, updates, t.client)
+    labelled = _label_client_updates(updates, t.client)
     table, changed = _fold_client_patches(t.client, labelled.where(F.col("error").isNull()))
     return Change(table, changed, _rejects(labelled))
 
@@ -171,7 +171,7 @@ def client_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chang
         .where(F.col("_aseq") < F.col("_useq"))
         .select("id")
     )
-    labelled = _label_client_updates(t, updates, visible)
+    labelled = _label_client_updates(updates, visible)
     table, _ = _fold_client_patches(base, labelled.where(F.col("error").isNull()))
     report = added.report.select("seq", F.lit("add").alias("op"), "id", "status", "error").unionByName(
         labelled.select(
