@@ -167,7 +167,11 @@ def recent_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_overview(spark: SparkSession, root: str) -> DataFrame:
-    return overview.monthly_overview(_book(spark, root), CLOCK).summary
+    report = overview.monthly_overview(_book(spark, root), CLOCK)
+    folder = run_folder(spark, "monthly_overview")
+    report.by_client.write.parquet(f"{folder}/by_client")
+    report.recent_months.write.parquet(f"{folder}/recent_months")
+    return write_parquet(report.summary, f"{folder}/summary")
 
 
 def monthly_income_history(spark: SparkSession, root: str) -> DataFrame:
