@@ -55,6 +55,21 @@ def _known(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
     )
 
 
+def _visible(updates: DataFrame, stored: DataFrame, added: DataFrame, flag: str = "_exists") -> DataFrame:
+    """Add boolean ``flag``: does the request's id name a stored row, or one added at a smaller seq.
+
+    ``added`` holds (seq, id) of the adds accepted in the same batch; their ids
+    are new, so each request matches at most one of them.
+    """
+    adds = added.select(F.col("id").alias("_added_id"), F.col("seq").alias("_added_seq"))
+    return (
+        _known(updates, "id", stored, "_stored")
+        .join(adds, F.col("id") == F.col("_added_id"), "left")
+        .withColumn(flag, F.col("_stored") | F.coalesce(F.col("_added_seq") < F.col("seq"), F.lit(False)))
+        .drop("_stored", "_added_id", "_added_seq")
+    )
+
+
 def _allocate(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Give accepted adds new ids: largest stored id plus their rank by seq."""
     top = _top_id(stored)
@@ -122,8 +137,9 @@ def client_add(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     return Change(table, report, _rejects(labelled))
 
 
-def _label_client_updates(updates: DataFrame, known: DataFrame) -> DataFrame:
-    return _known(updates, "id", known, "_exists").withColumn(
+def _label_client_updates(updates: DataFrame) -> DataFrame:
+    """Label patches that already carry ``_exists``."""
+    return updates.withColumn(
         "error",
         first_error(
             ("blank_name", listed("name") & is_blank("name")),
@@ -149,7 +165,7 @@ def _fold_client_patches(base: DataFrame, accepted: DataFrame) -> tuple[DataFram
 def client_update(t: Tables, requests: DataFrame) -> Change:
     """Patch clients from update requests in seq order; report the changed rows."""
     updates = requests.where(F.col("op") == "update")
-    labelled = _label_client_updates(updates, t.client)
+    labelled = _label_client_updates(_known(updates, "id", t.client, "_exists"))
     table, changed = _fold_client_patches(t.client, labelled.where(F.col("error").isNull()))
     return Change(table, changed, _rejects(labelled))
 
@@ -165,13 +181,7 @@ def client_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chang
     base = added.table
     updates = requests.where(F.col("op") == "update")
     # A patch may only see clients stored before the batch or added at a smaller seq.
-    visible = t.client.select("id").unionByName(
-        updates.select(F.col("seq").alias("_useq"), "id")
-        .join(new_rows.withColumnRenamed("seq", "_aseq"), "id")
-        .where(F.col("_aseq") < F.col("_useq"))
-        .select("id")
-    )
-    labelled = _label_client_updates(updates, visible)
+    labelled = _label_client_updates(_visible(updates, t.client, new_rows))
     table, _ = _fold_client_patches(base, labelled.where(F.col("error").isNull()))
     report = added.report.select("seq", F.lit("add").alias("op"), "id", "status", "error").unionByName(
         labelled.select(
@@ -230,8 +240,9 @@ def project_add(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     return Change(t.project.unionByName(stored), report, _rejects(labelled))
 
 
-def _label_project_updates(updates: DataFrame, known: DataFrame) -> DataFrame:
-    return _known(updates, "id", known, "_exists").withColumn(
+def _label_project_updates(updates: DataFrame) -> DataFrame:
+    """Label patches that already carry ``_exists``."""
+    return updates.withColumn(
         "error",
         first_error(
             ("missing_name", listed("name") & is_blank("name")),
@@ -274,7 +285,7 @@ def _fold_project_patches(base: DataFrame, accepted: DataFrame) -> tuple[DataFra
 
 def project_update(t: Tables, requests: DataFrame) -> Change:
     """Patch projects in seq order; repos replaces the whole list; the client never changes."""
-    labelled = _label_project_updates(requests.where(F.col("op") == "update"), t.project)
+    labelled = _label_project_updates(_known(requests.where(F.col("op") == "update"), "id", t.project, "_exists"))
     table, changed = _fold_project_patches(t.project, labelled.where(F.col("error").isNull()))
     return Change(table, changed, _rejects(labelled))
 
@@ -284,13 +295,7 @@ def project_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chang
     added = project_add(t, requests, clock)
     new_rows = added.report.where(F.col("status") == "added").select("seq", "id")
     updates = requests.where(F.col("op") == "update")
-    visible = t.project.select("id").unionByName(
-        updates.select(F.col("seq").alias("_useq"), "id")
-        .join(new_rows.withColumnRenamed("seq", "_aseq"), "id")
-        .where(F.col("_aseq") < F.col("_useq"))
-        .select("id")
-    )
-    labelled = _label_project_updates(updates, visible)
+    labelled = _label_project_updates(_visible(updates, t.project, new_rows))
     table, _ = _fold_project_patches(added.table, labelled.where(F.col("error").isNull()))
     report = added.report.select("seq", F.lit("add").alias("op"), "id", "status", "error").unionByName(
         labelled.select(
@@ -523,15 +528,8 @@ def task_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     added = task_add(t, requests, clock)
     new_rows = added.report.where(F.col("status_code") == "added").select("seq", "id")
     later = requests.where(F.col("op").isin("update", "done"))
-    earlier_adds = (
-        later.select(F.col("seq").alias("_useq"), "id")
-        .join(new_rows.withColumnRenamed("seq", "_aseq"), "id")
-        .where(F.col("_aseq") < F.col("_useq"))
-        .select("id")
-    )
-    visible = t.task.select("id").unionByName(earlier_adds)
     later = _known(later, "project_id", t.project, "_project_ok")
-    later = _known(later, "id", visible, "_exists")
+    later = _visible(later, t.task, new_rows)
     is_update = F.col("op") == "update"
     shape = first_error(*_task_update_shape(True))
     labelled = later.withColumn(

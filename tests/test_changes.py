@@ -197,13 +197,15 @@ def test_task_changes_apply_sees_earlier_adds(spark, t):
                    (2, "update", 16, ["status"], None, "doing", None, None, None),
                    (3, "update", 17, ["status"], None, "doing", None, None, None),
                    (4, "add", None, ["title"], "Later", None, None, None, None),
-                   (5, "done", 16, [], None, None, None, None, None))
+                   (5, "done", 16, [], None, None, None, None, None),
+                   (6, "update", 17, ["note"], None, None, None, "later", None))
     change = changes.task_changes_apply(t, req, CLOCK)
     report = {r.seq: (r.status, r.error) for r in change.report.collect()}
     assert report == {1: ("added", None), 2: ("applied", None), 3: ("rejected", "unknown_task"),
-                      4: ("added", None), 5: ("applied", None)}
+                      4: ("added", None), 5: ("applied", None), 6: ("applied", None)}
     rows = by_id(change.table)
     assert rows[16].status == "done" and rows[17].status == "todo" and len(rows) == 17
+    assert rows[17].note == "later"
 
 
 def test_validate_rows_for_each_request_table(spark):
@@ -225,3 +227,36 @@ def test_validate_rows_for_each_request_table(spark):
     ], PAYMENT_REQUEST)
     assert sorted((r.seq, r.error) for r in changes.validate_rows(payments, "payment").collect()) == [
         (1, "missing_field"), (2, "bad_date"), (3, "zero_amount"), (4, None)]
+
+
+def test_project_changes_apply_sees_earlier_adds(spark, t):
+    req = spark.createDataFrame([
+        (1, AT, "add", None, ["name"], 2, "Fresh", None, None, None, None, None),
+        (2, AT, "update", 5, ["status", "amount_total"], None, None, "paused", 9, None, None, None),
+        (3, AT, "update", 6, ["note"], None, None, None, None, None, "early", None),
+        (4, AT, "add", None, ["name", "repos"], 2, "Later", None, None, None, None, ["u"]),
+        (5, AT, "update", 6, ["repos"], None, None, None, None, None, None, ["v", "w"]),
+    ], PROJECT_CHANGE)
+    change = changes.project_changes_apply(t, req, CLOCK)
+    report = {r.seq: (r.status, r.error) for r in change.report.collect()}
+    assert report == {1: ("added", None), 2: ("updated", None), 3: ("rejected", "unknown_project"),
+                      4: ("added", None), 5: ("updated", None)}
+    rows = by_id(change.table)
+    assert (rows[5].status, rows[5].amount_total, rows[5].client_id) == ("paused", 9, 2)
+    assert rows[6].repos == '["v","w"]' and rows[6].note is None
+    assert rows[1].repos == '["https://example.com/shop"]'
+
+
+def test_client_requests_apply_sees_earlier_adds(spark, t):
+    req = spark.createDataFrame([
+        (1, AT, "add", None, ["name", "phone"], "Hà", "0900", None, None, None, None),
+        (2, AT, "update", 4, ["phone"], None, None, None, None, None, None),
+        (3, AT, "update", 5, ["note"], None, None, None, None, None, "x"),
+        (4, AT, "add", None, ["name"], "Bình", None, None, None, None, None),
+    ], CLIENT_REQUEST)
+    change = changes.client_requests_apply(t, req, CLOCK)
+    report = {r.seq: (r.status, r.error) for r in change.report.collect()}
+    assert report == {1: ("added", None), 2: ("updated", None), 3: ("rejected", "unknown_client"),
+                      4: ("added", None)}
+    rows = by_id(change.table)
+    assert rows[4].name == "Hà" and rows[4].phone is None and rows[5].name == "Bình"
