@@ -853,3 +853,23 @@ SELECT l.seq, CASE WHEN l.error IS NULL THEN 'recorded' ELSE 'rejected' END AS s
        (ok.amount_total - COALESCE(paid.total, 0) - ok.batch_paid)::BIGINT AS outstanding_after
   FROM l LEFT JOIN ok ON ok.seq = l.seq LEFT JOIN paid ON paid.project_id = ok.project_id
 """)
+
+
+def replay_changes(t: Tables, table: str, log: DataFrame) -> DataFrame:
+    """State that applying a log of patches one at a time would leave, for any patchable table.
+
+    Only patches (and, for tasks, finishes) of stored rows count; a patch that
+    one-at-a-time application would refuse is skipped. Returns every stored row
+    touched by an applied request, with all its columns after the log; project
+    repos come out as a list.
+    """
+    if table == "task":
+        return task_log_replay(t.task, log)
+    updates = log.where(F.col("op") == "update")
+    if table == "client":
+        labelled = _label_client_updates(_known(updates, "id", t.client, "_exists"))
+        return _fold_client_patches(t.client, labelled.where(F.col("error").isNull()))[1]
+    if table == "project":
+        labelled = _label_project_updates(_known(updates, "id", t.project, "_exists"))
+        return _fold_project_patches(t.project, labelled.where(F.col("error").isNull()))[1]
+    raise ValueError(f"no change log is known for table {table!r}")

@@ -260,3 +260,18 @@ def test_client_requests_apply_sees_earlier_adds(spark, t):
                       4: ("added", None)}
     rows = by_id(change.table)
     assert rows[4].name == "Hà" and rows[4].phone is None and rows[5].name == "Bình"
+
+
+def test_replay_changes_for_each_table(spark, t):
+    clients = spark.createDataFrame([
+        (1, AT, "update", 2, ["phone"], None, "0111", None, None, None, None),
+        (2, AT, "update", 2, ["phone"], None, "0222", None, None, None, None),
+        (3, AT, "update", 9, ["phone"], None, "0333", None, None, None, None),
+    ], CLIENT_REQUEST)
+    assert [(r.id, r.phone) for r in changes.replay_changes(t, "client", clients).collect()] == [(2, "0222")]
+    projects = spark.createDataFrame([
+        (1, AT, "update", 4, ["status"], None, None, "cancelled", None, None, None, None),
+        (2, AT, "update", 4, ["status"], None, None, "closed", None, None, None, None),
+    ], PROJECT_CHANGE)
+    rows = changes.replay_changes(t, "project", projects).collect()
+    assert [(r.id, r.status, r.repos) for r in rows] == [(4, "cancelled", None)]

@@ -183,3 +183,18 @@ def test_empty_book_gives_zero_rows(spark):
         "client": 0, "project": 0, "task": 0, "payment": 0}
     summary = overview.monthly_overview(t, CLOCK).summary.first()
     assert summary["total"] == 0 and summary["received_all_time"] == 0
+
+
+def test_client_balances_sum_to_the_total(spark, data_dir):
+    import os
+
+    from quire.sources.tables import load_tables
+
+    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
+    orphans = t.project.join(t.client.select("id").withColumnRenamed("id", "client_id"), "client_id", "left_anti")
+    assert orphans.count() == 0
+    total = ledger.outstanding_total(t).first()["outstanding"]
+    assert sum(r.outstanding for r in ledger.client_list(t).collect()) == total
+    owed = sum(r.outstanding for r in ledger.owed_by_client(t).collect())
+    credit = sum(r.credit for r in ledger.clients_in_credit(t).collect())
+    assert owed - credit == total
