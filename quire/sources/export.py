@@ -49,16 +49,17 @@ def _json_value(field: T.StructField) -> F.Column:
     return c
 
 
+def json_lines(df: DataFrame, name: str) -> DataFrame:
+    """(table_name, id, json) for one stored table: every column as a key, nulls written as null."""
+    obj = F.struct(*(_json_value(f) for f in df.schema.fields))
+    return df.select(
+        F.lit(name).alias("table_name"), "id", F.to_json(obj, {"ignoreNullFields": "false"}).alias("json")
+    )
+
+
 def json_dump(t: Tables) -> DataFrame:
     """(table_name, id, json): one JSON object per stored row with every column, nulls kept."""
-    frames = []
-    for name, df in t.items():
-        obj = F.struct(*(_json_value(f) for f in df.schema.fields))
-        frames.append(df.select(
-            F.lit(name).alias("table_name"), "id",
-            F.to_json(obj, {"ignoreNullFields": "false"}).alias("json"),
-        ))
-    return _order(_union(frames))
+    return _order(_union([json_lines(df, name) for name, df in t.items()]))
 
 
 def _order(dump: DataFrame) -> DataFrame:
@@ -98,10 +99,8 @@ def write_json_dump(t: Tables, folder: str) -> DataFrame:
 
     Returns the counts as written.
     """
-    dump = json_dump(t)
-    for name in BOOK_TABLES:
-        (dump.where(F.col("table_name") == name).orderBy("id").select("json")
-         .write.mode("errorifexists").text(f"{folder}/{name}"))
+    for name, df in t.items():
+        json_lines(df, name).orderBy("id").select("json").write.mode("errorifexists").text(f"{folder}/{name}")
     counts = export_counts(t)
     counts.write.mode("errorifexists").json(f"{folder}/_counts")
     return counts.sparkSession.read.schema("table_name string, row_count bigint").json(f"{folder}/_counts")
