@@ -23,6 +23,7 @@ from quire.functions.repos import decode_repos_keep_null, encode_repos, first_re
 from quire.functions.sequencing import number_rows, running_sum
 from quire.functions.validation import first_error, in_domain, is_blank, is_real_day, listed, real_day
 from quire.operators.ledger import paid_per_project
+from quire.sources.storage import ensure_checkpoint_dir
 from quire.sources.schemas import CLIENT, PAYMENT, PROJECT, PROJECT_STATUSES, TASK, TASK_STATUSES
 from quire.sources.tables import Tables
 
@@ -77,6 +78,17 @@ def _allocate(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     return ranked.withColumn("id", F.lit(top) + F.col("_rank")).drop("_rank")
 
 
+def _settle(labelled: DataFrame) -> DataFrame:
+    """Materialize labelled requests once (a checkpoint in the session's shared folder).
+
+    The new table, the report and the rejects all read these same rows, so the
+    checks against stored ids run once, and a lost executor never re-derives a
+    different labelling.
+    """
+    ensure_checkpoint_dir(labelled.sparkSession)
+    return labelled.checkpoint(eager=True)
+
+
 def _given(field: str) -> Column:
     """The request's value for ``field`` when listed, else null."""
     return F.when(listed(field), F.col(field))
@@ -116,6 +128,7 @@ def client_add(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     labelled = adds.withColumn(
         "error", first_error(("missing_name", ~listed("name") | is_blank("name")))
     )
+    labelled = _settle(labelled)
     accepted = _allocate(
         labelled.where(F.col("error").isNull()).select(
             "seq", *(_given(f).alias(f) for f in CLIENT_FIELDS)
@@ -166,6 +179,7 @@ def client_update(t: Tables, requests: DataFrame) -> Change:
     """Patch clients from update requests in seq order; report the changed rows."""
     updates = requests.where(F.col("op") == "update")
     labelled = _label_client_updates(_known(updates, "id", t.client, "_exists"))
+    labelled = _settle(labelled)
     table, changed = _fold_client_patches(t.client, labelled.where(F.col("error").isNull()))
     return Change(table, changed, _rejects(labelled))
 
@@ -182,6 +196,7 @@ def client_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chang
     updates = requests.where(F.col("op") == "update")
     # A patch may only see clients stored before the batch or added at a smaller seq.
     labelled = _label_client_updates(_visible(updates, t.client, new_rows))
+    labelled = _settle(labelled)
     table, _ = _fold_client_patches(base, labelled.where(F.col("error").isNull()))
     report = added.report.select("seq", F.lit("add").alias("op"), "id", "status", "error").unionByName(
         labelled.select(
@@ -210,6 +225,7 @@ def project_add(t: Tables, requests: DataFrame, clock: Clock) -> Change:
             ("duplicate_url", listed("repos") & first_repeat("repos").isNotNull()),
         ),
     )
+    labelled = _settle(labelled)
     accepted = _allocate(
         labelled.where(F.col("error").isNull()).select(
             "seq", "client_id", "name",
@@ -286,6 +302,7 @@ def _fold_project_patches(base: DataFrame, accepted: DataFrame) -> tuple[DataFra
 def project_update(t: Tables, requests: DataFrame) -> Change:
     """Patch projects in seq order; repos replaces the whole list; the client never changes."""
     labelled = _label_project_updates(_known(requests.where(F.col("op") == "update"), "id", t.project, "_exists"))
+    labelled = _settle(labelled)
     table, changed = _fold_project_patches(t.project, labelled.where(F.col("error").isNull()))
     return Change(table, changed, _rejects(labelled))
 
@@ -296,6 +313,7 @@ def project_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chang
     new_rows = added.report.where(F.col("status") == "added").select("seq", "id")
     updates = requests.where(F.col("op") == "update")
     labelled = _label_project_updates(_visible(updates, t.project, new_rows))
+    labelled = _settle(labelled)
     table, _ = _fold_project_patches(added.table, labelled.where(F.col("error").isNull()))
     report = added.report.select("seq", F.lit("add").alias("op"), "id", "status", "error").unionByName(
         labelled.select(
@@ -367,6 +385,7 @@ def task_add(t: Tables, requests: DataFrame, clock: Clock) -> Change:
             first_error(("unknown_project", F.col("_project").isNotNull() & ~F.col("_project_ok"))),
         ),
     )
+    labelled = _settle(labelled)
     accepted = _allocate(
         labelled.where(F.col("error").isNull()).select(
             "seq",
@@ -484,6 +503,7 @@ def task_update(t: Tables, requests: DataFrame, clock: Clock) -> Change:
         "error",
         first_error(*_task_update_shape(True), ("unknown_task", ~F.col("_exists"))),
     )
+    labelled = _settle(labelled)
     events = _as_event(labelled.where(F.col("error").isNull()).withColumn("_stamp", F.lit(clock.now)))
     table, changed = _split_touched(fold_task_events(t.task, events, "_stamp", whole_table=True))
     return Change(table, changed, _rejects(labelled))
@@ -493,6 +513,7 @@ def task_done(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     """Finish tasks; one already done is untouched, even with a null done time."""
     dones = _known(requests.where(F.col("op") == "done"), "id", t.task, "_exists")
     labelled = dones.withColumn("error", first_error(("unknown_task", ~F.col("_exists"))))
+    labelled = _settle(labelled)
     named = labelled.where(F.col("error").isNull()).select("id").distinct().withColumn("_hit", F.lit(True))
     hit = F.col("_hit").isNotNull()
     finish = hit & (F.col("status") != "done")
@@ -536,6 +557,7 @@ def task_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Change:
         "error",
         F.coalesce(F.when(is_update, shape), first_error(("unknown_task", ~F.col("_exists")))),
     )
+    labelled = _settle(labelled)
     events = _as_event(labelled.where(F.col("error").isNull()).withColumn("_stamp", F.lit(clock.now)))
     table, _ = _split_touched(fold_task_events(added.table, events, "_stamp", whole_table=True))
     report = added.report.select("seq", F.lit("add").alias("op"), "id",
@@ -572,6 +594,7 @@ def payment_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chan
             ),
         )
     )
+    labelled = _settle(labelled)
     recorded = labelled.where(F.col("error").isNull()).select(
         "seq", "project_id", "amount", "amount_total", "note",
         F.coalesce(real_day("paid_date"), F.lit(clock.today)).alias("paid_date"),
