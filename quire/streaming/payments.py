@@ -45,7 +45,9 @@ def label_requests(requests: DataFrame, project: DataFrame, clock: Clock) -> Dat
     Rules, in order: 'missing_field', 'bad_date', 'unknown_project',
     'zero_amount'. A null paid_date means the clock's local today.
     """
-    known = project.select(F.col("id").alias("_pid")).distinct()
+    # Re-read every micro-batch; no distinct is needed, as a repeated id only
+    # repeats a request, and requests are deduplicated by seq right after.
+    known = project.select(F.col("id").alias("_pid"))
     return (
         requests.join(known, F.col("project_id") == F.col("_pid"), "left")
         .withColumn(

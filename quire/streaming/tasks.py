@@ -33,7 +33,9 @@ class TaskStream:
 
 def label_changes(changes: DataFrame, task: DataFrame) -> DataFrame:
     """Task changes with the reason they cannot apply (or null), due_date as a date."""
-    tasks = task.select(F.col("id").alias("_tid")).distinct()
+    # Re-read every micro-batch; a repeated id would only repeat an event, and
+    # the fold gives the same state for repeated events.
+    tasks = task.select(F.col("id").alias("_tid"))
     update = F.col("op") == "update"
     labelled = changes.join(tasks, F.col("id") == F.col("_tid"), "left").withColumn(
         "error",
