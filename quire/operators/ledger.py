@@ -76,8 +76,8 @@ def _client_outstanding(t: Tables) -> DataFrame:
     return t.client.withColumnRenamed("id", "client_id").join(rollup, "client_id", "inner")
 
 
-def owed_by_client(t: Tables) -> DataFrame:
-    """Clients whose net balance over live projects is above zero, largest first."""
+def owing_clients(t: Tables) -> DataFrame:
+    """Clients whose net balance over live projects is above zero, in no particular order."""
     return (
         _client_outstanding(t)
         .where(F.col("outstanding") > 0)
@@ -85,10 +85,14 @@ def owed_by_client(t: Tables) -> DataFrame:
             "client_id", F.col("name").alias("client_name"),
             "phone", "telegram", "zalo", "facebook", "outstanding",
         )
-        .orderBy(F.desc("outstanding"), "client_id")
     )
 
 
+def owed_by_client(t: Tables) -> DataFrame:
+    """Clients whose net balance over live projects is above zero, largest first."""
+    return owing_clients(t).orderBy(F.desc("outstanding"), "client_id")
+
+
 def clients_in_credit(t: Tables) -> DataFrame:
     """Clients who have paid more than they owe over live projects, by size of credit."""
     return (

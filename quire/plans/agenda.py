@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.functions.clock import Clock
 from quire.operators.context import task_context_full
 from quire.operators.filters import tasks_due_soon, tasks_due_today, tasks_in_progress, tasks_overdue
-from quire.operators.ledger import owed_by_client
+from quire.operators.ledger import owed_by_client, owing_clients
 from quire.sources.schemas import CURRENCY
 from quire.sources.tables import Tables
 
@@ -70,7 +70,7 @@ def daily_agenda(t: Tables, clock: Clock) -> DataFrame:
         F.lit(None).cast("bigint").alias("client_id"),
         F.lit(None).cast("bigint").alias("outstanding"),
     )
-    owed_rows = owed_by_client(t).select(
+    owed_rows = owing_clients(t).select(
         F.lit("owed").alias("bucket"),
         F.lit(None).cast("bigint").alias("task_id"),
         F.lit(None).cast("string").alias("title"),
