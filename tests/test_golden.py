@@ -198,3 +198,13 @@ def test_client_balances_sum_to_the_total(spark, data_dir):
     owed = sum(r.outstanding for r in ledger.owed_by_client(t).collect())
     credit = sum(r.credit for r in ledger.clients_in_credit(t).collect())
     assert owed - credit == total
+
+
+def test_split_references_lets_null_references_pass(spark, t):
+    from quire.operators.filters import split_references
+
+    extra = TASKS + [(16, 42, "Task 16", "todo", None, None, LOADED, None)]
+    tasks = book(spark, tasks=extra).task
+    matched, orphans = split_references(tasks, t.project, "project_id")
+    assert sorted(r.id for r in matched.collect()) == list(range(1, 16))
+    assert [r.id for r in orphans.collect()] == [16]
