@@ -57,3 +57,9 @@ def test_textual_check():
 def test_preview_cap(spark, rows, truncated):
     p = preview(spark.range(rows))
     assert (p.row_count, p.truncated, p.rows.count()) == (rows, truncated, 200)
+
+
+def test_null_and_integer_parameters(spark, t):
+    df = adhoc_sql(spark, t, "SELECT count(*) AS n FROM task WHERE (? IS NULL OR project_id = ?) AND id > ?",
+                   [None, None, 10])
+    assert df.first()["n"] == 5
