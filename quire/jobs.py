@@ -17,7 +17,7 @@ from quire.functions.clock import DEFAULT_CLOCK
 from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
 from quire.plans import adhoc, agenda, overview
 from quire.sources import export
-from quire.sources.storage import run_folder, write_parquet
+from quire.sources.storage import run_folder, write_parquet, write_table
 from quire.sources.tables import Tables, load_tables, read_table, table_path
 from quire.streaming import payments as payment_stream
 from quire.streaming import tasks as task_stream
@@ -37,7 +37,7 @@ def _stream_source(root: str, name: str) -> str:
 
 def _write_change(spark: SparkSession, job: str, table: str, change: changes.Change) -> DataFrame:
     folder = run_folder(spark, job)
-    change.table.write.parquet(f"{folder}/{table}")
+    write_table(change.table, table, f"{folder}/{table}")
     change.rejects.write.parquet(f"{folder}/rejects")
     return write_parquet(change.report, f"{folder}/report")
 
@@ -307,7 +307,7 @@ def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     result = integrity.ledger_ingest(_book(spark, root))
     folder = run_folder(spark, "ledger_ingest")
     for name, df in result.curated.items():
-        df.write.parquet(f"{folder}/curated/{name}")
+        write_table(df, name, f"{folder}/curated/{name}")
     return write_parquet(result.quarantine, f"{folder}/quarantine")
 
 
@@ -316,7 +316,7 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     kept, summary = integrity.cascade_delete(book, "client", filters.id_frame(spark, [1]))
     folder = run_folder(spark, "cascade_delete")
     for name, df in kept.items():
-        df.write.parquet(f"{folder}/{name}")
+        write_table(df, name, f"{folder}/{name}")
     return write_parquet(summary, f"{folder}/summary")
 
 
@@ -371,7 +371,7 @@ def dump_restore(spark: SparkSession, root: str) -> DataFrame:
     export.write_json_dump(_book(spark, root), f"{folder}/dump")
     restored, counts = export.read_json_dump(spark, f"{folder}/dump")
     for name, df in restored.items():
-        df.write.parquet(f"{folder}/restored/{name}")
+        write_table(df, name, f"{folder}/restored/{name}")
     return write_parquet(export.reconcile(export.read_snapshot(spark, f"{folder}/restored"), counts),
                          f"{folder}/reconciled")
 

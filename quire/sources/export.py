@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from quire.functions.calendar import utc_text
 from quire.sources.schemas import BOOK_TABLES, SCHEMAS
+from quire.sources.storage import write_table
 from quire.sources.tables import Tables, prepare
 
 TABLE_RANK = {name: rank for rank, name in enumerate(BOOK_TABLES, start=1)}
@@ -152,7 +153,7 @@ def publish_snapshot(t: Tables, store: str) -> str:
     """
     snapshot = f"{store.rstrip('/')}/v{time.time_ns():020d}"
     for name, df in t.items():
-        df.write.mode("errorifexists").parquet(f"{snapshot}/{name}")
+        write_table(df, name, f"{snapshot}/{name}")
     spark = t.client.sparkSession
     spark.createDataFrame([(snapshot,)], "snapshot string").coalesce(1).write.mode("errorifexists").text(
         f"{snapshot}/_committed"

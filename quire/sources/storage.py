@@ -47,3 +47,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         current = f"{shared_root(spark)}/quire-checkpoints"
         sc.setCheckpointDir(current)
     return current
+
+
+# Keys each stored table is clustered by when written: the columns it is most
+# often filtered or joined on, ending in a unique column so that no single key
+# value (a hot client or project) has to fit in one file.
+CLUSTER_KEYS = {
+    "client": ("id",),
+    "project": ("client_id", "id"),
+    "task": ("project_id", "id"),
+    "payment": ("project_id", "paid_date", "id"),
+}
+
+
+def write_table(df: DataFrame, table: str, path: str) -> None:
+    """Write one stored table as Parquet, range-clustered and sorted by its lookup keys.
+
+    Files then cover narrow key ranges and their row-group statistics let scans
+    skip everything outside a filtered project or client, as an index would.
+    """
+    keys = CLUSTER_KEYS.get(table)
+    if keys:
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    df.write.mode("errorifexists").parquet(path)
