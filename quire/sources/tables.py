@@ -13,9 +13,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session zone to UTC so instants read, compare and print as UTC.
 
     Local calendars are always derived explicitly from a Clock's zone, never
-    from the session.
+    from the session. Written instants use Parquet's UTC-adjusted microsecond
+    timestamps, the same type the stored tables use, rather than legacy INT96.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark
 
 
