@@ -2,8 +2,8 @@
 
 Each statement reads the stored tables as views under their own names and
 uses the job's default parameters and clock. Jobs whose result cannot be
-stated exactly (approximate counts and quantiles, formatted JSON text, the
-combined apply reports) have no entry here; their tests compare against
+stated exactly (approximate counts and quantiles, and the combined apply
+reports) have no entry here; their tests compare against
 brute-force results instead.
 """
 
@@ -62,6 +62,7 @@ CROSS_CHECKS: dict[str, str] = {
     "dump_restore": export.RESTORE_RECONCILIATION_SQL,
     "table_scan": export.PAYMENT_SCAN_SQL,
     "sql_dump": export.INSERT_STATEMENTS_SQL,
+    "json_dump": export.JSON_LINES_SQL,
     "daily_agenda": agenda.DAILY_AGENDA_SQL,
     "monthly_overview": overview.MONTHLY_OVERVIEW_SQL,
     "adhoc_sql": adhoc.PROJECTS_BY_STATUS_SQL,

@@ -227,3 +227,20 @@ def _sql_dump_sql() -> str:
 
 
 INSERT_STATEMENTS_SQL = _sql_dump_sql()
+
+
+def _json_lines_sql() -> str:
+    parts = []
+    for rank, name in enumerate(BOOK_TABLES, start=1):
+        fields = []
+        for f in SCHEMAS[name].fields:
+            if isinstance(f.dataType, T.TimestampType):
+                fields.append(f"{f.name} := strftime({f.name}, '%Y-%m-%dT%H:%M:%SZ')")
+            else:
+                fields.append(f"{f.name} := {f.name}")
+        parts.append(f"SELECT '{name}' AS table_name, id, to_json(struct_pack({', '.join(fields)})) AS json, "
+                     f"{rank} AS table_rank FROM {name}")
+    return "SELECT table_name, id, json FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) ORDER BY table_rank, id"
+
+
+JSON_LINES_SQL = _json_lines_sql()

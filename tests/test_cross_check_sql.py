@@ -12,7 +12,7 @@ from quire.cross_checks import CROSS_CHECKS
 ORDERED = {
     "client_list", "owed_by_client", "clients_in_credit", "client_breakdown", "recent_months",
     "monthly_income_history", "overview_month_history", "tasks_overdue", "tasks_due_today",
-    "tasks_in_progress", "tasks_due_soon", "task_list", "payment_list", "project_list", "sql_dump",
+    "tasks_in_progress", "tasks_due_soon", "task_list", "payment_list", "project_list", "sql_dump", "json_dump",
 }
 
 
