@@ -2,9 +2,8 @@
 
 Each statement reads the stored tables as views under their own names and
 uses the job's default parameters and clock. Jobs whose result cannot be
-stated exactly (approximate counts and quantiles, and the combined apply
-reports) have no entry here; their tests compare against
-brute-force results instead.
+stated exactly (approximate counts and quantiles) have no entry here; their
+tests compare against exact answers within the stated error instead.
 """
 
 from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
@@ -78,6 +77,9 @@ CROSS_CHECKS: dict[str, str] = {
     "task_log_replay": changes.TASK_LOG_REPLAY_SQL,
     "task_change_stream": changes.TASK_LOG_REPLAY_SQL,
     "payment_requests_apply": changes.PAYMENT_REQUESTS_APPLY_SQL,
+    "client_requests_apply": changes.CLIENT_BATCH_OUTCOMES_SQL,
+    "project_changes_apply": changes.PROJECT_BATCH_OUTCOMES_SQL,
+    "task_changes_apply": changes.TASK_BATCH_OUTCOMES_SQL,
     "payment_stream_balances": payments.STREAMED_BALANCES_SQL,
     "payment_stream_monthly_income": payments.STREAMED_MONTHLY_INCOME_SQL,
 }

@@ -896,3 +896,95 @@ def replay_changes(t: Tables, table: str, log: DataFrame) -> DataFrame:
         labelled = _label_project_updates(_known(updates, "id", t.project, "_exists"))
         return _fold_project_patches(t.project, labelled.where(F.col("error").isNull()))[1]
     raise ValueError(f"no change log is known for table {table!r}")
+
+
+# Per-request outcomes of the combined batches: adds as in the add jobs, then
+# patches and finishes that may name a row added at a smaller seq.
+
+CLIENT_BATCH_OUTCOMES_SQL = _sql("""
+WITH adds AS (
+  SELECT *, CASE WHEN NOT LISTED(name) OR BLANK(name) THEN 'missing_name' END AS error
+    FROM client_request WHERE op = 'add'),
+ok AS (
+  SELECT seq, COALESCE((SELECT MAX(id) FROM client), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+    FROM adds WHERE error IS NULL),
+u AS (
+  SELECT r.*, CASE
+           WHEN LISTED(name) AND BLANK(name) THEN 'blank_name'
+           WHEN len(set_fields) = 0 THEN 'empty_patch'
+           WHEN NOT (COALESCE(r.id IN (SELECT id FROM client), false)
+                     OR EXISTS (SELECT 1 FROM ok WHERE ok.new_id = r.id AND ok.seq < r.seq)) THEN 'unknown_client'
+         END AS error
+    FROM client_request r WHERE op = 'update')
+SELECT a.seq, 'add' AS op, ok.new_id::BIGINT AS id,
+       CASE WHEN a.error IS NULL THEN 'added' ELSE 'rejected' END AS status, a.error
+  FROM adds a LEFT JOIN ok ON ok.seq = a.seq
+UNION ALL
+SELECT seq, op, id, CASE WHEN error IS NULL THEN 'updated' ELSE 'rejected' END, error FROM u
+""")
+
+PROJECT_BATCH_OUTCOMES_SQL = _sql("""
+WITH adds AS (
+  SELECT *, CASE
+           WHEN NOT LISTED(name) OR BLANK(name) THEN 'missing_name'
+           WHEN LISTED(amount_total) AND amount_total < 0 THEN 'negative_price'
+           WHEN client_id IS NULL OR client_id NOT IN (SELECT id FROM client) THEN 'unknown_client'
+           WHEN LISTED(repos) AND len(list_distinct(repos)) < len(repos) THEN 'duplicate_url'
+         END AS error
+    FROM project_change WHERE op = 'add'),
+ok AS (
+  SELECT seq, COALESCE((SELECT MAX(id) FROM project), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+    FROM adds WHERE error IS NULL),
+u AS (
+  SELECT r.*, CASE
+           WHEN LISTED(name) AND BLANK(name) THEN 'missing_name'
+           WHEN LISTED(status) AND status IS NOT NULL
+                AND status NOT IN ('active', 'paused', 'done', 'cancelled') THEN 'bad_status'
+           WHEN LISTED(amount_total) AND amount_total < 0 THEN 'negative_price'
+           WHEN LISTED(repos) AND len(list_distinct(repos)) < len(repos) THEN 'duplicate_url'
+           WHEN len(set_fields) = 0 THEN 'empty_patch'
+           WHEN NOT (COALESCE(r.id IN (SELECT id FROM project), false)
+                     OR EXISTS (SELECT 1 FROM ok WHERE ok.new_id = r.id AND ok.seq < r.seq)) THEN 'unknown_project'
+         END AS error
+    FROM project_change r WHERE op = 'update')
+SELECT a.seq, 'add' AS op, ok.new_id::BIGINT AS id,
+       CASE WHEN a.error IS NULL THEN 'added' ELSE 'rejected' END AS status, a.error
+  FROM adds a LEFT JOIN ok ON ok.seq = a.seq
+UNION ALL
+SELECT seq, op, id, CASE WHEN error IS NULL THEN 'updated' ELSE 'rejected' END, error FROM u
+""")
+
+TASK_BATCH_OUTCOMES_SQL = _sql("""
+WITH adds AS (
+  SELECT *, CASE
+           WHEN NOT LISTED(title) OR title IS NULL THEN 'missing_title'
+           WHEN BLANK(title) THEN 'blank_title'
+           WHEN LISTED(status) AND (status IS NULL OR status NOT IN ('todo', 'doing', 'done')) THEN 'bad_status'
+           WHEN LISTED(due_date) AND due_date IS NOT NULL AND NOT REALDAY(due_date) THEN 'bad_date'
+           WHEN LISTED(project_id) AND project_id IS NOT NULL
+                AND project_id NOT IN (SELECT id FROM project) THEN 'unknown_project'
+         END AS error
+    FROM task_change WHERE op = 'add'),
+ok AS (
+  SELECT seq, COALESCE((SELECT MAX(id) FROM task), 0) + ROW_NUMBER() OVER (ORDER BY seq) AS new_id
+    FROM adds WHERE error IS NULL),
+u AS (
+  SELECT r.*, CASE
+           WHEN op = 'update' AND LISTED(title) AND BLANK(title) THEN 'blank_title'
+           WHEN op = 'update' AND LISTED(status)
+                AND (status IS NULL OR status NOT IN ('todo', 'doing', 'done')) THEN 'bad_status'
+           WHEN op = 'update' AND LISTED(due_date) AND due_date IS NOT NULL AND NOT REALDAY(due_date)
+                THEN 'bad_date'
+           WHEN op = 'update' AND LISTED(project_id) AND project_id IS NOT NULL
+                AND project_id NOT IN (SELECT id FROM project) THEN 'unknown_project'
+           WHEN op = 'update' AND len(set_fields) = 0 THEN 'empty_patch'
+           WHEN NOT (COALESCE(r.id IN (SELECT id FROM task), false)
+                     OR EXISTS (SELECT 1 FROM ok WHERE ok.new_id = r.id AND ok.seq < r.seq)) THEN 'unknown_task'
+         END AS error
+    FROM task_change r WHERE op IN ('update', 'done'))
+SELECT a.seq, 'add' AS op, ok.new_id::BIGINT AS id,
+       CASE WHEN a.error IS NULL THEN 'added' ELSE 'rejected' END AS status, a.error
+  FROM adds a LEFT JOIN ok ON ok.seq = a.seq
+UNION ALL
+SELECT seq, op, id, CASE WHEN error IS NULL THEN 'applied' ELSE 'rejected' END, error FROM u
+""")

@@ -12,7 +12,8 @@ LAZY = sorted(n for n in CROSS_CHECKS if n not in {
     "client_add", "client_update", "project_add", "project_update", "task_add", "task_update", "task_done",
     "payment_requests_apply", "ledger_ingest", "cascade_delete", "opening_balance_backfill", "legacy_migration",
     "dump_restore", "dataset_reload", "sql_dump", "payment_stream_balances", "payment_stream_monthly_income",
-    "task_change_stream", "adhoc_sql_preview", "json_dump"})
+    "task_change_stream", "adhoc_sql_preview", "json_dump", "client_requests_apply", "project_changes_apply",
+    "task_changes_apply"})
 
 
 def plan(df) -> str:
