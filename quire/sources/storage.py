@@ -14,10 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None under Spark Connect."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -40,8 +49,13 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The folder DataFrame.checkpoint() writes to: the session's, else one under the shared root."""
-    sc = spark.sparkContext
+    """The folder DataFrame.checkpoint() writes to: the session's, else one under the shared root.
+
+    Under Spark Connect the server's ``spark.checkpoint.dir`` applies and is left alone.
+    """
+    sc = _context(spark)
+    if sc is None:
+        return shared_root(spark)
     current = sc.getCheckpointDir()
     if not current:
         current = f"{shared_root(spark)}/quire-checkpoints"
