@@ -70,3 +70,21 @@ def test_task_stream_equals_log_replay(spark, book_dir, scratch):
     got = tasks.current_tasks(spark, task, stream)
     expected = changes.task_log_replay(task, log.drop("_part"))
     assert sorted(spark_rows(got)) == sorted(spark_rows(expected))
+
+
+def test_payment_stream_runs_continuously(spark, book_dir, scratch):
+    book = load_tables(spark, book_dir)
+    requests = read_table(spark, book_dir, "payment_request").withColumn("_part", F.col("seq") % 2)
+    src, base = os.path.join(scratch, "live-src"), os.path.join(scratch, "live-stream")
+    stream = payments.PaymentStream(f"{base}/checkpoint", f"{base}/landed")
+    _drop_in(requests, src, [0])
+    query = payments.start_payment_stream(spark, f"{src}/*", book, DEFAULT_CLOCK, stream, available_now=False)
+    try:
+        query.processAllAvailable()
+        first = payments.read_landed(spark, stream).count()
+        _drop_in(requests, src, [1])
+        query.processAllAvailable()
+        assert payments.read_landed(spark, stream).count() > first
+    finally:
+        query.stop()
+    assert payments.read_landed(spark, stream).count() == requests.select("seq").distinct().count()
