@@ -338,12 +338,27 @@ def schema_upgrade(spark: SparkSession, root: str) -> DataFrame:
     return migrations.schema_upgrade(read_table(spark, root, "project_legacy"), "project")
 
 
+def _optional_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table the book may not have (older shapes); None when its file is absent."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = read_table(spark, root, name)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
 def legacy_migration(spark: SparkSession, root: str) -> DataFrame:
     projects, opening = migrations.legacy_migration(
         read_table(spark, root, "project_legacy"), read_table(spark, root, "repo")
     )
     folder = run_folder(spark, "legacy_migration")
     opening.write.parquet(f"{folder}/payment")
+    legacy_clients = _optional_table(spark, root, "client_legacy")
+    if legacy_clients is not None:
+        write_table(migrations.schema_upgrade(legacy_clients, "client"), "client", f"{folder}/client")
     return write_parquet(projects, f"{folder}/project")
 
 

@@ -35,3 +35,33 @@ def test_legacy_projects_migrate(spark):
     assert "amount_paid" not in projects.columns
     assert [(r.project_id, r.amount, r.paid_date) for r in opening.collect()] == [(1, 40, date(2025, 3, 31))]
     assert opening.first().note == migrations.OPENING_BALANCE_NOTE
+
+
+def test_legacy_migration_job_upgrades_legacy_clients_when_present(spark, data_dir, scratch):
+    import os
+
+    from quire import jobs
+    from quire.sources.tables import read_table
+
+    book = os.path.join(scratch, "legacy-book")
+    for name in ("project_legacy", "repo"):
+        read_table(spark, os.path.join(data_dir, "sf0.001"), name).write.parquet(f"{book}/{name}.parquet")
+    import glob
+
+    from quire.sources.storage import shared_root
+
+    def written_clients():
+        runs = shared_root(spark).replace("file:", "") + "/quire-runs/legacy_migration/*/client"
+        return sorted(glob.glob(runs))
+
+    assert jobs.legacy_migration(spark, book).count() == 40
+    before = written_clients()
+    # Made-up legacy client rows.
+    spark.createDataFrame([(1, "Mai", None, None, datetime(2025, 1, 1, tzinfo=UTC))], CLIENT_LEGACY) \
+        .write.parquet(f"{book}/client_legacy.parquet")
+    assert jobs.legacy_migration(spark, book).count() == 40
+    new = [p for p in written_clients() if p not in before]
+    assert len(new) == 1
+    client = spark.read.parquet(new[0])
+    assert client.columns == [f.name for f in CLIENT.fields]
+    assert [(r.name, r.telegram, r.zalo, r.facebook) for r in client.collect()] == [("Mai", None, None, None)]
