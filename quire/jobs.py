@@ -17,7 +17,7 @@ from quire.functions.clock import DEFAULT_CLOCK
 from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
 from quire.plans import adhoc, agenda, overview
 from quire.sources import export
-from quire.sources.storage import run_folder, write_parquet, write_table
+from quire.sources.storage import run_folder, run_together, write_parquet, write_table
 from quire.sources.tables import Tables, load_tables, read_table, table_path
 from quire.streaming import payments as payment_stream
 from quire.streaming import tasks as task_stream
@@ -37,9 +37,12 @@ def _stream_source(root: str, name: str) -> str:
 
 def _write_change(spark: SparkSession, job: str, table: str, change: changes.Change) -> DataFrame:
     folder = run_folder(spark, job)
-    write_table(change.table, table, f"{folder}/{table}")
-    change.rejects.write.parquet(f"{folder}/rejects")
-    return write_parquet(change.report, f"{folder}/report")
+    run_together([
+        lambda: write_table(change.table, table, f"{folder}/{table}"),
+        lambda: change.rejects.write.parquet(f"{folder}/rejects"),
+        lambda: change.report.write.parquet(f"{folder}/report"),
+    ])
+    return spark.read.schema(change.report.schema).parquet(f"{folder}/report")
 
 
 # ------------------------------------------------------------ ledger and listings
@@ -306,18 +309,23 @@ def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
 def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     result = integrity.ledger_ingest(_book(spark, root))
     folder = run_folder(spark, "ledger_ingest")
-    for name, df in result.curated.items():
-        write_table(df, name, f"{folder}/curated/{name}")
-    return write_parquet(result.quarantine, f"{folder}/quarantine")
+    run_together([
+        *(lambda df=df, name=name: write_table(df, name, f"{folder}/curated/{name}")
+          for name, df in result.curated.items()),
+        lambda: result.quarantine.write.parquet(f"{folder}/quarantine"),
+    ], at_once=5)
+    return spark.read.schema(result.quarantine.schema).parquet(f"{folder}/quarantine")
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     book = _book(spark, root)
     kept, summary = integrity.cascade_delete(book, "client", filters.id_frame(spark, [1]))
     folder = run_folder(spark, "cascade_delete")
-    for name, df in kept.items():
-        write_table(df, name, f"{folder}/{name}")
-    return write_parquet(summary, f"{folder}/summary")
+    run_together([
+        *(lambda df=df, name=name: write_table(df, name, f"{folder}/{name}") for name, df in kept.items()),
+        lambda: summary.write.parquet(f"{folder}/summary"),
+    ], at_once=5)
+    return spark.read.schema(summary.schema).parquet(f"{folder}/summary")
 
 
 # ------------------------------------------------------------ migrations
@@ -385,8 +393,8 @@ def dump_restore(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "dump_restore")
     export.write_json_dump(_book(spark, root), f"{folder}/dump")
     restored, counts = export.read_json_dump(spark, f"{folder}/dump")
-    for name, df in restored.items():
-        write_table(df, name, f"{folder}/restored/{name}")
+    run_together(lambda df=df, name=name: write_table(df, name, f"{folder}/restored/{name}")
+                 for name, df in restored.items())
     return write_parquet(export.reconcile(export.read_snapshot(spark, f"{folder}/restored"), counts),
                          f"{folder}/reconciled")
 

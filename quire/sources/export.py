@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from quire.functions.calendar import utc_text
 from quire.sources.schemas import BOOK_TABLES, SCHEMAS
-from quire.sources.storage import write_table
+from quire.sources.storage import run_together, write_table
 from quire.sources.tables import Tables, prepare
 
 TABLE_RANK = {name: rank for rank, name in enumerate(BOOK_TABLES, start=1)}
@@ -100,10 +100,12 @@ def write_json_dump(t: Tables, folder: str) -> DataFrame:
 
     Returns the counts as written.
     """
-    for name, df in t.items():
-        json_lines(df, name).orderBy("id").select("json").write.mode("errorifexists").text(f"{folder}/{name}")
     counts = export_counts(t)
-    counts.write.mode("errorifexists").json(f"{folder}/_counts")
+    run_together([
+        *(lambda df=df, name=name: json_lines(df, name).orderBy("id").select("json")
+          .write.mode("errorifexists").text(f"{folder}/{name}") for name, df in t.items()),
+        lambda: counts.write.mode("errorifexists").json(f"{folder}/_counts"),
+    ], at_once=5)
     return counts.sparkSession.read.schema("table_name string, row_count bigint").json(f"{folder}/_counts")
 
 
@@ -152,8 +154,7 @@ def publish_snapshot(t: Tables, store: str) -> str:
     contents as loading it once.
     """
     snapshot = f"{store.rstrip('/')}/v{time.time_ns():020d}"
-    for name, df in t.items():
-        write_table(df, name, f"{snapshot}/{name}")
+    run_together(lambda df=df, name=name: write_table(df, name, f"{snapshot}/{name}") for name, df in t.items())
     spark = t.client.sparkSession
     spark.createDataFrame([(snapshot,)], "snapshot string").coalesce(1).write.mode("errorifexists").text(
         f"{snapshot}/_committed"

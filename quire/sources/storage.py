@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,3 +86,21 @@ def write_table(df: DataFrame, table: str, path: str) -> None:
     if keys:
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     df.write.mode("errorifexists").parquet(path)
+
+
+def run_together(writes: Iterable[Callable[[], object]], at_once: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs, so small ones share the executors.
+
+    Each callable triggers one job (usually a write). The first failure is
+    raised after all have finished; nothing is retried here beyond Spark's own
+    task retries.
+    """
+    writes = list(writes)
+    if len(writes) <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=min(at_once, len(writes))) as pool:
+        futures = [pool.submit(write) for write in writes]
+    for future in futures:
+        future.result()
