@@ -33,11 +33,22 @@ LANDED_SCHEMA = (
 
 @dataclass(frozen=True)
 class PaymentStream:
-    """Folders of one payment stream: its checkpoint and its landed requests."""
+    """Folders of one payment stream: its checkpoint and its landed requests.
+
+    The running totals query keeps its own checkpoint and output beside them.
+    """
 
     checkpoint: str
     landed: str
 
+    @property
+    def totals_checkpoint(self) -> str:
+        return f"{self.checkpoint}-totals"
+
+    @property
+    def totals(self) -> str:
+        return f"{self.landed}-totals"
+
 
 def label_requests(requests: DataFrame, project: DataFrame, clock: Clock) -> DataFrame:
     """Requests with the first failing rule (or null) and the day they count on.
@@ -98,6 +109,60 @@ def start_payment_stream(
     return writer.start(stream.landed)
 
 
+TOTALS_SCHEMA = "project_id bigint, added bigint, requests bigint, batch_id bigint"
+
+
+def start_running_totals(spark: SparkSession, stream: PaymentStream, available_now: bool = True):
+    """Keep each project's accepted-request total current as streaming state.
+
+    Reads what the landing query has committed (the file sink's log makes that
+    exactly once), sums accepted amounts per project in update mode, and appends
+    each micro-batch's changed totals, tagged with the batch id, to the totals
+    folder. A replayed batch appends the same rows again, so readers take each
+    project's row from its latest batch and nothing ever needs deleting.
+    """
+    prepare(spark)
+    landed = spark.readStream.schema(LANDED_SCHEMA).parquet(stream.landed)
+    totals = (
+        landed.where(F.col("outcome") == "accepted")
+        .groupBy("project_id")
+        .agg(F.sum("amount").alias("added"), F.count(F.lit(1)).alias("requests"))
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(stream.totals)
+
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", stream.totals_checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()
+
+
+def running_totals(spark: SparkSession, stream: PaymentStream) -> DataFrame:
+    """(project_id, added, requests): the latest running total of each project."""
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(stream.totals)
+    latest = rows.groupBy("project_id").agg(
+        F.max_by(F.struct("added", "requests"), F.col("batch_id")).alias("t")
+    )
+    return latest.select("project_id", F.col("t.added").alias("added"), F.col("t.requests").alias("requests"))
+
+
+def live_balances(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
+    """(project_id, amount_paid, outstanding) from the running totals kept by the stream."""
+    stored = paid_per_project(book.payment).withColumnRenamed("amount_paid", "_stored")
+    price = book.project.select(F.col("id").alias("project_id"), "amount_total")
+    paid = F.coalesce("_stored", F.lit(0).cast("bigint")) + F.col("added")
+    return (
+        running_totals(spark, stream)
+        .join(price, "project_id", "inner")
+        .join(stored, "project_id", "left")
+        .select("project_id", paid.alias("amount_paid"), (F.col("amount_total") - paid).alias("outstanding"))
+    )
+
+
 def read_landed(spark: SparkSession, stream: PaymentStream) -> DataFrame:
     """Every distinct request the stream has committed so far."""
     return spark.read.schema(LANDED_SCHEMA).parquet(stream.landed)

@@ -88,3 +88,19 @@ def test_payment_stream_runs_continuously(spark, book_dir, scratch):
     finally:
         query.stop()
     assert payments.read_landed(spark, stream).count() == requests.select("seq").distinct().count()
+
+
+def test_running_totals_survive_restarts(spark, book_dir, scratch):
+    book = load_tables(spark, book_dir)
+    requests = read_table(spark, book_dir, "payment_request").withColumn("_part", F.col("seq") % 3)
+    src, base = os.path.join(scratch, "totals-src"), os.path.join(scratch, "totals-stream")
+    stream = payments.PaymentStream(f"{base}/checkpoint", f"{base}/landed")
+    for parts in ([0], [1, 2]):
+        _drop_in(requests, src, parts)
+        _run(payments.start_payment_stream(spark, f"{src}/*", book, DEFAULT_CLOCK, stream, files_per_trigger=1))
+        _run(payments.start_running_totals(spark, stream))
+    # Nothing new: both queries restart and change nothing.
+    _run(payments.start_payment_stream(spark, f"{src}/*", book, DEFAULT_CLOCK, stream))
+    _run(payments.start_running_totals(spark, stream))
+    live = payments.live_balances(spark, book, stream)
+    assert sorted(spark_rows(live)) == sorted(spark_rows(payments.stream_balances(spark, book, stream)))
