@@ -427,7 +427,7 @@ def payment_stream_balances(spark: SparkSession, root: str) -> DataFrame:
     stream = payment_stream.PaymentStream(f"{folder}/checkpoint", f"{folder}/landed")
     book = _book(spark, root)
     _run(payment_stream.start_payment_stream(spark, _stream_source(root, "payment_request"), book, CLOCK, stream))
-    _run(payment_stream.start_running_totals(spark, stream))
+    _run(payment_stream.start_running_totals(spark, stream, "project"))
     return payment_stream.live_balances(spark, book, stream)
 
 
@@ -436,7 +436,8 @@ def payment_stream_monthly_income(spark: SparkSession, root: str) -> DataFrame:
     stream = payment_stream.PaymentStream(f"{folder}/checkpoint", f"{folder}/landed")
     book = _book(spark, root)
     _run(payment_stream.start_payment_stream(spark, _stream_source(root, "payment_request"), book, CLOCK, stream))
-    return payment_stream.stream_monthly_income(spark, book, stream)
+    _run(payment_stream.start_running_totals(spark, stream, "month"))
+    return payment_stream.live_monthly_income(spark, book, stream)
 
 
 def task_change_stream(spark: SparkSession, root: str) -> DataFrame:

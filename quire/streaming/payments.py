@@ -41,13 +41,11 @@ class PaymentStream:
     checkpoint: str
     landed: str
 
-    @property
-    def totals_checkpoint(self) -> str:
-        return f"{self.checkpoint}-totals"
+    def totals_checkpoint(self, by: str) -> str:
+        return f"{self.checkpoint}-totals-{by}"
 
-    @property
-    def totals(self) -> str:
-        return f"{self.landed}-totals"
+    def totals(self, by: str) -> str:
+        return f"{self.landed}-totals-{by}"
 
 
 def label_requests(requests: DataFrame, project: DataFrame, clock: Clock) -> DataFrame:
@@ -109,45 +107,53 @@ def start_payment_stream(
     return writer.start(stream.landed)
 
 
-TOTALS_SCHEMA = "project_id bigint, added bigint, requests bigint, batch_id bigint"
+# What running totals are kept by: each project, or each month of paid_date.
+TOTAL_KEYS = {
+    "project": ("project_id", "bigint", lambda: F.col("project_id")),
+    "month": ("month", "string", lambda: day_month("paid_date")),
+}
 
 
-def start_running_totals(spark: SparkSession, stream: PaymentStream, available_now: bool = True):
-    """Keep each project's accepted-request total current as streaming state.
+def start_running_totals(spark: SparkSession, stream: PaymentStream, by: str = "project",
+                         available_now: bool = True):
+    """Keep accepted-request totals per project (or per paid month) current as streaming state.
 
     Reads what the landing query has committed (the file sink's log makes that
-    exactly once), sums accepted amounts per project in update mode, and appends
+    exactly once), sums accepted amounts per key in update mode, and appends
     each micro-batch's changed totals, tagged with the batch id, to the totals
     folder. A replayed batch appends the same rows again, so readers take each
-    project's row from its latest batch and nothing ever needs deleting.
+    key's row from its latest batch and nothing ever needs deleting.
     """
     prepare(spark)
+    name, _, key = TOTAL_KEYS[by]
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(stream.landed)
     totals = (
         landed.where(F.col("outcome") == "accepted")
-        .groupBy("project_id")
+        .groupBy(key().alias(name))
         .agg(F.sum("amount").alias("added"), F.count(F.lit(1)).alias("requests"))
     )
+    target = stream.totals(by)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(stream.totals)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
 
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(append)
-        .option("checkpointLocation", stream.totals_checkpoint)
+        .option("checkpointLocation", stream.totals_checkpoint(by))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-def running_totals(spark: SparkSession, stream: PaymentStream) -> DataFrame:
-    """(project_id, added, requests): the latest running total of each project."""
-    rows = spark.read.schema(TOTALS_SCHEMA).parquet(stream.totals)
-    latest = rows.groupBy("project_id").agg(
-        F.max_by(F.struct("added", "requests"), F.col("batch_id")).alias("t")
+def running_totals(spark: SparkSession, stream: PaymentStream, by: str = "project") -> DataFrame:
+    """(key, added, requests): the latest running total of each project or month."""
+    name, kind, _ = TOTAL_KEYS[by]
+    rows = spark.read.schema(f"{name} {kind}, added bigint, requests bigint, batch_id bigint").parquet(
+        stream.totals(by)
     )
-    return latest.select("project_id", F.col("t.added").alias("added"), F.col("t.requests").alias("requests"))
+    latest = rows.groupBy(name).agg(F.max_by(F.struct("added", "requests"), F.col("batch_id")).alias("t"))
+    return latest.select(name, F.col("t.added").alias("added"), F.col("t.requests").alias("requests"))
 
 
 def live_balances(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
@@ -156,13 +162,26 @@ def live_balances(spark: SparkSession, book: Tables, stream: PaymentStream) -> D
     price = book.project.select(F.col("id").alias("project_id"), "amount_total")
     paid = F.coalesce("_stored", F.lit(0).cast("bigint")) + F.col("added")
     return (
-        running_totals(spark, stream)
+        running_totals(spark, stream, "project")
         .join(price, "project_id", "inner")
         .join(stored, "project_id", "left")
         .select("project_id", paid.alias("amount_paid"), (F.col("amount_total") - paid).alias("outstanding"))
     )
 
 
+def live_monthly_income(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
+    """(month, received, payments): the stored ledger plus the running totals kept by the stream."""
+    stored = book.payment.groupBy(day_month("paid_date").alias("month")).agg(
+        F.sum("amount").alias("_stored"), F.count(F.lit(1)).alias("_stored_n")
+    )
+    zero = F.lit(0).cast("bigint")
+    return stored.join(running_totals(spark, stream, "month"), "month", "full").select(
+        "month",
+        (F.coalesce("_stored", zero) + F.coalesce("added", zero)).alias("received"),
+        (F.coalesce("_stored_n", zero) + F.coalesce("requests", zero)).alias("payments"),
+    )
+
+
 def read_landed(spark: SparkSession, stream: PaymentStream) -> DataFrame:
     """Every distinct request the stream has committed so far."""
     return spark.read.schema(LANDED_SCHEMA).parquet(stream.landed)

@@ -98,9 +98,13 @@ def test_running_totals_survive_restarts(spark, book_dir, scratch):
     for parts in ([0], [1, 2]):
         _drop_in(requests, src, parts)
         _run(payments.start_payment_stream(spark, f"{src}/*", book, DEFAULT_CLOCK, stream, files_per_trigger=1))
-        _run(payments.start_running_totals(spark, stream))
-    # Nothing new: both queries restart and change nothing.
+        _run(payments.start_running_totals(spark, stream, "project"))
+        _run(payments.start_running_totals(spark, stream, "month"))
+    # Nothing new: the queries restart and change nothing.
     _run(payments.start_payment_stream(spark, f"{src}/*", book, DEFAULT_CLOCK, stream))
-    _run(payments.start_running_totals(spark, stream))
+    _run(payments.start_running_totals(spark, stream, "project"))
+    _run(payments.start_running_totals(spark, stream, "month"))
     live = payments.live_balances(spark, book, stream)
     assert sorted(spark_rows(live)) == sorted(spark_rows(payments.stream_balances(spark, book, stream)))
+    income = payments.live_monthly_income(spark, book, stream)
+    assert sorted(spark_rows(income)) == sorted(spark_rows(payments.stream_monthly_income(spark, book, stream)))
