@@ -172,9 +172,12 @@ def recent_months(spark: SparkSession, root: str) -> DataFrame:
 def monthly_overview(spark: SparkSession, root: str) -> DataFrame:
     report = overview.monthly_overview(_book(spark, root), CLOCK)
     folder = run_folder(spark, "monthly_overview")
-    report.by_client.write.parquet(f"{folder}/by_client")
-    report.recent_months.write.parquet(f"{folder}/recent_months")
-    return write_parquet(report.summary, f"{folder}/summary")
+    run_together([
+        lambda: report.by_client.write.parquet(f"{folder}/by_client"),
+        lambda: report.recent_months.write.parquet(f"{folder}/recent_months"),
+        lambda: report.summary.write.parquet(f"{folder}/summary"),
+    ])
+    return spark.read.schema(report.summary.schema).parquet(f"{folder}/summary")
 
 
 def monthly_income_history(spark: SparkSession, root: str) -> DataFrame:
