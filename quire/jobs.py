@@ -337,8 +337,12 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
 def opening_balance_backfill(spark: SparkSession, root: str) -> DataFrame:
     legacy = read_table(spark, root, "project_legacy")
     folder = run_folder(spark, "opening_balance_backfill")
-    migrations.schema_upgrade(legacy, "project").write.parquet(f"{folder}/project")
-    return write_parquet(migrations.opening_balance_backfill(legacy), f"{folder}/payment")
+    opening = migrations.opening_balance_backfill(legacy)
+    run_together([
+        lambda: write_table(migrations.schema_upgrade(legacy, "project"), "project", f"{folder}/project"),
+        lambda: opening.write.parquet(f"{folder}/payment"),
+    ])
+    return spark.read.schema(opening.schema).parquet(f"{folder}/payment")
 
 
 def repos_collapse(spark: SparkSession, root: str) -> DataFrame:
@@ -366,11 +370,16 @@ def legacy_migration(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "project_legacy"), read_table(spark, root, "repo")
     )
     folder = run_folder(spark, "legacy_migration")
-    opening.write.parquet(f"{folder}/payment")
+    writes = [
+        lambda: opening.write.parquet(f"{folder}/payment"),
+        lambda: write_table(projects, "project", f"{folder}/project"),
+    ]
     legacy_clients = _optional_table(spark, root, "client_legacy")
     if legacy_clients is not None:
-        write_table(migrations.schema_upgrade(legacy_clients, "client"), "client", f"{folder}/client")
-    return write_parquet(projects, f"{folder}/project")
+        upgraded = migrations.schema_upgrade(legacy_clients, "client")
+        writes.append(lambda: write_table(upgraded, "client", f"{folder}/client"))
+    run_together(writes)
+    return spark.read.schema(projects.schema).parquet(f"{folder}/project")
 
 
 # ------------------------------------------------------------ export, reload, ad-hoc SQL
