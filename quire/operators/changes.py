@@ -534,7 +534,9 @@ def task_log_replay(task: DataFrame, changes: DataFrame) -> DataFrame:
     lists nothing or carries an invalid value (blank title, status outside the
     domain, unreal date). done_at takes each request's own ``at``.
     """
-    events = _known(changes.where(F.col("op").isin("update", "done")), "id", task, "_exists").where("_exists")
+    # Requests naming no stored task fold into rows that the final join with the
+    # stored tasks drops, so they need no separate existence check.
+    events = changes.where(F.col("op").isin("update", "done"))
     valid = (F.col("op") == "done") | first_error(*_task_update_shape(False)).isNull()
     return fold_task_events(task, _as_event(events.where(valid).withColumn("_stamp", F.col("at"))), "_stamp")
 
