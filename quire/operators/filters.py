@@ -24,6 +24,17 @@ def id_frame(spark, ids: Iterable[int | None] | DataFrame, name: str = "id") ->
     return frame.where(F.col(name).isNotNull()).distinct()
 
 
+def where_supplied(df: DataFrame, **equals) -> DataFrame:
+    """Keep rows equal to every supplied value; a condition given as None drops out.
+
+    An omitted condition imposes nothing, rather than matching nulls.
+    """
+    for column, value in equals.items():
+        if value is not None:
+            df = df.where(F.col(column) == F.lit(value))
+    return df
+
+
 def optional_filter(
     t: Tables,
     project_id: int | None = None,
@@ -31,14 +42,12 @@ def optional_filter(
     month: str | None = None,
 ) -> DataFrame:
     """Payments meeting every supplied condition; an omitted one imposes nothing."""
-    df = t.payment
-    if project_id is not None:
-        df = df.where(F.col("project_id") == F.lit(project_id))
+    df = where_supplied(t.payment, project_id=project_id)
     if month is not None:
         start, end = month_days(month)
         df = df.where(within("paid_date", start, end))
     if client_id is not None:
-        owned = t.project.where(F.col("client_id") == F.lit(client_id)).select(F.col("id").alias("project_id"))
+        owned = where_supplied(t.project, client_id=client_id).select(F.col("id").alias("project_id"))
         df = df.join(owned, "project_id", "left_semi")
     return df.select(*t.payment.columns)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quire.functions.calendar import within
 from quire.functions.clock import month_days
 from quire.operators.context import PAYMENT_COLUMNS, TASK_COLUMNS, payment_context_full, task_context_full
+from quire.operators.filters import where_supplied
 from quire.operators.ledger import project_balance
 from quire.sources.schemas import CURRENCY
 from quire.sources.tables import Tables
@@ -27,11 +28,7 @@ def _limit(limit: int | None) -> int:
 
 def project_list(t: Tables, client_id: int | None = None, status: str | None = None) -> DataFrame:
     """Projects with client, balance, repos and open tasks, filtered, ordered by id; no limit."""
-    project = t.project
-    if client_id is not None:
-        project = project.where(F.col("client_id") == F.lit(client_id))
-    if status is not None:
-        project = project.where(F.col("status") == F.lit(status))
+    project = where_supplied(t.project, client_id=client_id, status=status)
     return (
         project_balance(t.with_table("project", project))
         .select(
@@ -52,17 +49,13 @@ def task_list(
     limit: int | None = None,
 ) -> DataFrame:
     """Tasks in context: open before done, dated before undated, by due date then id, cut to limit."""
-    task = t.task
-    if project_id is not None:
-        task = task.where(F.col("project_id") == F.lit(project_id))
-    if status is not None:
-        task = task.where(F.col("status") == F.lit(status))
-    elif not include_done:
+    task = where_supplied(t.task, project_id=project_id, status=status)
+    if status is None and not include_done:
         task = task.where(F.col("status") != "done")
     if due_before is not None:
         task = task.where(F.col("due_date") <= F.lit(due_before))
     if client_id is not None:
-        owned = t.project.where(F.col("client_id") == F.lit(client_id)).select(F.col("id").alias("project_id"))
+        owned = where_supplied(t.project, client_id=client_id).select(F.col("id").alias("project_id"))
         task = task.join(owned, "project_id", "left_semi")
     order = [(F.col("status") == "done").asc(), F.col("due_date").asc_nulls_last(), F.col("id").asc()]
     # Every sort key is a task column, so the page is cut before the name joins,
@@ -79,17 +72,14 @@ def payment_list(
     limit: int | None = None,
 ) -> DataFrame:
     """Payments in context, newest paid date first then highest id, cut to limit."""
-    payment = t.payment
-    if project_id is not None:
-        payment = payment.where(F.col("project_id") == F.lit(project_id))
+    payment = where_supplied(t.payment, project_id=project_id)
     if month is not None:
         start, end = month_days(month)
         payment = payment.where(within("paid_date", start, end))
     # Only payments whose project and client exist are listed. The page is cut on
     # the payment columns, and the names are joined to the page alone.
-    listed = t.project.join(t.client.select(F.col("id").alias("client_id")), "client_id", "left_semi")
-    if client_id is not None:
-        listed = listed.where(F.col("client_id") == F.lit(client_id))
+    listed = where_supplied(t.project, client_id=client_id).join(
+        t.client.select(F.col("id").alias("client_id")), "client_id", "left_semi")
     order = [F.desc("paid_date"), F.desc("id")]
     page = (
         payment.join(listed.select(F.col("id").alias("project_id")), "project_id", "left_semi")
