@@ -208,3 +208,13 @@ def test_split_references_lets_null_references_pass(spark, t):
     matched, orphans = split_references(tasks, t.project, "project_id")
     assert sorted(r.id for r in matched.collect()) == list(range(1, 16))
     assert [r.id for r in orphans.collect()] == [16]
+
+
+def test_omitted_conditions_drop_out(spark, t):
+    from quire.operators.filters import optional_filter, where_supplied
+
+    assert where_supplied(t.task, project_id=None, status=None).count() == 15
+    assert where_supplied(t.task, project_id=None, status="done").count() == 3
+    assert optional_filter(t).count() == 5
+    assert [r.id for r in optional_filter(t, client_id=1, month="2026-08").collect()] == [2]
+    assert [r.id for r in optional_filter(t, project_id=3).collect()] == [4]
