@@ -17,7 +17,7 @@ from quire.functions.clock import DEFAULT_CLOCK
 from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
 from quire.plans import adhoc, agenda, overview
 from quire.sources import export
-from quire.sources.storage import run_folder, run_together, write_parquet, write_table
+from quire.sources.storage import ensure_checkpoint_dir, run_folder, run_together, write_parquet, write_table
 from quire.sources.tables import Tables, load_tables, read_table, table_path
 from quire.streaming import payments as payment_stream
 from quire.streaming import tasks as task_stream
@@ -396,9 +396,12 @@ def json_dump(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_dump(spark: SparkSession, root: str) -> DataFrame:
-    book = _book(spark, root)
-    export.write_sql_dump(book, run_folder(spark, "sql_dump"))
-    return export.sql_dump(book)
+    # Sorted once and checkpointed: the text file and the returned rows read the
+    # same ordered partitions.
+    ensure_checkpoint_dir(spark)
+    statements = export.sql_dump(_book(spark, root)).checkpoint(eager=True)
+    statements.select("statement").write.mode("errorifexists").text(run_folder(spark, "sql_dump"))
+    return statements
 
 
 def dump_restore(spark: SparkSession, root: str) -> DataFrame:

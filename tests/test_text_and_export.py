@@ -81,3 +81,19 @@ def test_reload_twice_equals_once(spark, tricky, scratch):
     for name, df in tricky.items():
         assert sorted(second.get(name).collect()) == sorted(df.collect())
     assert dict((r.table_name, r.row_count) for r in counts.collect())["client"] == 4
+
+
+def test_sql_dump_job_writes_statements_in_order(spark, data_dir):
+    import glob
+
+    from quire import jobs
+    from quire.sources.storage import shared_root
+
+    runs = shared_root(spark).replace("file:", "") + "/quire-runs/sql_dump/*"
+    before = set(glob.glob(runs))
+    statements = [r.statement for r in jobs.sql_dump(spark, os.path.join(data_dir, "sf0.1")).collect()]
+    (folder,) = set(glob.glob(runs)) - before
+    parts = sorted(glob.glob(f"{folder}/part-*"))
+    text = "".join(open(p, encoding="utf-8").read() for p in parts)
+    assert text == "".join(s + "\n" for s in statements)
+    assert statements[0].startswith("INSERT INTO client ") and statements[-1].startswith("INSERT INTO payment ")
