@@ -390,9 +390,8 @@ def export_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_dump(spark: SparkSession, root: str) -> DataFrame:
-    book = _book(spark, root)
-    export.write_json_dump(book, run_folder(spark, "json_dump"))
-    return export.json_dump(book)
+    dump, _ = export.write_json_dump(_book(spark, root), run_folder(spark, "json_dump"))
+    return dump
 
 
 def sql_dump(spark: SparkSession, root: str) -> DataFrame:

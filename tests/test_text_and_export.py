@@ -97,3 +97,21 @@ def test_sql_dump_job_writes_statements_in_order(spark, data_dir):
     text = "".join(open(p, encoding="utf-8").read() for p in parts)
     assert text == "".join(s + "\n" for s in statements)
     assert statements[0].startswith("INSERT INTO client ") and statements[-1].startswith("INSERT INTO payment ")
+
+
+def test_json_dump_job_writes_each_table_in_id_order(spark, data_dir):
+    import glob
+    import json
+
+    from quire import jobs
+    from quire.sources.storage import shared_root
+
+    runs = shared_root(spark).replace("file:", "") + "/quire-runs/json_dump/*"
+    before = set(glob.glob(runs))
+    dump = jobs.json_dump(spark, os.path.join(data_dir, "sf0.1")).collect()
+    (folder,) = set(glob.glob(runs)) - before
+    for name in ("client", "project", "task", "payment"):
+        lines = [line for p in sorted(glob.glob(f"{folder}/{name}/part-*"))
+                 for line in open(p, encoding="utf-8").read().split("\n") if line]
+        ids = [json.loads(line)["id"] for line in lines]
+        assert ids == sorted(ids) and ids == [r.id for r in dump if r.table_name == name], name
