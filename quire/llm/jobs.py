@@ -7,8 +7,10 @@ other tables. Rows come back for the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quire.llm import line_dedup, private_data, quality
+from quire.llm import line_dedup, private_data, quality, secrets, vector_search, web_archive
+from quire.sources.storage import run_folder, write_parquet
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +30,22 @@ def private_data_scan(spark: SparkSession, root: str) -> DataFrame:
 def line_dedup_digest(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document when long lines stay only in the last of five or more documents."""
     return line_dedup.digest(_table(spark, root, "documents"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    return secrets.digest(_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to deduplicated web archives, as read back from them."""
+    folder = f"{run_folder(spark, 'page-archives')}/archives"
+    web_archive.write_archives(_table(spark, root, "pages"), folder)
+    return web_archive.read_archives(spark, folder)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    index = write_parquet(vector_search.build_index(_table(spark, root, "embeddings")),
+                          f"{run_folder(spark, 'nearest-vectors')}/index")
+    return vector_search.search(index, index.filter(F.col("vec_id") % 50 == 0), k=5)
