@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import line_dedup, private_data, quality, secrets, vector_search, web_archive
+from quire.llm import line_dedup, near_duplicates, ngram_scores, private_data, quality, secrets, vector_search, web_archive
 from quire.sources.storage import run_folder, write_parquet
 
 
@@ -49,3 +49,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     index = write_parquet(vector_search.build_index(_table(spark, root, "embeddings")),
                           f"{run_folder(spark, 'nearest-vectors')}/index")
     return vector_search.search(index, index.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document under a word-pair model of the others."""
+    return ngram_scores.score(_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near-duplicate texts that every document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
