@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import line_dedup, near_duplicates, ngram_scores, private_data, quality, secrets, vector_search, web_archive
+from quire.llm import line_dedup, mixing, near_duplicates, ngram_scores, pieces, private_data, quality, secrets, vector_search, web_archive
 from quire.sources.storage import run_folder, write_parquet
 
 
@@ -59,3 +59,20 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The component of near-duplicate texts that every document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def domain_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use every document so that good, poor and toxic text have their target shares."""
+    return mixing.rates(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The sentence pieces of every document, and a hash of the text that they decode to."""
+    return piece_digest(_table(spark, root, "documents"))
+
+
+def piece_digest(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_pieces``, ``pieces`` and ``text_sha256`` of the decoded pieces."""
+    vocabulary = pieces.load_vocabulary()
+    return pieces.decode(pieces.encode(docs, vocabulary), vocabulary).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))
