@@ -163,7 +163,7 @@ def link(texts: DataFrame, folder: str) -> DataFrame:
     first = write_parquet(verified(within.union(across).filter("a != b").distinct(), contents), f"{folder}/first")
 
     # What shares a prefix shingle and is not connected yet.
-    found = components(first, f"{folder}/first-components")
+    found = write_parquet(components(first, f"{folder}/first-components"), f"{folder}/found")
     placed = write_parquet(
         members.join(found, members["text"] == found["node"], "left").select(
             "text", "group", F.coalesce("component", "text").alias("component")), f"{folder}/placed")
@@ -179,7 +179,9 @@ def link(texts: DataFrame, folder: str) -> DataFrame:
     rest = apart.join(placed.toDF("a", "g", "of_g"), "g").join(placed.toDF("b", "h", "of_h"), "h").filter(
         "of_g != of_h").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     second = write_parquet(verified(rest, contents), f"{folder}/second")
-    return components(first.union(second), f"{folder}/components")
+    if second.isEmpty():
+        return found
+    return components(found.toDF("a", "b").union(second), f"{folder}/components")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -189,8 +191,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = link(texts, folder)
     named = texts.join(found, texts["text"] == found["node"], "left").select(
         "doc_id", "n", F.coalesce("component", "text").alias("component"))
-    smallest = named.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return named.join(smallest, "component", "left").select(
+    linked = named.filter("component IS NOT NULL")
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    alone = named.filter("component IS NULL").select("doc_id", "n", F.lit(None).cast("long").alias("smallest"))
+    return linked.join(smallest, "component").select("doc_id", "n", "smallest").union(alone).select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
