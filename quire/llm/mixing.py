@@ -93,7 +93,8 @@ def _rate(steps: list[dict[str, float]]) -> Column:
 def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | None = None) -> Column:
     """The rate of each row of ``members`` (``n_words`` and a probability per domain).
 
-    ``n_words`` is the size of the mix; by default the largest that no domain has to be repeated for.
+    ``n_words`` is the size of the mix; by default all of the domain with the largest target has its place in it.
+    No domain is asked for more words than it has.
     """
 
     def expected(steps: list[dict[str, float]]) -> dict[str, float]:
@@ -101,12 +102,14 @@ def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | No
         return dict(zip(DOMAINS, members.agg(*sums).first()))
 
     supply = expected([])
-    size = n_words or min((supply[d] / w for d, w in targets.items() if w > 0 and supply[d] > 0), default=0.0)
+    main = max(targets, key=targets.__getitem__)
+    size = n_words or supply[main] / targets[main]
+    wanted = {d: min(size * targets[d], supply[d]) for d in DOMAINS}
     steps: list[dict[str, float]] = []
     now = supply
     while len(steps) < MAX_ROUNDS and any(
-            abs(now[d] - size * targets[d]) > CLOSE_ENOUGH * size for d in DOMAINS if supply[d] > 0):
-        steps.append({d: (now[d] - size * targets[d]) / max(supply[d], 1.0) for d in DOMAINS})
+            abs(now[d] - wanted[d]) > CLOSE_ENOUGH * size for d in DOMAINS if supply[d] > 0):
+        steps.append({d: (now[d] - wanted[d]) / max(supply[d], 1.0) for d in DOMAINS})
         now = expected(steps)
     return _rate(steps)
 

@@ -9,7 +9,8 @@ The join is exact and never forms all pairs of a group of copies.
    prefixes share a shingle. Sizes and the number of unshared shingles rule pairs out.
 3. In each such meeting everyone is first compared with one central member. Large
    families of copies become connected that way in a number of steps that grows with their size.
-4. Only texts that share a prefix shingle and are still unconnected are compared with each other.
+4. Only texts that share a prefix shingle and are still unconnected are compared with each other,
+   unless a bitmap of their shingles shows that too many differ.
 
 Defined results for odd rows: a text with fewer than five words has its whole sequence as
 one shingle; a null or empty text has none and is linked with nothing. Equal texts are linked.
@@ -33,7 +34,7 @@ from quire.sources.storage import run_folder, write_parquet
 WORDS = 5
 #: Least similarity, in hundredths.
 PERCENT = 80
-DESCRIBED = ["doc_id", "n", "text", "alone", "group", "prefix", "content"]
+DESCRIBED = ["doc_id", "n", "text", "alone", "group", "prefix", "parity", "content"]
 
 
 def shingles(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +58,13 @@ def _shingle_counts(pack: Pack, _: int) -> tuple[np.ndarray, np.ndarray]:
     return count_keys(shingles(pack)[1])
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """1024 bits, each telling whether an odd number of shingles falls on it: two sets differ in at least
+    as many shingles as these bits differ."""
+    bits = np.bincount((found % np.uint64(1024)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _describe(rows: pd.DataFrame, answers: pd.DataFrame) -> Iterator[dict]:
     """Each text of a pack with its size and, if its prefix is shared, what the join needs."""
     pack = unpack(next(rows.itertuples()))
@@ -75,7 +83,7 @@ def _describe(rows: pd.DataFrame, answers: pd.DataFrame) -> Iterator[dict]:
             alone = int((texts[mine] == 1).sum())
             group = xxhash.xxh3_64_intdigest(found[prefix].tobytes() + bytes(f"{n} {alone}", "ascii"))
             row |= {"text": xxhash.xxh3_128_digest(content), "alone": alone, "group": group - 2**63,
-                    "prefix": shared.view(np.int64), "content": content}
+                    "prefix": shared.view(np.int64), "parity": parity(found[start:start + n]), "content": content}
         yield row
 
 
@@ -90,7 +98,7 @@ def describe(docs: DataFrame, folder: str) -> DataFrame:
         return table.astype({"doc_id": "Int64", "alone": "Int64", "group": "Int64"})
 
     texts = packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInPandas(described, (
-        "doc_id long, n long, text binary, alone long, group long, prefix array<long>, content binary"))
+        "doc_id long, n long, text binary, alone long, group long, prefix array<long>, parity array<long>, content binary"))
     return write_parquet(texts, f"{folder}/texts")
 
 
@@ -100,6 +108,13 @@ def _possible(a: str, b: str) -> Column:
     return 100 * most >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether the parities of two texts allow them to be similar."""
+    differ = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda n, x: n + x)
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Of pairs of texts (``a``, ``b``) those that are similar."""
 
@@ -143,7 +158,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 
 def link(texts: DataFrame, folder: str) -> DataFrame:
     """``node`` (a text) and ``component`` of every text that is similar to a different one."""
-    members = write_parquet(texts.filter("text IS NOT NULL").select("text", "group", "n", "alone").distinct(),
+    members = write_parquet(texts.filter("text IS NOT NULL").select("text", "group", "n", "alone", "parity").dropDuplicates(["text"]),
                             f"{folder}/members")
     contents = write_parquet(
         texts.filter("text IS NOT NULL").select("text", "content").dropDuplicates(["text"]), f"{folder}/contents")
@@ -166,18 +181,16 @@ def link(texts: DataFrame, folder: str) -> DataFrame:
     found = write_parquet(components(first, f"{folder}/first-components"), f"{folder}/found")
     placed = write_parquet(
         members.join(found, members["text"] == found["node"], "left").select(
-            "text", "group", F.coalesce("component", "text").alias("component")), f"{folder}/placed")
-    parts = placed.select("group", "component").distinct()
-    open_shingles = postings.join(parts, "group")
-    main = open_shingles.groupBy("shingle").agg(
+            "text", "group", "parity", F.coalesce("component", "text").alias("component")), f"{folder}/placed")
+    meeting = postings.join(placed, "group")
+    main = meeting.groupBy("shingle").agg(
         F.min(F.struct("alone", "component")).alias("m"), F.min("component").alias("low"),
         F.max("component").alias("high")).filter("low != high").select("shingle", F.col("m.component").alias("main"))
-    left = write_parquet(open_shingles.join(main, "shingle"), f"{folder}/open")
-    apart = left.filter("component != main").alias("x").join(left.alias("y"), "shingle").filter(
-        (F.col("x.component") != F.col("y.component")) & _possible("x", "y")).select(
-        F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
-    rest = apart.join(placed.toDF("a", "g", "of_g"), "g").join(placed.toDF("b", "h", "of_h"), "h").filter(
-        "of_g != of_h").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = write_parquet(meeting.join(main, "shingle"), f"{folder}/open")
+    rest = left.filter("component != main").alias("x").join(
+        left.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+        & _possible("x", "y") & _alike("x", "y")).select(
+        F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).distinct()
     second = write_parquet(verified(rest, contents), f"{folder}/second")
     if second.isEmpty():
         return found
