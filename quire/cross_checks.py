@@ -2,42 +2,24 @@
 
 Each statement reads the stored tables as views under their own names and
 uses the job's default parameters and clock. Jobs whose result cannot be
-stated exactly (approximate counts and quantiles) have no entry here; their
-tests compare against exact answers within the stated error instead.
+stated exactly (approximate counts and quantiles) have no entry here, nor have jobs that tests
+compare with rows worked out in plain Python.
 """
 
-from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
-from quire.plans import adhoc, agenda, overview
+from quire.operators import changes, filters, integrity, ledger, listings, migrations, reports, repos
+from quire.plans import adhoc
 from quire.sources import export
 from quire.streaming import payments
 
 CROSS_CHECKS: dict[str, str] = {
-    "paid_per_project": ledger.PAID_PER_PROJECT_SQL,
-    "open_tasks_per_project": ledger.OPEN_TASKS_PER_PROJECT_SQL,
-    "client_list": ledger.CLIENT_LIST_SQL,
-    "owed_by_client": ledger.OWED_BY_CLIENT_SQL,
-    "clients_in_credit": ledger.CLIENTS_IN_CREDIT_SQL,
-    "outstanding_total": ledger.OUTSTANDING_TOTAL_SQL,
-    "project_balance": ledger.PROJECT_BALANCE_SQL,
     "unpaid_projects": ledger.UNPAID_PROJECTS_SQL,
-    "task_context": context.TASK_CONTEXT_SQL,
-    "payment_context": context.PAYMENT_CONTEXT_SQL,
-    "tasks_overdue": filters.TASKS_OVERDUE_SQL,
-    "tasks_due_today": filters.TASKS_DUE_TODAY_SQL,
-    "tasks_in_progress": filters.TASKS_IN_PROGRESS_SQL,
-    "tasks_due_soon": filters.TASKS_DUE_SOON_SQL,
     "optional_filter": filters.PAYMENTS_OF_CLIENT_IN_MONTH_SQL,
     "lookup_by_id": filters.FINISHED_TASK_ROWS_SQL,
     "reference_check": filters.REFERENCE_CHECK_SQL,
     "project_list": listings.ACTIVE_PROJECT_LIST_SQL,
-    "task_list": listings.OPEN_TASK_PAGE_SQL,
-    "payment_list": listings.CLIENT_PAYMENT_PAGE_SQL,
-    "payment_page_total": listings.PAYMENT_PAGE_TOTAL_SQL,
     "money_summary": reports.MONEY_SUMMARY_SQL,
     "project_stats": reports.PROJECT_STATS_SQL,
     "task_stats": reports.TASK_STATS_SQL,
-    "client_breakdown": reports.CLIENT_BREAKDOWN_SQL,
-    "recent_months": reports.RECENT_MONTHS_SQL,
     "monthly_income_history": reports.MONTHLY_INCOME_HISTORY_SQL,
     "client_month_receipts": reports.CLIENT_MONTH_RECEIPTS_SQL,
     "overview_month_history": reports.OVERVIEW_MONTH_HISTORY_SQL,
@@ -62,8 +44,6 @@ CROSS_CHECKS: dict[str, str] = {
     "table_scan": export.PAYMENT_SCAN_SQL,
     "sql_dump": export.INSERT_STATEMENTS_SQL,
     "json_dump": export.JSON_LINES_SQL,
-    "daily_agenda": agenda.DAILY_AGENDA_SQL,
-    "monthly_overview": overview.MONTHLY_OVERVIEW_SQL,
     "adhoc_sql": adhoc.PROJECTS_BY_STATUS_SQL,
     "adhoc_sql_preview": adhoc.CLIENT_PREVIEW_SQL,
     "validate_rows": changes.TASK_ADD_ERRORS_SQL,

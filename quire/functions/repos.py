@@ -16,7 +16,13 @@ from quire.functions.calendar import col_of
 
 def decode_repos(raw: str | Column) -> Column:
     """array<string> of the URL strings in the JSON text; [] for anything else."""
-    items = F.try_variant_get(F.try_parse_json(col_of(raw)), "$", "array<variant>")
+    raw = col_of(raw)
+    items = F.try_variant_get(F.try_parse_json(raw), "$", "array<variant>")
+    # The parser stops after the first value. The text is one value alone if it also is one as
+    # the only element of a list and as a member of an object.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    items = F.when((F.size(listed) == 1) & member.isNotNull(), items)
     strings = F.filter(items, lambda x: F.schema_of_variant(x) == F.lit("STRING"))
     return F.coalesce(F.transform(strings, lambda x: x.cast("string")), F.array().cast("array<string>"))
 

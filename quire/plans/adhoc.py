@@ -1,19 +1,21 @@
 """Read-only ad-hoc SQL over the four stored tables.
 
-The text must be one SELECT or WITH query. Before anything runs, the text is
-checked in two steps: a textual check (first word, one statement) and Spark's
-own parser and analyser on the text wrapped as a sub-query, which refuses any
-form that writes or changes session state (``WITH ... INSERT`` included).
-Only then is the original text run, so its ORDER BY is kept. Parameters bind
-to ``?`` by position. This is a guard against accidents, not a sandbox.
+Spark's parser decides what is one query: only a query can be named in a WITH
+clause, so the text is first analysed there, which runs nothing.
+Writes, session commands and a second statement do not parse there and are
+refused; mistakes in a query surface as Spark's own errors. The functions that call
+Java methods are refused as well. Parameters bind to ``?`` by position. Views
+of the caller that bear the tables' names stay as they are. This is a guard against accidents, not a sandbox.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,54 +24,58 @@ from quire.sources.tables import Tables
 
 PREVIEW_ROWS = 200
 
-_LINE_COMMENT = re.compile(r"--[^\n]*")
-_BLOCK_COMMENT = re.compile(r"/\*.*?\*/", re.S)
-_READ_ONLY_START = re.compile(r"^\s*(select|with)\b", re.I)
-_TRAILING_SEMICOLON = re.compile(r";(\s|--[^\n]*|/\*.*?\*/)*$", re.S)
+_JAVA_CALL = re.compile(r"\b(?:try_reflect|reflect|java_method)\b`?\s*\(", re.IGNORECASE)
 
 
 class QueryRefused(ValueError):
     """The text is not a single read-only query; nothing was run."""
 
 
-def refusal(sql: str) -> str | None:
-    """Why ``sql`` is refused by the textual check, or None if it passes."""
-    bare = _BLOCK_COMMENT.sub(" ", _LINE_COMMENT.sub(" ", sql)).strip()
-    bare = re.sub(r";\s*$", "", bare)
-    if not bare:
-        return "empty query"
-    if not _READ_ONLY_START.match(bare):
-        return "only SELECT and WITH queries are allowed"
-    if ";" in bare:
-        return "only one statement per call"
-    return None
+@contextmanager
+def registered_views(spark: SparkSession, t: Tables) -> Iterator[None]:
+    """Temp views client, project (repos as array<string>), task and payment, for as long as the block runs.
 
-
-def register_views(spark: SparkSession, t: Tables) -> None:
-    """Temp views client, project (repos as array<string>), task and payment."""
+    Views of the caller with these names are put back afterwards.
+    """
+    own = {x.name: spark.table(x.name) for x in spark.catalog.listTables() if x.isTemporary}
     for name, df in t.items():
         if name == "project":
             df = df.withColumn("repos", decode_repos("repos"))
         df.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name, _ in t.items():
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def adhoc_sql(spark: SparkSession, t: Tables, sql: str, params: Sequence[object] | None = None) -> DataFrame:
     """Run one read-only query with positional parameters; raise QueryRefused otherwise."""
-    reason = refusal(sql)
-    if reason:
-        raise QueryRefused(reason)
-    args = list(params or [])
-    body = _TRAILING_SEMICOLON.sub("", sql)
-    register_views(spark, t)
+    if _JAVA_CALL.search(sql):
+        raise QueryRefused("a query cannot call Java methods")
+    args, body = list(params or []) or None, sql.rstrip().rstrip(";")
+    with registered_views(spark, t):
+        try:
+            spark.sql(f"WITH asked AS (\n{body}\n) SELECT * FROM asked", args=args).schema
+        except ParseException as error:
+            if "near ';'" in str(error) or _is_command(spark, body):
+                raise QueryRefused("only a single query is allowed") from error
+            raise
+        return spark.sql(body, args=args)
+
+
+def _is_command(spark: SparkSession, sql: str) -> bool:
+    """Whether a text that is no query is a complete statement of another kind, or none at all."""
     try:
-        # Parsing and analysing the wrapped text executes nothing; a write or a
-        # session command cannot appear inside a sub-query and is refused here.
-        spark.sql(f"SELECT * FROM (\n{body}\n)", args=args or None).schema
-    except Exception as error:
-        if "PARSE_SYNTAX_ERROR" in str(error) or "ParseException" in type(error).__name__:
-            raise QueryRefused(f"not a read-only query: {error}") from error
-        raise
-    return spark.sql(body, args=args or None)
+        spark.sql(f"EXPLAIN {sql}")
+    except ParseException as error:
+        return "end of input" in str(error)
+    except AnalysisException:
+        return True
+    return True
 
 
 @dataclass(frozen=True)

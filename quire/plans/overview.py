@@ -87,20 +87,3 @@ def monthly_overview(t: Tables, clock: Clock, month: str | None = None) -> Overv
         F.lit(month).alias("month"), "*", F.lit(CURRENCY).alias("currency")
     ).select(*OVERVIEW_COLUMNS)
     return Overview(summary, client_breakdown(t, month), recent_months(t))
-
-
-# Cross-check SQL (DuckDB) for the report's one row under the default clock (month 2026-08).
-
-def _monthly_overview_sql() -> str:
-    from quire.operators.ledger import OUTSTANDING_TOTAL_SQL
-    from quire.operators.reports import MONEY_SUMMARY_SQL, PROJECT_STATS_SQL, TASK_STATS_SQL
-
-    return f"""
-SELECT '2026-08' AS month, m.received_this_month, m.received_this_year, m.received_all_time,
-       m.payments_this_month, o.outstanding, p.new_this_month, p.active, p.paused, p.done, p.total,
-       t.created_this_month, t.finished_this_month, t.open, t.in_progress, t.overdue, 'VND' AS currency
-  FROM ({MONEY_SUMMARY_SQL}) m, ({OUTSTANDING_TOTAL_SQL}) o, ({PROJECT_STATS_SQL}) p, ({TASK_STATS_SQL}) t
-"""
-
-
-MONTHLY_OVERVIEW_SQL = _monthly_overview_sql()

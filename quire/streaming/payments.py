@@ -108,6 +108,7 @@ def start_payment_stream(
 
 
 # What running totals are kept by: each project, or each month of paid_date.
+TOTAL_COLUMNS = "added bigint, requests bigint, batch_id bigint"
 TOTAL_KEYS = {
     "project": ("project_id", "bigint", lambda: F.col("project_id")),
     "month": ("month", "string", lambda: day_month("paid_date")),
@@ -125,7 +126,9 @@ def start_running_totals(spark: SparkSession, stream: PaymentStream, by: str = "
     key's row from its latest batch and nothing ever needs deleting.
     """
     prepare(spark)
-    name, _, key = TOTAL_KEYS[by]
+    name, kind, key = TOTAL_KEYS[by]
+    # An empty first file, so that totals can be read before any request was accepted.
+    spark.createDataFrame([], f"{name} {kind}, {TOTAL_COLUMNS}").write.mode("append").parquet(stream.totals(by))
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(stream.landed)
     totals = (
         landed.where(F.col("outcome") == "accepted")
@@ -149,7 +152,7 @@ def start_running_totals(spark: SparkSession, stream: PaymentStream, by: str = "
 def running_totals(spark: SparkSession, stream: PaymentStream, by: str = "project") -> DataFrame:
     """(key, added, requests): the latest running total of each project or month."""
     name, kind, _ = TOTAL_KEYS[by]
-    rows = spark.read.schema(f"{name} {kind}, added bigint, requests bigint, batch_id bigint").parquet(
+    rows = spark.read.schema(f"{name} {kind}, {TOTAL_COLUMNS}").parquet(
         stream.totals(by)
     )
     latest = rows.groupBy(name).agg(F.max_by(F.struct("added", "requests"), F.col("batch_id")).alias("t"))

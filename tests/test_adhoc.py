@@ -1,9 +1,10 @@
 """Read-only ad-hoc SQL: what is refused, parameter binding and the display cap."""
 
 import pytest
+from pyspark.errors import ParseException
 
-from golden import book
-from quire.plans.adhoc import QueryRefused, adhoc_sql, preview, refusal
+from small_book import book
+from quire.plans.adhoc import QueryRefused, adhoc_sql, preview
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def test_runs_select_with_parameters_and_keeps_order(spark, t):
     df = adhoc_sql(spark, t, "SELECT id, status FROM project WHERE status = ? ORDER BY id DESC;", ["active"])
     assert [r.id for r in df.collect()] == [3, 1]
     grouped = adhoc_sql(spark, t, "-- projects per status\nSELECT status, count(*) AS n FROM project GROUP BY status")
-    assert dict((r.status, r.n) for r in grouped.collect()) == {"active": 2, "done": 1, "paused": 1}
+    assert dict((r.status, r.n) for r in grouped.collect()) == {"active": 2, "cancelled": 1, "paused": 1}
 
 
 def test_repos_read_as_arrays(spark, t):
@@ -47,10 +48,26 @@ def test_engine_errors_pass_through(spark, t):
     assert not isinstance(info.value, QueryRefused)
 
 
-def test_textual_check():
-    assert refusal("select 1;") is None
-    assert refusal("WITH a AS (SELECT 1) SELECT * FROM a") is None
-    assert refusal("SHOW TABLES") is not None
+def test_separator_inside_text_is_text(spark, t):
+    assert adhoc_sql(spark, t, "SELECT count(*) AS n FROM task WHERE title <> 'a;b'").first()["n"] == 15
+
+
+def test_typing_errors_are_shown_as_such(spark, t):
+    with pytest.raises(ParseException):
+        adhoc_sql(spark, t, "SELECT (id FROM task")
+
+
+def test_java_calls_and_session_commands_are_refused(spark, t):
+    for sql in ("SELECT reflect('java.lang.System', 'setProperty', 'a', 'b')", "SET a = b", "SHOW TABLES"):
+        with pytest.raises(QueryRefused):
+            adhoc_sql(spark, t, sql)
+
+
+def test_views_of_the_caller_stay(spark, t):
+    spark.range(3).createOrReplaceTempView("task")
+    adhoc_sql(spark, t, "SELECT 1 AS n FROM task").collect()
+    assert spark.table("task").count() == 3
+    spark.catalog.dropTempView("task")
 
 
 @pytest.mark.parametrize("rows,truncated", [(200, False), (201, True)])

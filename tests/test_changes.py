@@ -5,7 +5,7 @@ from datetime import date, timedelta, timezone
 
 import pytest
 
-from golden import LOADED, M, book, ts
+from small_book import LOADED, M, book, ts
 from quire.functions.clock import Clock
 from quire.operators import changes
 from quire.sources.schemas import CLIENT_REQUEST, PAYMENT_REQUEST, PROJECT_CHANGE, TASK_CHANGE
@@ -100,11 +100,11 @@ def test_payment_requests_apply(spark, t):
     ], PAYMENT_REQUEST)
     change = changes.payment_requests_apply(t, req, CLOCK)
     report = {r.seq: r for r in change.report.collect()}
-    assert (report[1].payment_id, report[1].paid_date, report[1].outstanding_after) == (6, date(2026, 8, 22), 15 * M)
-    assert (report[2].payment_id, report[2].outstanding_after) == (7, 10 * M)
+    assert (report[1].payment_id, report[1].paid_date, report[1].outstanding_after) == (6, date(2026, 8, 22), -8 * M)
+    assert (report[2].payment_id, report[2].outstanding_after) == (7, -13 * M)
     assert report[3].error == "unknown_project" and report[4].error == "zero_amount"
     assert report[5].error == "bad_date"
-    assert (report[6].payment_id, report[6].outstanding_after) == (8, 15 * M)
+    assert (report[6].payment_id, report[6].outstanding_after) == (8, M)
     assert change.table.count() == 8
 
 
@@ -131,7 +131,7 @@ def test_project_add_and_update(spark, t):
 
 def test_client_add_and_update(spark, t):
     req = spark.createDataFrame([
-        (1, AT, "add", None, ["name"], "Mai", None, None, None, None, None),
+        (1, AT, "add", None, ["name"], "Hoa", None, None, None, None, None),
         (2, AT, "add", None, ["name"], "  ", None, None, None, None, None),
         (3, AT, "update", 1, ["phone"], None, None, None, None, None, None),
         (4, AT, "update", 1, ["phone", "zalo"], None, "0999", None, None, None, None),
@@ -139,10 +139,10 @@ def test_client_add_and_update(spark, t):
         (6, AT, "update", 44, ["note"], None, None, None, None, None, "hi"),
     ], CLIENT_REQUEST)
     added = {r.seq: r for r in changes.client_add(t, req, CLOCK).report.collect()}
-    assert (added[1].id, added[1].name) == (4, "Mai") and added[2].error == "missing_name"
+    assert (added[1].id, added[1].name) == (4, "Hoa") and added[2].error == "missing_name"
     upd = changes.client_update(t, req)
     row = by_id(upd.report)[1]
-    assert (row.phone, row.zalo, row.name) == ("0999", None, "Mai")
+    assert (row.phone, row.zalo, row.name) == ("0999", None, "Hoa")
     assert sorted((r.seq, r.error) for r in upd.rejects.collect()) == [(5, "empty_patch"), (6, "unknown_client")]
 
 
@@ -244,7 +244,7 @@ def test_project_changes_apply_sees_earlier_adds(spark, t):
     rows = by_id(change.table)
     assert (rows[5].status, rows[5].amount_total, rows[5].client_id) == ("paused", 9, 2)
     assert rows[6].repos == '["v","w"]' and rows[6].note is None
-    assert rows[1].repos == '["https://example.com/shop"]'
+    assert rows[1].repos == '["https://example.com/one"]'
 
 
 def test_client_requests_apply_sees_earlier_adds(spark, t):

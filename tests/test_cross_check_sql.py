@@ -33,9 +33,3 @@ def test_job_matches_cross_check_sql(spark, data_dir, folder, name):
     result = getattr(jobs, name)(spark, book)
     problem = diff(result, _con(book), CROSS_CHECKS[name], ordered=name in ORDERED)
     assert problem is None, problem
-
-
-def test_smallest_book_owed_by_client(spark, data_dir):
-    book = os.path.join(data_dir, "sf0.001")
-    problem = diff(jobs.owed_by_client(spark, book), duck(book), CROSS_CHECKS["owed_by_client"], ordered=True)
-    assert problem is None, problem

@@ -9,12 +9,12 @@ from compare import diff, duck
 from quire import jobs
 from quire.cross_checks import CROSS_CHECKS
 from quire.sources.schemas import SCHEMAS
-from quire.sources.tables import read_table
+from quire.sources.tables import load_tables, read_table
+from test_reports import check
 
 SKEWED_JOBS = [
-    "client_list", "owed_by_client", "client_breakdown", "open_work_by_client", "project_balance",
-    "payment_context", "ledger_audit", "payment_requests_apply", "payment_stream_balances",
-    "task_log_replay", "client_month_receipts", "outstanding_total",
+    "open_work_by_client", "ledger_audit", "payment_requests_apply", "payment_stream_balances",
+    "task_log_replay", "client_month_receipts",
 ]
 
 
@@ -48,3 +48,7 @@ def hot_book(spark, data_dir, scratch):
 def test_job_exact_under_hot_keys(spark, hot_book, name):
     problem = diff(getattr(jobs, name)(spark, hot_book), duck(hot_book), CROSS_CHECKS[name])
     assert problem is None, problem
+
+
+def test_reports_exact_under_hot_keys(spark, hot_book):
+    check(load_tables(spark, hot_book))

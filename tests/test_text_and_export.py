@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from golden import CLIENTS, LOADED, PROJECTS, book, ts
+from small_book import CLIENTS, LOADED, PROJECTS, book, ts
 from quire.functions.repos import decode_repos, decode_repos_keep_null, first_repeat
 from quire.sources import export
 
@@ -21,6 +21,13 @@ def test_repos_decoding_rules(spark):
     assert got[6][0] == []
 
 
+@pytest.mark.parametrize("raw,urls", [
+    ('["a"] x', []), ('["a"]]', []), ('["a"],["b"]', []), ('["a"]} ', []), (' ["a"] ', ["a"]), ("[[]]", []),
+])
+def test_text_after_the_list_makes_it_malformed(spark, raw, urls):
+    assert spark.createDataFrame([(raw,)], "raw string").select(decode_repos("raw")).first()[0] == urls
+
+
 def test_first_repeat_is_exact_and_positional(spark):
     df = spark.createDataFrame([(["a", "b", "b", "a"],), (["A", "a"],), ([],)], "urls array<string>")
     assert [r.r for r in df.select(first_repeat("urls").alias("r")).collect()] == ["b", None, None]
@@ -46,7 +53,7 @@ def test_sql_dump_doubles_quotes_only(tricky):
     assert "'2026-08-20T03:00:00Z', NULL, NULL, NULL);" in client
     assert "'O''Brien'" in rows[(2, 9)] and "'[\"a\",\"b\"]'" in rows[(2, 9)]
     assert rows[(4, 1)] == ("INSERT INTO payment (id, project_id, amount, paid_date, note, created_at) "
-                            "VALUES (1, 1, 10000000, '2026-07-15', NULL, '2026-08-20T03:00:00Z');")
+                            "VALUES (1, 1, 13000000, '2026-08-01', NULL, '2026-08-20T03:00:00Z');")
 
 
 def test_json_dump_keeps_nulls_and_text(tricky):
@@ -59,7 +66,7 @@ def test_json_dump_keeps_nulls_and_text(tricky):
     assert client["created_at"] == "2026-08-20T03:00:00Z"
     assert rows[("project", 9)]["repos"] == '["a","b"]'
     assert rows[("project", 2)]["repos"] is None
-    assert rows[("payment", 1)]["paid_date"] == "2026-07-15"
+    assert rows[("payment", 1)]["paid_date"] == "2026-08-01"
     order = [(r.table_name, r.id) for r in export.json_dump(tricky).collect()]
     assert order[0] == ("client", 1) and order[-1] == ("payment", 5)
 
