@@ -28,8 +28,9 @@ TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
 SAMPLE_ROWS = 5_000
 #: Words and word endings that the classifier knows: those whose frequency differs most between domains.
 FEATURES = 500
-#: How much more frequent in one domain than in the others a known word is at least, as a logarithm.
-LEAST_GAIN = 1.0
+#: The logarithm of how much more frequent a known word is at least in some domain than in the first: tenfold.
+#: Words of the language itself, which come together by the dozen, would otherwise outweigh the telling ones.
+LEAST_GAIN = 2.3
 MAX_ROUNDS = 30
 CLOSE_ENOUGH = 1e-4
 
@@ -40,7 +41,7 @@ def _features(text: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, dict[str | None, float]]:
-    """Per domain the log of its share (under None), and of how much more often its texts hold each known word."""
+    """Per domain the log weight of a text without known words (under None), and what each known word adds."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").otherwise("good")
     sample = labels.filter("doc_id IS NOT NULL").select("doc_id", domain.alias("domain")).orderBy(
         F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)
@@ -50,14 +51,16 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> d
     seen = known.select("domain", F.explode(F.array_distinct(_features(F.col("text")))).alias("word"))
     share = {d: (F.col(d) + 0.5) / (sizes[d] + 1.0) for d in DOMAINS}
     gains = {d: F.log(share[d] / share[DOMAINS[0]]) for d in DOMAINS[1:]}
-    differences = F.greatest(*[F.when(F.abs(gains[d]) >= LEAST_GAIN, F.abs(share[d] - share[DOMAINS[0]])).otherwise(0)
+    absent = {d: F.log((1 - share[d]) / (1 - share[DOMAINS[0]])) for d in DOMAINS[1:]}
+    differences = F.greatest(*[F.when(gains[d] >= LEAST_GAIN, share[d] - share[DOMAINS[0]]).otherwise(0)
                                for d in DOMAINS[1:]])
     best = seen.groupBy("word").agg(*counts).select("word", differences.alias("differs"), *[
-        gains[d].alias(d) for d in gains]).filter("differs > 0").orderBy(F.desc("differs"), "word").limit(FEATURES)
+        gains[d].alias(d) for d in gains], *[absent[d].alias(f"no_{d}") for d in gains]).filter("differs > 0").orderBy(F.desc("differs"), "word").limit(FEATURES)
     found = best.collect()
     total = sum(sizes) + len(DOMAINS)
-    return {d: {None: log((sizes[d] + 1) / total)} | {x["word"]: x[d] if d in gains else 0.0 for x in found}
-            for d in DOMAINS}
+    # A text starts from what it says that no known word occurs; each one that does occur takes that back.
+    return {d: {None: log((sizes[d] + 1) / total) + sum(x[f"no_{d}"] for x in found if d in gains)}
+            | {x["word"]: x[d] - x[f"no_{d}"] if d in gains else 0.0 for x in found} for d in DOMAINS}
 
 
 def posteriors(docs: DataFrame, model: dict[str, dict[str | None, float]]) -> DataFrame:
