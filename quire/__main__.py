@@ -25,6 +25,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("output", nargs="?", help="new folder to write the result to")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--month", help="month to report, yyyy-MM, for jobs that take one")
+    parser.add_argument("--client-id", type=int, help="only this client, for jobs that take one")
+    parser.add_argument("--sql", help="the query that adhoc_sql runs")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without OUTPUT")
     args = parser.parse_args(argv)
     if args.list:
@@ -34,11 +37,15 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("JOB and ROOT are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = getattr(jobs, args.job)
+    given = {name: getattr(args, name) for name in ("month", "client_id", "sql") if getattr(args, name) is not None}
+    for name in given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"quire {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = job(spark, args.root, **given)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -6,7 +6,7 @@ stated exactly (approximate counts and quantiles) have no entry here, nor have j
 compare with rows worked out in plain Python.
 """
 
-from quire.operators import changes, filters, integrity, ledger, listings, migrations, reports, repos
+from quire.operators import changes, filters, integrity, ledger, listings, migrations, receivables, reports, repos
 from quire.plans import adhoc
 from quire.sources import export
 from quire.streaming import payments
@@ -35,6 +35,11 @@ CROSS_CHECKS: dict[str, str] = {
     "repos_collapse": migrations.REPO_LISTS_SQL,
     "schema_upgrade": migrations.UPGRADED_LEGACY_PROJECTS_SQL,
     "legacy_migration": migrations.MIGRATED_LEGACY_PROJECTS_SQL,
+    "legacy_book_upgrade": migrations.UPGRADED_BOOK_SQL,
+    "receivables_ageing": receivables.RECEIVABLES_AGEING_SQL,
+    "payment_balance_history": receivables.PAYMENT_BALANCE_HISTORY_SQL,
+    "income_restatements": receivables.INCOME_RESTATEMENTS_SQL,
+    "client_statements": receivables.CLIENT_STATEMENTS_SQL,
     "ledger_audit": integrity.LEDGER_AUDIT_SQL,
     "ledger_ingest": integrity.LEDGER_QUARANTINE_SQL,
     "cascade_delete": integrity.CLIENT_CASCADE_SQL,

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.clock import DEFAULT_CLOCK
-from quire.operators import changes, context, filters, integrity, ledger, listings, migrations, reports, repos
+from quire.operators import changes, context, filters, integrity, ledger, listings, migrations
+from quire.operators import receivables, reports, repos
 from quire.plans import adhoc, agenda, overview
 from quire.sources import export
+from quire.sources.schemas import CLIENT, TASK
 from quire.sources.storage import ensure_checkpoint_dir, run_folder, run_together, write_parquet, write_table
 from quire.sources.tables import Tables, load_tables, read_table, table_path
 from quire.streaming import payments as payment_stream
@@ -169,8 +171,8 @@ def recent_months(spark: SparkSession, root: str) -> DataFrame:
     return reports.recent_months(_book(spark, root))
 
 
-def monthly_overview(spark: SparkSession, root: str) -> DataFrame:
-    report = overview.monthly_overview(_book(spark, root), CLOCK)
+def monthly_overview(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    report = overview.monthly_overview(_book(spark, root), CLOCK, month)
     folder = run_folder(spark, "monthly_overview")
     run_together([
         lambda: report.by_client.write.parquet(f"{folder}/by_client"),
@@ -217,6 +219,23 @@ def stamp_as_of(spark: SparkSession, root: str) -> DataFrame:
     return reports.stamp_as_of(read_table(spark, root, "project").select("id"), CLOCK)
 
 
+def receivables_ageing(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.receivables_ageing(_book(spark, root), CLOCK)
+
+
+def payment_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.payment_balance_history(_book(spark, root), CLOCK)
+
+
+def income_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.income_restatements(_book(spark, root), CLOCK.tz)
+
+
+def client_statements(spark: SparkSession, root: str, client_id: int | None = None,
+                      month: str | None = None) -> DataFrame:
+    return receivables.client_statements(_book(spark, root), CLOCK.tz, client_id, month)
+
+
 # ------------------------------------------------------------ repos
 
 
@@ -302,6 +321,26 @@ def payment_requests_apply(spark: SparkSession, root: str) -> DataFrame:
     return _write_change(spark, "payment_requests_apply", "payment", change)
 
 
+def request_logs_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all four request logs, each to the book that the one before left, and report every client."""
+    folder = run_folder(spark, "request_logs_apply")
+    book = _book(spark, root)
+    for table, log, apply in (
+        ("client", "client_request", changes.client_requests_apply),
+        ("project", "project_change", changes.project_changes_apply),
+        ("task", "task_change", changes.task_changes_apply),
+        ("payment", "payment_request", changes.payment_requests_apply),
+    ):
+        change = apply(book, read_table(spark, root, log), CLOCK)
+        rejects = change.rejects.select(F.lit(log).alias("log"), "seq", "error")
+        run_together([
+            lambda: write_table(change.table, table, table_path(folder, table)),
+            lambda: rejects.write.parquet(f"{folder}/rejects/{log}"),
+        ])
+        book = book.with_table(table, read_table(spark, folder, table))
+    return receivables.client_standing(book)
+
+
 # ------------------------------------------------------------ integrity
 
 
@@ -365,21 +404,32 @@ def _optional_table(spark: SparkSession, root: str, name: str) -> DataFrame | No
         return None
 
 
+def _write_upgraded_book(spark: SparkSession, root: str, folder: str) -> Tables:
+    """Write a legacy book in the current shape, without tasks, and load it."""
+    legacy = read_table(spark, root, "project_legacy")
+    projects, _ = migrations.legacy_migration(legacy, read_table(spark, root, "repo"))
+    clients = _optional_table(spark, root, "client_legacy")
+    if clients is None:
+        clients = spark.createDataFrame([], CLIENT)
+    upgraded = {
+        "client": migrations.schema_upgrade(clients, "client"),
+        "project": migrations.stored_projects(projects),
+        "task": spark.createDataFrame([], TASK),
+        "payment": migrations.opening_payments(legacy),
+    }
+    run_together(lambda df=df, name=name: write_table(df, name, table_path(folder, name))
+                 for name, df in upgraded.items())
+    return load_tables(spark, folder)
+
+
 def legacy_migration(spark: SparkSession, root: str) -> DataFrame:
-    projects, opening = migrations.legacy_migration(
-        read_table(spark, root, "project_legacy"), read_table(spark, root, "repo")
-    )
-    folder = run_folder(spark, "legacy_migration")
-    writes = [
-        lambda: opening.write.parquet(f"{folder}/payment"),
-        lambda: write_table(projects, "project", f"{folder}/project"),
-    ]
-    legacy_clients = _optional_table(spark, root, "client_legacy")
-    if legacy_clients is not None:
-        upgraded = migrations.schema_upgrade(legacy_clients, "client")
-        writes.append(lambda: write_table(upgraded, "client", f"{folder}/client"))
-    run_together(writes)
-    return spark.read.schema(projects.schema).parquet(f"{folder}/project")
+    book = _write_upgraded_book(spark, root, run_folder(spark, "legacy_migration"))
+    return migrations.listed_projects(book.project)
+
+
+def legacy_book_upgrade(spark: SparkSession, root: str) -> DataFrame:
+    book = _write_upgraded_book(spark, root, run_folder(spark, "legacy_book_upgrade"))
+    return migrations.reconcile_upgrade(book, read_table(spark, root, "project_legacy"))
 
 
 # ------------------------------------------------------------ export, reload, ad-hoc SQL
@@ -418,8 +468,9 @@ def dataset_reload(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
-def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
-    return adhoc.adhoc_sql(spark, _book(spark, root), "SELECT status, count(*) AS n FROM project GROUP BY status")
+def adhoc_sql(spark: SparkSession, root: str,
+              sql: str = "SELECT status, count(*) AS n FROM project GROUP BY status") -> DataFrame:
+    return adhoc.adhoc_sql(spark, _book(spark, root), sql)
 
 
 def adhoc_sql_preview(spark: SparkSession, root: str) -> DataFrame:

@@ -47,8 +47,11 @@ def _top_id(stored: DataFrame) -> int:
 
 
 def _known(df: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: does ``key`` name one of ``ids``' id values."""
-    known = ids.select(F.col("id").alias("_known_id")).distinct().withColumn(flag, F.lit(True))
+    """Add boolean ``flag``: does ``key`` name one of ``ids``' id values, which are unique.
+
+    Without an aggregation on either side, Spark can split a hot key.
+    """
+    known = ids.select(F.col("id").alias("_known_id"), F.lit(True).alias(flag))
     return (
         df.join(known, F.col(key) == F.col("_known_id"), "left")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -94,8 +94,8 @@ def reference_check(change: DataFrame, task: DataFrame, project: DataFrame) -> D
 
     Returns (seq, project_ok, task_ok, orphan). Adds need no stored task.
     """
-    projects = project.select(F.col("id").alias("_pid")).distinct().withColumn("_p", F.lit(True))
-    tasks = task.select(F.col("id").alias("_tid")).distinct().withColumn("_t", F.lit(True))
+    projects = project.select(F.col("id").alias("_pid"), F.lit(True).alias("_p"))
+    tasks = task.select(F.col("id").alias("_tid"), F.lit(True).alias("_t"))
     checked = (
         change.select("seq", "op", "id", "project_id")
         .join(projects, F.col("project_id") == F.col("_pid"), "left")

@@ -25,7 +25,7 @@ def ledger_audit(t: Tables, tz: str, late_after_days: int = LATE_AFTER_DAYS) ->
     ``late_after_days`` after it was paid) and 'repeat' (another payment has the
     same project, amount and day; every member of the group is flagged).
     """
-    projects = t.project.select(F.col("id").alias("project_id")).distinct().withColumn("_known", F.lit(True))
+    projects = t.project.select(F.col("id").alias("project_id"), F.lit(True).alias("_known"))
     repeats = (
         t.payment.groupBy("project_id", "amount", "paid_date")
         .agg(F.count(F.lit(1)).alias("_copies"))
@@ -85,7 +85,7 @@ def ledger_ingest(raw: Tables) -> Ingest:
             checks.append(("zero_amount", F.col("amount") == 0))
         if name in parents:
             key, parent = parents[name]
-            ids = parent.select(F.col("id").alias("_parent")).distinct().withColumn("_found", F.lit(True))
+            ids = parent.select(F.col("id").alias("_parent"), F.lit(True).alias("_found"))
             df = df.join(ids, F.col(key) == F.col("_parent"), "left").drop("_parent")
             checks.append(("orphan", F.col(key).isNotNull() & F.col("_found").isNull()))
         labelled[name] = df.withColumn("_error", first_error(*checks))

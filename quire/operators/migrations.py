@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.repos import decode_repos_keep_null
+from quire.functions.repos import decode_repos_keep_null, encode_repos
+from quire.operators.ledger import project_balances
 from quire.sources.schemas import CLIENT, PROJECT
+from quire.sources.tables import Tables
 
 # Note written on every opening-balance payment: "balance carried over when the
 # payment table was split off; the date is an estimate".
@@ -31,6 +33,16 @@ def opening_balance_backfill(project_legacy: DataFrame) -> DataFrame:
     )
 
 
+def opening_payments(project_legacy: DataFrame) -> DataFrame:
+    """The opening payments as ledger rows of a new book.
+
+    There is at most one per project, so it takes the project's id and creation time.
+    """
+    created = project_legacy.select(F.col("id").alias("project_id"), "created_at")
+    return opening_balance_backfill(project_legacy).join(created, "project_id").select(
+        F.col("project_id").alias("id"), "project_id", "amount", "paid_date", "note", "created_at")
+
+
 def repos_collapse(project: DataFrame, repo: DataFrame) -> DataFrame:
     """(id, repos): each project's link URLs in link-id order; null when it has no links."""
     lists = repo.groupBy("project_id").agg(
@@ -77,6 +89,33 @@ def legacy_migration(project_legacy: DataFrame, repo: DataFrame) -> tuple[DataFr
     return projects, opening_balance_backfill(project_legacy)
 
 
+def stored_projects(projects: DataFrame) -> DataFrame:
+    """Migrated projects as the current book stores them: repos as JSON text."""
+    return projects.withColumn("repos", encode_repos("repos"))
+
+
+def listed_projects(stored: DataFrame) -> DataFrame:
+    """The reverse of ``stored_projects``."""
+    return stored.withColumn("repos", F.from_json("repos", "array<string>"))
+
+
+def reconcile_upgrade(book: Tables, project_legacy: DataFrame) -> DataFrame:
+    """Per migrated project: its figures in the new book beside its old running paid total."""
+    before = project_legacy.select("id", F.col("amount_paid").alias("paid_before"))
+    client = book.client.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
+    return (
+        project_balances(listed_projects(book.project), book.payment)
+        .join(before, "id")
+        .join(client, "client_id", "left")
+        .select(
+            F.col("id").alias("project_id"), "client_id", "client_name", "paid_before",
+            F.col("amount_paid").alias("paid_after"), "outstanding",
+            F.coalesce("repos", F.array().cast("array<string>")).alias("repos"),
+            (F.col("paid_before") == F.col("amount_paid")).alias("matches"),
+        )
+    )
+
+
 # Cross-check SQL (DuckDB) for the jobs above.
 
 OPENING_BALANCE_SQL = """
@@ -102,3 +141,11 @@ SELECT p.id, p.client_id, p.name, p.status, p.amount_total, p.note, p.created_at
        (SELECT list(r.url ORDER BY r.id) FROM repo r WHERE r.project_id = p.id) AS repos
   FROM project_legacy p
 """
+
+UPGRADED_BOOK_SQL = """
+SELECT p.id AS project_id, p.client_id, c.name AS client_name, p.amount_paid AS paid_before,
+       greatest(p.amount_paid, 0) AS paid_after, p.amount_total - greatest(p.amount_paid, 0) AS outstanding,
+       COALESCE((SELECT list(r.url ORDER BY r.id) FROM repo r WHERE r.project_id = p.id), []) AS repos,
+       p.amount_paid >= 0 AS matches
+  FROM project_legacy p LEFT JOIN client_legacy c ON c.id = p.client_id
+"""

@@ -52,3 +52,28 @@ def test_job_exact_under_hot_keys(spark, hot_book, name):
 
 def test_reports_exact_under_hot_keys(spark, hot_book):
     check(load_tables(spark, hot_book))
+
+
+@pytest.mark.parametrize("name", ["ledger_audit", "reference_check"])
+def test_hot_keys_are_split(spark, hot_book, scratch, name):
+    """With a third of the rows on one key, Spark deals the join's hot partition out to several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    root = os.path.join(scratch, f"many-files-{name}")
+    for table in ("client", "project", "task", "payment", "task_change"):
+        read_table(spark, hot_book, table).repartition(16).write.parquet(f"{root}/{table}.parquet")
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        result = getattr(jobs, name)(spark, root)
+        result.collect()
+        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -51,7 +51,7 @@ def test_legacy_migration_job_upgrades_legacy_clients_when_present(spark, data_d
     from quire.sources.storage import shared_root
 
     def written_clients():
-        runs = shared_root(spark).replace("file:", "") + "/quire-runs/legacy_migration/*/client"
+        runs = shared_root(spark).replace("file:", "") + "/quire-runs/legacy_migration/*/client.parquet"
         return sorted(glob.glob(runs))
 
     assert jobs.legacy_migration(spark, book).count() == 40
