@@ -1,7 +1,7 @@
 """Texts as sentence pieces and back.
 
 A text is cut into marked words: each keeps the spaces before it, as pieces hold
-these as marks. The distinct words of a batch are sorted, which walks their trie
+these as marks. The distinct words of a few million characters are sorted, which walks their trie
 depth-first, and each is split into the pieces with the highest total score. The best
 scores up to the prefix that a word shares with the one before it are reused.
 
@@ -28,11 +28,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from quire.llm.batches import segments
+
 MARK = "▁"
 #: A line end by itself, or a word with the spaces before it, or spaces alone.
 WORD = re.compile(r"\n| *[^ \n]+| +")
-
-
+#: Characters of text whose words are split together; more share more prefixes but take more memory.
+SEGMENT_CHARS = 4 << 20
 #: The score of a character that no piece covers; it becomes its bytes.
 SPELLED = -50.0
 
@@ -133,8 +135,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = encode_texts(batch.column("text").to_pylist(), vocabulary)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pieces], ["doc_id", "pieces"])
+            texts = batch.column("text").to_pylist()
+            for part in segments(texts, SEGMENT_CHARS):
+                pieces = encode_texts(texts[part], vocabulary)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], pieces], ["doc_id", "pieces"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, pieces array<int>")

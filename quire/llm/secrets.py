@@ -26,8 +26,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of text that are indexed at a time.
-SEGMENT_BYTES = 4 << 20
+from quire.llm.batches import segments
+
+#: Characters of text that are indexed at a time.
+SEGMENT_CHARS = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -110,23 +112,13 @@ def candidates(query: list[list[set[bytes]]], index: dict[bytes, np.ndarray], n:
     return left
 
 
-def _segments(texts: list[str]) -> Iterator[slice]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= SEGMENT_BYTES:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    yield slice(start, len(texts))
-
-
 def scan(texts: list[str], rules=RULES) -> list[list[tuple[int, int, int]]]:
     """Per text its spans, sorted: start, the rule's position in ``rules``, end."""
     found: list[list] = [[] for _ in texts]
     queries = [trigram_query(rule.pattern) for rule in rules]
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     asked = {t for query in queries for alternatives in query for trigrams in alternatives for t in trigrams}
-    for part in _segments(texts):
+    for part in segments(texts, SEGMENT_CHARS):
         segment = texts[part]
         index = postings([x.encode() for x in segment], asked)
         for order, (rule, query, pattern) in enumerate(zip(rules, queries, patterns)):
