@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.clock import DEFAULT_CLOCK
+from quire.functions.repos import decode_repos_keep_null
 from quire.operators import changes, context, filters, integrity, ledger, listings, migrations
 from quire.operators import receivables, reports, repos
 from quire.plans import adhoc, agenda, overview
@@ -39,11 +40,20 @@ def _stream_source(root: str, name: str) -> str:
 
 def _write_change(spark: SparkSession, job: str, table: str, change: changes.Change) -> DataFrame:
     folder = run_folder(spark, job)
-    run_together([
-        lambda: write_table(change.table, table, f"{folder}/{table}"),
+    writes = [
+        lambda: write_table(change.table, table, f"{folder}/{table}", recluster=False),
         lambda: change.rejects.write.parquet(f"{folder}/rejects"),
-        lambda: change.report.write.parquet(f"{folder}/report"),
-    ])
+    ]
+    if change.changed_ids is None:
+        writes.append(lambda: change.report.write.parquet(f"{folder}/report"))
+    run_together(writes)
+    if change.changed_ids is not None:
+        # The report is the changed rows: taken from the written table, the patches are folded only once.
+        written = spark.read.schema(change.table.schema).parquet(f"{folder}/{table}")
+        changed = written.join(change.changed_ids, "id", "left_semi")
+        if table == "project":
+            changed = changed.withColumn("repos", decode_repos_keep_null("repos"))
+        return write_parquet(changed, f"{folder}/report")
     return spark.read.schema(change.report.schema).parquet(f"{folder}/report")
 
 
@@ -334,7 +344,7 @@ def request_logs_apply(spark: SparkSession, root: str) -> DataFrame:
         change = apply(book, read_table(spark, root, log), CLOCK)
         rejects = change.rejects.select(F.lit(log).alias("log"), "seq", "error")
         run_together([
-            lambda: write_table(change.table, table, table_path(folder, table)),
+            lambda: write_table(change.table, table, table_path(folder, table), recluster=False),
             lambda: rejects.write.parquet(f"{folder}/rejects/{log}"),
         ])
         book = book.with_table(table, read_table(spark, folder, table))

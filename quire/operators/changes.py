@@ -30,11 +30,16 @@ from quire.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Change:
-    """Result of a bulk write: the new table, a per-request report and the rejects (seq, error)."""
+    """Result of a bulk write: the new table, a per-request report and the rejects (seq, error).
+
+    Where the report is the changed rows, ``changed_ids`` names them, so that they can be
+    taken from the new table once it is written.
+    """
 
     table: DataFrame
     report: DataFrame
     rejects: DataFrame
+    changed_ids: DataFrame | None = None
 
 
 def _columns(schema) -> list[str]:
@@ -184,7 +189,7 @@ def client_update(t: Tables, requests: DataFrame) -> Change:
     labelled = _label_client_updates(_known(updates, "id", t.client, "_exists"))
     labelled = _settle(labelled)
     table, changed = _fold_client_patches(t.client, labelled.where(F.col("error").isNull()))
-    return Change(table, changed, _rejects(labelled))
+    return Change(table, changed, _rejects(labelled), labelled.where(F.col("error").isNull()).select("id"))
 
 
 def client_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Change:
@@ -307,7 +312,7 @@ def project_update(t: Tables, requests: DataFrame) -> Change:
     labelled = _label_project_updates(_known(requests.where(F.col("op") == "update"), "id", t.project, "_exists"))
     labelled = _settle(labelled)
     table, changed = _fold_project_patches(t.project, labelled.where(F.col("error").isNull()))
-    return Change(table, changed, _rejects(labelled))
+    return Change(table, changed, _rejects(labelled), labelled.where(F.col("error").isNull()).select("id"))
 
 
 def project_changes_apply(t: Tables, requests: DataFrame, clock: Clock) -> Change:
@@ -509,7 +514,7 @@ def task_update(t: Tables, requests: DataFrame, clock: Clock) -> Change:
     labelled = _settle(labelled)
     events = _as_event(labelled.where(F.col("error").isNull()).withColumn("_stamp", F.lit(clock.now)))
     table, changed = _split_touched(fold_task_events(t.task, events, "_stamp", whole_table=True))
-    return Change(table, changed, _rejects(labelled))
+    return Change(table, changed, _rejects(labelled), labelled.where(F.col("error").isNull()).select("id"))
 
 
 def task_done(t: Tables, requests: DataFrame, clock: Clock) -> Change:
@@ -527,7 +532,7 @@ def task_done(t: Tables, requests: DataFrame, clock: Clock) -> Change:
         for c in _columns(TASK)
     ), hit.alias("_touched"))
     table, changed = _split_touched(marked)
-    return Change(table, changed, _rejects(labelled))
+    return Change(table, changed, _rejects(labelled), labelled.where(F.col("error").isNull()).select("id"))
 
 
 def task_log_replay(task: DataFrame, changes: DataFrame) -> DataFrame:

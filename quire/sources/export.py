@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from quire.functions.calendar import utc_text
 from quire.sources.schemas import BOOK_TABLES, SCHEMAS
-from quire.sources.storage import ensure_checkpoint_dir, run_together, write_table
+from quire.sources.storage import run_together, write_table
 from quire.sources.tables import Tables, prepare
 
 TABLE_RANK = {name: rank for rank, name in enumerate(BOOK_TABLES, start=1)}
@@ -98,19 +98,26 @@ def sql_dump(t: Tables) -> DataFrame:
 def write_json_dump(t: Tables, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write one folder of JSON lines per table and the row counts beside them.
 
-    The dump is sorted once and checkpointed; each table's folder is written
-    from it in that order. Returns the dump and the counts as written.
+    Each table is read, sorted by id and written on its own. Returns the dump and
+    the counts as written.
     """
-    ensure_checkpoint_dir(t.client.sparkSession)
-    dump = json_dump(t).checkpoint(eager=True)
     counts = export_counts(t)
     run_together([
-        *(lambda name=name: dump.where(F.col("table_name") == name).select("json")
-          .write.mode("errorifexists").text(f"{folder}/{name}") for name in BOOK_TABLES),
+        *(lambda df=df, name=name: json_lines(df, name).orderBy("id").select("json")
+          .write.mode("errorifexists").text(f"{folder}/{name}") for name, df in t.items()),
         lambda: counts.write.mode("errorifexists").json(f"{folder}/_counts"),
     ], at_once=5)
     written = counts.sparkSession.read.schema("table_name string, row_count bigint").json(f"{folder}/_counts")
-    return dump, written
+    return _written_dump(counts.sparkSession, folder), written
+
+
+def _written_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of json_dump, from the files of a written one."""
+    return _order(_union([
+        spark.read.text(f"{folder}/{name}").select(
+            F.lit(name).alias("table_name"), F.get_json_object("value", "$.id").cast("bigint").alias("id"),
+            F.col("value").alias("json"))
+        for name in BOOK_TABLES]))
 
 
 def write_sql_dump(t: Tables, path: str) -> None:

@@ -76,15 +76,18 @@ CLUSTER_KEYS = {
 }
 
 
-def write_table(df: DataFrame, table: str, path: str) -> None:
+def write_table(df: DataFrame, table: str, path: str, recluster: bool = True) -> None:
     """Write one stored table as Parquet, range-clustered and sorted by its lookup keys.
 
     Files then cover narrow key ranges and their row-group statistics let scans
     skip everything outside a filtered project or client, as an index would.
+
+    Without ``recluster`` rows stay in the partitions they are in and are only sorted
+    there: right for a stored table with a few changes, which need not be shuffled whole.
     """
     keys = CLUSTER_KEYS.get(table)
     if keys:
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        df = (df.repartitionByRange(*keys) if recluster else df).sortWithinPartitions(*keys)
     df.write.mode("errorifexists").parquet(path)
 
 
