@@ -69,9 +69,11 @@ def _nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFra
         for start in range(0, len(asked), 256):
             guess, off = estimates(asked[start:start + 256], codes, fit)
             for query_id, query, row in zip(queries["vec_id"][start:start + 256], asked[start:], guess):
-                other = ids != query_id
-                least = np.sort((row - off)[other])[-k:][:1]
-                near = np.flatnonzero(other & (row + off >= (least if least.size else 0)))
+                row[ids == query_id] = -np.inf
+                likely = np.argpartition(row, -k)[-k:] if len(row) > k else []
+                # The k-th nearest is no further than any k others are, here those with the best estimates.
+                least = cosines(query, data[likely]).min() if len(likely) else -np.inf
+                near = np.flatnonzero((ids != query_id) & (row + off >= least))
                 scores = cosines(query, data[near])
                 best = np.lexsort((ids[near], -scores))[:k]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
