@@ -32,6 +32,8 @@ SMOOTHING = 0.1
 ROUNDS = 60
 #: Steps to a factor of two in which ratios of estimates are told apart while learning weights.
 STEPS = 4
+#: Tokens whose estimates are in memory together.
+TOKENS_AT_ONCE = 1 << 18
 
 
 def group_of(doc_id: int | None) -> int:
@@ -56,11 +58,16 @@ def _pack_counts(pack: Pack, group: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts * np.uint32(group != HELD_OUT)
 
 
-def _facts(pack: Pack, answers: pd.DataFrame, group: int, deleted: bool):
-    """For every token: its text, and the corpus counts of the token, its pair and the word before."""
+def _facts(pack: Pack, answers: pd.DataFrame, deleted: bool):
+    """For every token: its text, and the corpus counts of the token, its pair and the word before.
+
+    ``deleted`` takes the pack's own counts, which must be part of the corpus counts, away.
+    """
     owners, words, pairs = _keys(pack)
-    keys, own = _pack_counts(pack, group)
-    sums = joined_sums(answers).astype(np.int64) - (own if deleted else 0)
+    keys, own = count_keys(np.concatenate([words, pairs]))
+    sums = joined_sums(answers)
+    if deleted:
+        sums = sums - own
     word = sums[np.searchsorted(keys, words)]
     first = np.r_[True, owners[1:] != owners[:-1]]
     end_count = sums[np.searchsorted(keys, mix(np.array([END])) | np.uint64(1))]
@@ -116,7 +123,7 @@ def score(docs: DataFrame) -> DataFrame:
         if not len(rows):
             return pd.DataFrame({"bucket": [], "pair": [], "word": [], "n": []})
         row = next(rows.itertuples())
-        _, word, pair, context = _facts(unpack(row), found, row.group, deleted=True)
+        _, word, pair, context = _facts(unpack(row), found, deleted=True)
         estimates = _estimates(word, pair, context, n_tokens, n_words)
         with np.errstate(divide="ignore"):
             steps = np.where(estimates[:2] > 0, np.round((np.log2(estimates[:2] / estimates[2]) + 32) * STEPS), -1)
@@ -135,9 +142,13 @@ def score(docs: DataFrame) -> DataFrame:
     def scores(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = next(rows.itertuples())
         pack = unpack(row)
-        owners, word, pair, context = _facts(pack, found, row.group, deleted=False)
+        owners, word, pair, context = _facts(pack, found, deleted=False)
         n = len(pack.lengths)
-        mixed = (weights[_bucket(context)].T * _estimates(word, pair, context, n_tokens, n_words)).sum(axis=0)
+        mixed = np.empty(len(word))
+        for start in range(0, len(word), TOKENS_AT_ONCE):
+            at = slice(start, start + TOKENS_AT_ONCE)
+            estimates = _estimates(word[at], pair[at], context[at], n_tokens, n_words)
+            mixed[at] = (weights[_bucket(context[at])].T * estimates).sum(axis=0)
         plain = (word + SMOOTHING) / (n_tokens + SMOOTHING * (n_words + 1))
         return pd.DataFrame({
             "doc_id": pd.array(pack.doc_ids, "Int64"), "held_out": row.group == HELD_OUT,

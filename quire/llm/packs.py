@@ -109,10 +109,10 @@ def unpack(row) -> Pack:
                 np.frombuffer(row.words, np.uint64), _unpacked(row.codes))
 
 
-def count_keys(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, and how often each occurs (or the sum of its weights)."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, weights, len(distinct)).astype(np.uint32)
+def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and how often each occurs."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    return distinct, counts.astype(np.uint32)
 
 
 def totals(packs: DataFrame, keys: Callable[[Pack, int], tuple[np.ndarray, np.ndarray]],
