@@ -34,7 +34,9 @@ from quire.sources.storage import run_folder, write_parquet
 WORDS = 5
 #: Least similarity, in hundredths.
 PERCENT = 80
-DESCRIBED = ["doc_id", "n", "text", "alone", "group", "prefix", "parity", "content"]
+#: Stands for a null doc_id where ids are ranked: after all others.
+LAST_ID = (1 << 63) - 1
+DESCRIBED = ["doc_id", "row_key", "n", "text", "alone", "group", "prefix", "parity", "content"]
 
 
 def shingles(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +75,8 @@ def _describe(rows: pd.DataFrame, answers: pd.DataFrame) -> Iterator[dict]:
     sizes = np.bincount(owners, minlength=len(pack.lengths))
     order = np.lexsort((found, texts, owners))
     starts = np.cumsum(sizes) - sizes
-    for doc_id, start, n in zip(pack.doc_ids, starts, sizes):
-        row = dict.fromkeys(DESCRIBED) | {"doc_id": doc_id, "n": n}
+    for doc_id, row_key, start, n in zip(pack.doc_ids, pack.row_keys, starts, sizes):
+        row = dict.fromkeys(DESCRIBED) | {"doc_id": doc_id, "row_key": row_key, "n": n}
         mine = order[start:start + n]
         prefix = mine[:n - (PERCENT * n + 99) // 100 + 1] if n else mine
         shared = found[prefix[texts[prefix] > 1]]
@@ -87,18 +89,18 @@ def _describe(rows: pd.DataFrame, answers: pd.DataFrame) -> Iterator[dict]:
         yield row
 
 
-def describe(docs: DataFrame, folder: str) -> DataFrame:
+def describe(docs: DataFrame, folder: str, row_key: Column | None = None) -> DataFrame:
     """Each document with its number of shingles; if it may have a partner, also its shingles and prefix."""
-    packs = build_packs(docs, f"{folder}/packs")
+    packs = build_packs(docs, f"{folder}/packs", row_key=row_key)
     n_shingles = packs.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     answers = totals(packs, _shingle_counts, n_shingles, np.uint32)
 
     def described(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         table = pd.DataFrame(list(_describe(rows, found)), columns=DESCRIBED)
-        return table.astype({"doc_id": "Int64", "alone": "Int64", "group": "Int64"})
+        return table.astype({"doc_id": "Int64", "row_key": "Int64", "alone": "Int64", "group": "Int64"})
 
     texts = packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInPandas(described, (
-        "doc_id long, n long, text binary, alone long, group long, prefix array<long>, parity array<long>, content binary"))
+        "doc_id long, row_key long, n long, text binary, alone long, group long, prefix array<long>, parity array<long>, content binary"))
     return write_parquet(texts, f"{folder}/texts")
 
 
@@ -197,13 +199,17 @@ def link(texts: DataFrame, folder: str) -> DataFrame:
     return components(found.toDF("a", "b").union(second), f"{folder}/components")
 
 
+def _placed(docs: DataFrame, folder: str, row_key: Column | None = None) -> DataFrame:
+    """Each document with its ``n`` shingles and its ``component``, which is null if nothing can be similar."""
+    texts = describe(docs, folder, row_key)
+    found = link(texts, folder)
+    return texts.join(found, texts["text"] == found["node"], "left").select(
+        "doc_id", "row_key", "n", F.coalesce("component", "text").alias("component"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links reach."""
-    folder = run_folder(docs.sparkSession, "near-duplicates")
-    texts = describe(docs, folder)
-    found = link(texts, folder)
-    named = texts.join(found, texts["text"] == found["node"], "left").select(
-        "doc_id", "n", F.coalesce("component", "text").alias("component"))
+    named = _placed(docs, run_folder(docs.sparkSession, "near-duplicates"))
     linked = named.filter("component IS NOT NULL")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     alone = named.filter("component IS NULL").select("doc_id", "n", F.lit(None).cast("long").alias("smallest"))
@@ -212,7 +218,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but of each component only that with the smallest doc_id."""
-    found = near_duplicates(docs)
-    extra = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """The documents, with all their columns, but of each component only one row: that with the smallest doc_id.
+
+    Null ids come last. Rows with the same id are told apart by their texts; of rows
+    that agree in both, any one stays. Texts without words are linked with nothing and all stay.
+    """
+    folder = run_folder(docs.sparkSession, "near-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
+                       "text", F.xxhash64("text").alias("row_key"))
+    linked = write_parquet(_placed(rows, folder, F.col("row_key")).filter("component IS NOT NULL").groupBy(
+        "component", "doc_id", "row_key").agg(F.count("*").alias("times")), f"{folder}/linked")
+    first = linked.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    # Everything but the rows that stay as they are: those to drop, and those to keep once of several times.
+    judged = write_parquet(linked.join(first, "component").select(
+        "doc_id", "row_key", "times", (F.struct("doc_id", "row_key") == F.col("first")).alias("stays")).filter(
+        "NOT stays OR times > 1"), f"{folder}/judged")
+    kept = rows.join(judged, ["doc_id", "row_key"], "left_anti").select("row.*")
+    repeated = judged.filter("stays")
+    if repeated.isEmpty():
+        return kept
+    once = rows.join(repeated, ["doc_id", "row_key"], "left_semi").groupBy("doc_id", "row_key").agg(F.first("row").alias("row"))
+    return kept.union(once.select("row.*"))

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text in a pack, unless one text alone has more.
@@ -31,6 +31,7 @@ KEYS_PER_RANGE = 1_000_000
 @dataclass
 class Pack:
     doc_ids: list           # one per document; None for null
+    row_keys: list          # what else tells documents apart; None if nothing was given
     lengths: np.ndarray     # words of each document
     words: np.ndarray       # uint64 hashes of the distinct words
     codes: np.ndarray       # positions in ``words``, document after document
@@ -68,6 +69,7 @@ def _pack(rows: pd.DataFrame) -> dict:
     place[order] = np.arange(len(words))
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words[order]), np.uint64, len(words))
     return {"doc_ids": [None if pd.isna(x) else int(x) for x in rows["doc_id"]],
+            "row_keys": [None if pd.isna(x) else int(x) for x in rows["row_key"]],
             "lengths": _packed(np.array([len(x) for x in texts])), "words": hashes.tobytes(),
             "codes": _packed(place[codes]), "n_words": len(flat)}
 
@@ -82,10 +84,12 @@ def _parts(texts: pd.Series) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
-def build_packs(docs: DataFrame, path: str, apart: Callable[[int | None], int] = lambda _: 0) -> DataFrame:
+def build_packs(docs: DataFrame, path: str, apart: Callable[[int | None], int] = lambda _: 0,
+                row_key: Column | None = None) -> DataFrame:
     """Write the documents as packs and read them back.
 
-    ``apart`` gives each doc_id a group; a pack holds documents of one ``group``.
+    ``apart`` gives each doc_id a group; a pack holds documents of one ``group``. ``row_key`` is a
+    whole number, never null, that stays with each document where doc_ids may repeat.
     """
 
     def packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,15 +101,17 @@ def build_packs(docs: DataFrame, path: str, apart: Callable[[int | None], int] =
                 for part in _parts(rows["text"]):
                     yield pd.DataFrame([_pack(rows[part]) | {"group": int(group)}])
 
-    schema = "doc_ids array<long>, lengths binary, words binary, codes binary, n_words long, group int"
-    docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(packs, schema).withColumn(
+    schema = "doc_ids array<long>, row_keys array<long>, lengths binary, words binary, codes binary, n_words long, group int"
+    key = F.lit(None) if row_key is None else row_key
+    docs.select(F.col("doc_id").cast("long"), "text", key.cast("long").alias("row_key")).mapInPandas(packs, schema).withColumn(
         "pack", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(schema + ", pack long").parquet(path)
 
 
 def unpack(row) -> Pack:
     """The pack in one row of a pack table."""
-    return Pack([None if pd.isna(x) else int(x) for x in row.doc_ids], _unpacked(row.lengths),
+    return Pack([None if pd.isna(x) else int(x) for x in row.doc_ids],
+                [None if pd.isna(x) else int(x) for x in row.row_keys], _unpacked(row.lengths),
                 np.frombuffer(row.words, np.uint64), _unpacked(row.codes))
 
 

@@ -107,6 +107,19 @@ def test_chains_of_near_duplicates_without_a_central_text(spark):
     assert rows_of(near_duplicates.near_duplicates(documents(spark, rows))) == sorted(wanted, key=repr)
 
 
+def test_one_row_of_each_component_stays(spark):
+    copied, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, copied), (2, copied + " end"), (2, "a text that only this row has"), (3, other), (3, other),
+            (3, other + " end"), (None, third), (None, third + " end"), (None, other), (None, "one more text of its own"),
+            (2**60 + 1, copied), (4, None), (4, None), (None, "")]
+    found = near_duplicates.keep_one(documents(spark, rows))
+    assert found.columns == documents(spark, rows).columns
+    kept = Counter((x.doc_id, x.text) for x in found.collect())
+    assert kept.total() == 8 and max(kept, key=kept.get) == (4, None)
+    assert {(1, copied), (2, rows[2][1]), rows[9], (4, None), (None, "")} < set(kept)
+    assert sum(i == 3 for i, _ in kept) == 1 and sum((x or "").startswith(third) for _, x in kept) == 1
+
+
 def test_ngram_scores(spark):
     split = [(i, lowered(x).encode().split() + [None]) for i, x in texts()]
     held_out = [i is None or zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in split]
