@@ -35,6 +35,31 @@ class Kind:
     context: str        # words that make it more likely, as alternatives
 
 
+#: Country codes of account numbers by the number's length.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers as long as their country's are, so that a word after one is not taken for its last group.
+
+    Others take all groups that follow, up to a number of a listed country.
+    """
+    def sized(length: int, codes: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    end = "(?![A-Za-z0-9])"
+    listed = f"(?:{'|'.join(sized(*x) for x in ACCOUNT_LENGTHS.items())}){end}"
+    other = f"[A-Z]{{2}}[0-9]{{2}}(?:(?: (?!{listed}))?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{end}"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{listed}|{other})"
+
+
 # The patterns begin only where a run of their first characters begins (or the previous match ended)
 # and never give back what they took, so long runs of letters or digits cost one pass.
 KINDS = (
@@ -48,8 +73,7 @@ KINDS = (
          0.7, "card|credit|debit|visa|mastercard|amex"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|tel|call|mobile|fax"),
     Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
-         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         0.7, "iban|account|bank|transfer"),
+         _account_pattern(), 0.7, "iban|account|bank|transfer"),
 )
 
 

@@ -171,6 +171,16 @@ def test_account_numbers_and_context(spark):
     assert found == {1: [("iban", 0.9)], 2: [("iban", 0.7)], 3: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers in texts made up for the test.
+    austrian, polish, german = "AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"
+    rows = [(1, f"IBAN {austrian} BIC BKAUATWW"), (2, f"{polish} EUR 100"), (3, f"{austrian} {german} {polish} 2024"),
+            (4, f"QQ12 3456 7890 {austrian} AG"), (5, "AT62 1904 3002 3457 3201 BIC")]
+    found = {x.doc_id: [rows[x.doc_id - 1][1][s.start:s.end] for s in x.spans if s.kind == "iban"]
+             for x in private_data.find(documents(spark, rows)).collect()}
+    assert found == {1: [austrian], 2: [polish], 3: [austrian, german, polish], 4: [austrian], 5: []}
+
+
 def test_secrets(spark):
     rows = [(1, 'PassWord = "abcd1234" token:short'), (2, "AKIA" + "Z" * 16 + " AKIAX"), (3, "é " + "0af3" * 8), (4, None)]
     found = {x.doc_id: x.spans for x in secrets.digest(documents(spark, rows)).collect()}
