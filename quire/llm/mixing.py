@@ -97,7 +97,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | No
     """The rate of each row of ``members`` (``n_words`` and a probability per domain).
 
     ``n_words`` is the size of the mix; by default all of the domain with the largest target has its place in it.
-    No domain is asked for more words than it has.
+    A domain with fewer words than its place asks for is used more than once, unless no document
+    more likely belongs to it than not: then it is asked for the words it has.
     """
 
     def expected(steps: list[dict[str, float]]) -> dict[str, float]:
@@ -107,7 +108,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | No
     supply = expected([])
     main = max(targets, key=targets.__getitem__)
     size = n_words or supply[main] / targets[main]
-    wanted = {d: min(size * targets[d], supply[d]) for d in DOMAINS}
+    likeliest = members.agg(*[F.coalesce(F.max(d), F.lit(0.0)).alias(d) for d in DOMAINS]).first()
+    wanted = {d: size * targets[d] if likeliest[d] > 0.5 else min(size * targets[d], supply[d]) for d in DOMAINS}
     steps: list[dict[str, float]] = []
     now = supply
     while len(steps) < MAX_ROUNDS and any(

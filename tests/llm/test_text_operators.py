@@ -212,6 +212,16 @@ def test_mix_meets_its_targets(spark):
     assert (found["rate"] >= 0).all() and (found[found["doc_id"] < 100]["copies"] >= 1).mean() > 0.95
 
 
+def test_mix_repeats_scarce_domains(spark):
+    rows = [(i, f"plain words number {i} " * 5) for i in range(60)] + [(100 + i, "awful ### ### " * 5) for i in range(4)]
+    labels = spark.createDataFrame([(i, int(i < 100), 0) for i, _ in rows], "doc_id long, quality int, toxic int")
+    found = mixing.rates(documents(spark, rows), labels, {"good": 0.8, "poor": 0.1, "toxic": 0.1}).toPandas()
+    words = {d: (found[d] * found["n_words"] * found["rate"]).sum() for d in mixing.DOMAINS}
+    assert abs(words["poor"] / words["good"] - 0.1 / 0.8) < 0.01
+    plain = found["doc_id"] < 100
+    assert (found[~plain]["copies"] >= 2).all() and found[plain]["rate"].between(0.95, 1.05).all()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
