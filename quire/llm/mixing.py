@@ -9,7 +9,8 @@ follows from the few numbers of all rounds so far, so nothing is kept per docume
 
 Defined results for odd rows: a null or empty text has no words and the shares of the
 sample as probabilities. Repeated rows get equal rates. Labels that are null count as
-good and not toxic; without any usable label all domains are equally likely.
+good and not toxic. Without any usable label, or any word that tells domains apart,
+nothing speaks for or against a document, and each is used once.
 """
 
 from __future__ import annotations
@@ -124,9 +125,11 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS)
 
     ``copies`` is the rate as a whole number: its fraction is the chance of one more, drawn from the row's hash.
     """
-    members = write_parquet(posteriors(docs, fit(docs, labels)), f"{run_folder(docs.sparkSession, 'mixing')}/members")
+    model = fit(docs, labels)
+    members = write_parquet(posteriors(docs, model), f"{run_folder(docs.sparkSession, 'mixing')}/members")
     chance = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 20)) / (1 << 20)
-    return members.withColumn("rate", fit_rates(members, targets)).withColumn(
+    telling = any(word is not None for word in model[DOMAINS[0]])
+    return members.withColumn("rate", fit_rates(members, targets) if telling else F.lit(1.0)).withColumn(
         "copies", F.floor(F.round("rate", 2) + chance))
 
 

@@ -234,3 +234,6 @@ def test_empty_tables(spark):
 def test_mix_without_labels_keeps_odd_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert mixing.rates(documents(spark), labels).count() == len(texts())
+    unmatched = spark.createDataFrame([(10**6, 0, 1)], labels.schema)
+    for none_usable in (labels, unmatched):
+        assert [x.copies for x in mixing.rates(documents(spark), none_usable).collect()] == [1] * len(texts())
