@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import line_dedup, mixing, near_duplicates, ngram_scores, pieces, private_data, quality, secrets, vector_search, web_archive
+from quire.llm import (line_dedup, minhash, mixing, near_duplicates, ngram_scores, pieces, private_data, quality, resampling,
+                       secrets, vector_search, web_archive, whitening)
 from quire.sources.storage import run_folder, write_parquet
 
 
@@ -76,3 +77,18 @@ def piece_digest(docs: DataFrame) -> DataFrame:
     vocabulary = pieces.load_vocabulary()
     return pieces.decode(pieces.encode(docs, vocabulary), vocabulary).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents whose words resemble the benchmark's most, drawn at random by their weights."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def minhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The component of texts with similar four-word shingles that every document belongs to, found by MinHash."""
+    return minhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the four directions in which the embeddings vary most."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
