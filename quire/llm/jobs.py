@@ -74,9 +74,8 @@ def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_digest(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``pieces`` and ``text_sha256`` of the decoded pieces."""
-    vocabulary = pieces.load_vocabulary()
-    return pieces.decode(pieces.encode(docs, vocabulary), vocabulary).select(
-        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))
+    return pieces.encode_checked(docs, pieces.load_vocabulary()).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "text_sha256")
 
 
 def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:

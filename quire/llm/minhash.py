@@ -3,9 +3,9 @@
 1. Universal hash functions map every shingle of a text; the minimum under each makes up its signature.
 2. Bands of a few minima are hashed into keys. Two texts of the least similarity share one of the keys but
    for one pair in ten million.
-3. One bit of each minimum verifies a meeting: signatures that differ in too many bits are let go.
-   Whoever passes is confirmed on the full sets.
-4. Texts with equal sets count as one. First everyone meets only the smallest text under each key, which connects large
+3. One bit of each minimum verifies a meeting: signatures that differ in too many bits are let go. So are
+   texts whose odd sketches prove that too many shingles differ. Whoever passes is confirmed on the full sets.
+4. Texts with equal sets count as one. First everyone meets only the most central text under each key, which connects large
    families of copies. Then texts that share a key and are still unconnected meet each other.
 5. Large-star and small-star turn links into components.
 
@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.batches import segments
+from quire.llm.batches import text_parts
 from quire.llm.packs import mix
 from quire.llm.stars import components
 from quire.sources.storage import run_folder, write_parquet
@@ -94,6 +94,17 @@ def signatures(sizes: np.ndarray, found: np.ndarray) -> np.ndarray:
     return minima
 
 
+def odd_sketches(sizes: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """1024 bits for each text, set where an odd number of its shingles falls on them.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    sketches = np.zeros((len(sizes), 16), np.uint64)
+    np.bitwise_xor.at(sketches, (np.repeat(np.arange(len(sizes)), sizes), (found >> np.uint64(6)).astype(np.int64) & 15),
+                      np.uint64(1) << (found & np.uint64(63)))
+    return sketches
+
+
 def _lists(values: np.ndarray) -> pa.ListArray:
     """A matrix as one list per row."""
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
@@ -102,13 +113,12 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 def sign(docs: DataFrame) -> DataFrame:
     """Each row of ``doc_id``, ``body`` and ``text`` with its number of shingles ``n``, the hash ``content`` of their
-    set, and the ``keys`` and ``bits`` of its signature. The last three are null without shingles."""
+    set, the ``keys`` and ``bits`` of its signature and its odd ``sketch``. The last four are null without shingles."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in segments(texts, SEGMENT_CHARS):
-                sizes, found = shingles(texts[part])
+            for part, texts in text_parts(batch, SEGMENT_CHARS):
+                sizes, found = shingles(texts)
                 full = sizes > 0
                 ends = np.cumsum(sizes)
                 contents = [xxhash.xxh3_128_digest(found[end - n:end].tobytes()) if n else None for n, end in zip(sizes, ends)]
@@ -120,12 +130,13 @@ def sign(docs: DataFrame) -> DataFrame:
                 bits = np.packbits(np.pad(one_bit, ((0, 0), (0, -one_bit.shape[1] % 64))), axis=1)
                 place = pa.array(np.cumsum(full) - 1, mask=~full)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[part], batch.column("body")[part], pa.array(sizes), pa.array(contents, pa.binary()),
-                     _lists(keys).take(place), _lists(bits.view(np.int64)).take(place)],
-                    ["doc_id", "body", "n", "content", "keys", "bits"])
+                    [part.column("doc_id"), part.column("body"), pa.array(sizes), pa.array(contents, pa.binary()),
+                     _lists(keys).take(place), _lists(bits.view(np.int64)).take(place),
+                     _lists(odd_sketches(sizes[full], found)).take(place)],
+                    ["doc_id", "body", "n", "content", "keys", "bits", "sketch"])
 
     return docs.select("doc_id", "body", "text").mapInArrow(
-        signed, "doc_id long, body long, n long, content binary, keys array<long>, bits array<long>")
+        signed, "doc_id long, body long, n long, content binary, keys array<long>, bits array<long>, sketch array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -133,22 +144,26 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in segments(texts, SEGMENT_CHARS):
-                sizes, found = shingles(texts[part])
+            for part, texts in text_parts(batch, SEGMENT_CHARS):
+                sizes, found = shingles(texts)
                 offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node")[part], pa.ListArray.from_arrays(offsets, pa.array(found.view(np.int64)))], ["node", "shingles"])
+                    [part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(found.view(np.int64)))], ["node", "shingles"])
 
     return docs.select("node", "text").mapInArrow(made, "node struct<doc_id: long, body: long>, shingles array<long>")
 
 
+def _differing(x: str, y: str, n_words: int) -> Column:
+    """How many bits differ between two lists of 64-bit words."""
+    return sum((F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(n_words)), F.lit(0))
+
+
 def _may_be_similar(x: str, y: str) -> Column:
-    """Whether sizes and signature bits of two texts allow the least similarity."""
-    differing = sum((F.bit_count(F.get(f"{x}.bits", F.lit(i)).bitwiseXOR(F.get(f"{y}.bits", F.lit(i))))
-                     for i in range(-(-BANDS * ROWS // 64))), F.lit(0))
+    """Whether sizes, signature bits and sketches of two texts allow the least similarity."""
     smaller, larger = F.least(f"{x}.n", f"{y}.n"), F.greatest(f"{x}.n", f"{y}.n")
-    return (100 * smaller >= PERCENT * larger) & (differing <= most_differing_bits())
+    return ((100 * smaller >= PERCENT * larger)
+            & (_differing(f"{x}.bits", f"{y}.bits", -(-BANDS * ROWS // 64)) <= most_differing_bits())
+            & ((100 + PERCENT) * _differing(f"{x}.sketch", f"{y}.sketch", 16) <= (100 - PERCENT) * (smaller + larger)))
 
 
 def confirmed(pairs: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
@@ -165,20 +180,25 @@ def confirmed(pairs: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
 def link(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` of every text that is linked with a different one.
 
-    ``texts`` have one row per set of shingles: ``node``, ``n``, ``keys`` and ``bits``.
+    ``texts`` have one row per set of shingles: ``node``, ``n``, ``keys``, ``bits`` and ``sketch``.
     """
-    postings = texts.select("node", "n", "bits", F.explode("keys").alias("key"))
-    met = write_parquet(postings.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size")).filter(
-        "size > 1").select("key", "first"), f"{folder}/met")
-    meetings = write_parquet(postings.join(met, "key"), f"{folder}/meetings")
-
-    centres = write_parquet(meetings.filter("node = first").select("key", "node", "n", "bits"), f"{folder}/centres")
-    spokes = meetings.filter("node != first").alias("x").join(centres.alias("y"), "key").filter(_may_be_similar("x", "y"))
+    postings = texts.select("node", "n", "bits", "sketch", F.explode("keys").alias("key"))
+    sizes = write_parquet(postings.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), f"{folder}/sizes")
+    met = write_parquet(postings.join(sizes, "key"), f"{folder}/met")
+    # The original of a family of copies shares more keys with them than they do among each other.
+    shared = write_parquet(met.groupBy("node").agg(F.sum("size").alias("shared")).withColumnRenamed("node", "sharer"), f"{folder}/shared")
+    firsts = write_parquet(met.join(shared, F.col("node") == F.col("sharer")).groupBy("key").agg(
+        F.min_by(F.struct("node", "n", "bits", "sketch"), F.struct(-F.col("shared"), "node")).alias("first")), f"{folder}/firsts")
+    meetings = write_parquet(met.join(firsts, "key").select("key", "node", "n", "bits", "sketch", "first"), f"{folder}/meetings")
+
+    spokes = meetings.filter("node != first.node").select(F.struct("node", "n", "bits", "sketch").alias("x"), F.col("first").alias("y")).filter(
+        _may_be_similar("x", "y"))
     links = confirmed(spokes.select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct(), rows, f"{folder}/first")
     found = write_parquet(components(links, f"{folder}/first/components"), f"{folder}/found")
 
     placed = write_parquet(meetings.join(found.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
-        "key", "node", "first", "n", "bits", F.coalesce("component", "node").alias("component")), f"{folder}/placed")
+        "key", "node", F.col("first.node").alias("first"), "n", "bits", "sketch",
+        F.coalesce("component", "node").alias("component")), f"{folder}/placed")
     main = write_parquet(placed.groupBy("key").agg(F.min("component").alias("main"), F.max("component").alias("other")).filter(
         "main != other").select("key", "main"), f"{folder}/main")
     left = write_parquet(placed.join(main, "key"), f"{folder}/left")
@@ -201,7 +221,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = write_parquet(sign(rows), f"{folder}/signed")
     node = F.struct("doc_id", "body")
     texts = write_parquet(signed.filter("n > 0").groupBy("content").agg(
-        F.min(node).alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("bits").alias("bits")),
+        F.min(node).alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("bits").alias("bits"),
+        F.first("sketch").alias("sketch")),
         f"{folder}/texts")
     found = link(texts, rows, folder).withColumnRenamed("node", "linked")
     placed = write_parquet(texts.join(found, F.col("node") == F.col("linked"), "left").select(

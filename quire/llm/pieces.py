@@ -16,9 +16,10 @@ rows are encoded alike and further columns are kept only where a function says s
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import inf, log
 
@@ -28,13 +29,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from quire.llm.batches import segments
+from quire.llm.batches import text_parts
 
 MARK = "▁"
 #: A line end by itself, or a word with the spaces before it, or spaces alone.
 WORD = re.compile(r"\n| *[^ \n]+| +")
 #: Characters of text whose words are split together; more share more prefixes but take more memory.
-SEGMENT_CHARS = 4 << 20
+SEGMENT_CHARS = 2 << 20
 #: The score of a character that no piece covers; it becomes its bytes.
 SPELLED = -50.0
 
@@ -124,32 +125,51 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> pa.ListArra
                                     mask=pa.array([x is None for x in texts]))
 
 
-def decode_pieces(pieces: list[np.ndarray | None], vocabulary: Vocabulary) -> list[str | None]:
+def decode_pieces(pieces: Iterable[np.ndarray | None], vocabulary: Vocabulary) -> list[str | None]:
     """The text of each list of piece ids."""
     table = vocabulary.bytes_of
     return [None if ids is None else b"".join([table[i] for i in ids])[1:].decode(errors="replace") for ids in pieces]
 
 
+def piece_lists(pieces: pa.ListArray) -> Iterator[np.ndarray | None]:
+    """The ids of each entry, one at a time."""
+    return (x.values.to_numpy() if x.is_valid else None for x in pieces)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``pieces`` (ids) of every document."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in segments(texts, SEGMENT_CHARS):
-                pieces = encode_texts(texts[part], vocabulary)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], pieces], ["doc_id", "pieces"])
+            for part, texts in text_parts(batch, SEGMENT_CHARS):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), encode_texts(texts, vocabulary)], ["doc_id", "pieces"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, pieces array<int>")
 
 
+def encode_checked(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As ``encode``, with ``text_sha256`` of the text that the pieces stand for, found in the same step."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_parts(batch, SEGMENT_CHARS):
+                pieces = encode_texts(texts, vocabulary)
+                hashes = [None if ids is None else hashlib.sha256(decode_pieces([ids], vocabulary)[0].encode()).hexdigest()
+                          for ids in piece_lists(pieces)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pieces, pa.array(hashes, pa.string())],
+                                                 ["doc_id", "pieces", "text_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, pieces array<int>, text_sha256 string")
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encoded documents with all their columns and the ``text`` that their pieces stand for."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = decode_pieces([x.values.to_numpy() if x.is_valid else None for x in batch.column("pieces")], vocabulary)
+            texts = decode_pieces(piece_lists(batch.column("pieces")), vocabulary)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     columns = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in encoded.schema)

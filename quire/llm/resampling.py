@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from quire.functions.sequencing import number_rows
-from quire.llm.batches import segments
+from quire.llm.batches import text_parts
 from quire.sources.storage import run_folder, write_parquet
 
 #: Digits, letters in lower case and everything beyond ASCII.
@@ -75,14 +75,13 @@ def features(docs: DataFrame, longest: int = LONGEST, n_buckets: int = BUCKETS)
 
     def bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in segments(texts, SEGMENT_CHARS):
+            for part, texts in text_parts(batch, SEGMENT_CHARS):
                 bucket_of = _BucketOf(n_buckets)
-                found = [windows(x or "", longest) for x in texts[part]]
+                found = [windows(x or "", longest) for x in texts]
                 n_words = [sum(" " not in feature for feature, _, _ in x) for x in found]
                 buckets = [np.array([bucket_of[feature] for feature, _, _ in x], np.int32) for x in found]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[part], pa.array(n_words, pa.int64()), pa.array(buckets, pa.list_(pa.int32()))],
+                    [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(buckets, pa.list_(pa.int32()))],
                     ["doc_id", "n_words", "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -37,6 +37,7 @@ DEGREE = 8
 #: The error of a direction that is good enough, unless rounding allows no better.
 TOLERANCE = 1e-13
 MAX_ROTATIONS = 100
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -62,22 +63,30 @@ def whole(vectors: DataFrame) -> DataFrame:
     return found.filter(F.size("x") == (usual["size"] if usual else 0))
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], mean: np.ndarray) -> Iterator[np.ndarray]:
-    """The centred rows of each batch."""
-    for batch in batches:
-        yield batch.column("x").flatten().to_numpy().reshape(-1, len(mean)) - mean
+def _blocks(vectors: DataFrame, size: int) -> DataFrame:
+    """The vectors as matrices of whole numbers, many rows to a ``block``, which tasks read without taking rows apart."""
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("x").flatten().to_numpy().reshape(-1, size)
+            per_block = max(1, BLOCK_BYTES // (8 * size))
+            blocks = [rows[i:i + per_block].tobytes() for i in range(0, len(rows), per_block)]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary())], ["block"])
+
+    return vectors.select("x").mapInArrow(packed, "block binary")
 
-def _summed(fit: DataFrame, mean: np.ndarray, product: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+
+def _summed(blocks: DataFrame, mean: np.ndarray, product: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum over all rows of ``product`` of the centred rows, which has one shape for any number of rows."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = product(np.zeros((0, len(mean))))
-        for rows in _matrices(batches, mean):
-            total = total + product(rows)
+        for batch in batches:
+            for block in batch.column("block"):
+                total = total + product(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, len(mean)) - mean)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
 
-    cells = fit.select("x").mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value"))
+    cells = blocks.mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value"))
     sums = product(np.zeros((0, len(mean))))
     for cell, value in cells.collect():
         sums.flat[cell] = value
@@ -148,12 +157,13 @@ def fit(vectors: DataFrame, folder: str, components: int = COMPONENTS) -> Whiten
     n, *sums = distinct.agg(F.count("*"), *exact).first()
     fitted = Whitening(n, [int(s) for s in sums], np.zeros(0), np.zeros((size, 0)), 0.0, 0.0)
     mean = fitted.mean
-    fitted.trace = float(_summed(distinct, mean, lambda rows: np.array([(rows * rows).sum()]))[0]) / n
+    blocks = write_parquet(_blocks(distinct, size), f"{folder}/blocks")
+    fitted.trace = float(_summed(blocks, mean, lambda rows: np.array([(rows * rows).sum()]))[0]) / n
     if fitted.trace > 0:
         fitted.values, fitted.directions = leading(
-            lambda block: _summed(distinct, mean, lambda rows: rows.T @ (rows @ block)) / n, size, min(components, size))
+            lambda block: _summed(blocks, mean, lambda rows: rows.T @ (rows @ block)) / n, size, min(components, size))
         scaled = fitted.directions / np.sqrt(fitted.values)
-        covariance = _summed(distinct, mean, lambda rows: (rows @ scaled).T @ (rows @ scaled)) / n
+        covariance = _summed(blocks, mean, lambda rows: (rows @ scaled).T @ (rows @ scaled)) / n
         fitted.identity_error = float(np.abs(covariance - np.eye(len(covariance))).max())
     return fitted
 
@@ -164,7 +174,7 @@ def transform(vectors: DataFrame, fitted: Whitening) -> DataFrame:
 
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            [rows] = _matrices([batch], mean)
+            rows = batch.column("x").flatten().to_numpy().reshape(-1, len(mean)) - mean
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(rows @ scaled), pa.list_(pa.float64()))],
                                              [*batch.schema.names, "whitened"])
 
