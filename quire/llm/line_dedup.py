@@ -7,7 +7,7 @@ bitmap per document that loses lines, of 64 lines a word and without the words
 that drop nothing; ``apply`` cuts the lines from the texts.
 
 A line counts by its key: without white space at its ends and with A-Z in lower
-case. A line that alone makes up more than a thousandth of all occurrences (there
+case. A line with over a thousand occurrences that make up more than a thousandth of all (there
 can be at most a thousand such lines) would fill a range by itself; those are
 counted with partial sums instead.
 
@@ -27,7 +27,7 @@ from quire.sources.storage import run_folder, write_parquet
 
 MIN_CHARS = 40
 MIN_DOCS = 5
-HOT_SHARE = 0.001
+HOT_SHARE, HOT_ROWS = 0.001, 1_000
 
 
 def _lines(text: Column) -> Column:
@@ -75,14 +75,15 @@ def _counted(lines: DataFrame, hot: DataFrame) -> DataFrame:
     return found.join(F.broadcast(facts), ["a", "b"])
 
 
-def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                  hot_rows: int = HOT_ROWS) -> DataFrame:
     """``doc_id``, ``body`` (hash of the text) and ``dropped``: (word, bits) of the lines to drop.
 
     Only documents that lose a line have a row. Bit ``i`` of word ``w`` is line ``64 * w + i``.
     """
     spark = docs.sparkSession
     lines = write_parquet(_occurrences(docs, min_chars), f"{run_folder(spark, 'line-dedup')}/lines")
-    hot = lines.groupBy("a", "b").count().filter(F.col("count") > HOT_SHARE * lines.count()).select("a", "b")
+    hot = lines.groupBy("a", "b").count().filter(F.col("count") > max(HOT_SHARE * lines.count(), hot_rows)).select("a", "b")
     rest = lines.join(F.broadcast(hot), ["a", "b"], "left_anti")
     drops = _streamed(rest).unionByName(_counted(lines, hot)).filter(
         (F.col("n_docs") >= min_docs) & ~F.col("doc_id").eqNullSafe(F.col("keeper")))

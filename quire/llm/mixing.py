@@ -94,8 +94,10 @@ def _rate(steps: list[dict[str, float]]) -> Column:
         F.lit(0.0), r - sum((F.col(d) * s[d] for d in DOMAINS[1:]), F.col(DOMAINS[0]) * s[DOMAINS[0]])))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | None = None) -> Column:
-    """The rate of each row of ``members`` (``n_words`` and a probability per domain).
+def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | None = None) -> tuple[Column, float]:
+    """The rate of each row of ``members`` (``n_words`` and a probability per domain), and by how much the mix misses.
+
+    The miss is the largest difference between a domain's expected words and its target, as a share of the mix.
 
     ``n_words`` is the size of the mix; by default all of the domain with the largest target has its place in it.
     A domain with fewer words than its place asks for is used more than once, unless no document
@@ -117,26 +119,27 @@ def fit_rates(members: DataFrame, targets: dict[str, float], n_words: float | No
             abs(now[d] - wanted[d]) > CLOSE_ENOUGH * size for d in DOMAINS if supply[d] > 0):
         steps.append({d: (now[d] - wanted[d]) / max(supply[d], 1.0) for d in DOMAINS})
         now = expected(steps)
-    return _rate(steps)
+    return _rate(steps), max(abs(now[d] - size * targets[d]) for d in DOMAINS) / size if size else 0.0
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """``row`` (the document), ``n_words``, the domain probabilities, ``rate`` and ``copies``.
+    """``row`` (the document), ``n_words``, the domain probabilities, ``rate``, ``target_miss`` and ``copies``.
 
-    ``copies`` is the rate as a whole number: its fraction is the chance of one more, drawn from the row's hash.
+    ``target_miss`` tells by how much the mix misses its targets (see ``fit_rates``); null if nothing was fitted. ``copies`` is the rate as a whole number: its fraction is the chance of one more, drawn from the row's hash.
     """
     model = fit(docs, labels)
     members = write_parquet(posteriors(docs, model), f"{run_folder(docs.sparkSession, 'mixing')}/members")
     chance = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 20)) / (1 << 20)
     telling = any(word is not None for word in model[DOMAINS[0]])
-    return members.withColumn("rate", fit_rates(members, targets) if telling else F.lit(1.0)).withColumn(
+    rate, miss = fit_rates(members, targets) if telling else (F.lit(1.0), None)
+    return members.withColumn("rate", rate).withColumn("target_miss", F.lit(miss).cast("double")).withColumn(
         "copies", F.floor(F.round("rate", 2) + chance))
 
 
 def rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """Per document ``doc_id``, ``n_words``, the domain probabilities, ``rate`` and ``copies``."""
+    """Per document ``doc_id``, ``n_words``, the domain probabilities, ``rate``, ``copies`` and ``target_miss``."""
     narrow = docs.select("doc_id", "text")
-    return mix(narrow, labels, targets).select("row.doc_id", "n_words", *DOMAINS, "rate", "copies")
+    return mix(narrow, labels, targets).select("row.doc_id", "n_words", *DOMAINS, "rate", "copies", "target_miss")
 
 
 def apply(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:

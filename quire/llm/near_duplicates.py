@@ -96,8 +96,8 @@ def describe(docs: DataFrame, folder: str, row_key: Column | None = None) -> Dat
     answers = totals(packs, _shingle_counts, n_shingles, np.uint32)
 
     def described(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        table = pd.DataFrame(list(_describe(rows, found)), columns=DESCRIBED)
-        return table.astype({"doc_id": "Int64", "row_key": "Int64", "alone": "Int64", "group": "Int64"})
+        table = pd.DataFrame(list(_describe(rows, found)), columns=DESCRIBED, dtype=object)
+        return table.astype({"doc_id": "Int64", "row_key": "Int64", "n": "int64", "alone": "Int64", "group": "Int64"})
 
     texts = packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInPandas(described, (
         "doc_id long, row_key long, n long, text binary, alone long, group long, prefix array<long>, parity array<long>, content binary"))
@@ -202,16 +202,18 @@ def link(texts: DataFrame, folder: str) -> DataFrame:
 def _placed(docs: DataFrame, folder: str, row_key: Column | None = None) -> DataFrame:
     """Each document with its ``n`` shingles and its ``component``, which is null if nothing can be similar."""
     texts = describe(docs, folder, row_key)
-    found = link(texts, folder)
+    # Written first, as are the minima below: Spark splits a hot key only where both sides are read as they are.
+    found = write_parquet(link(texts, folder), f"{folder}/placed-texts")
     return texts.join(found, texts["text"] == found["node"], "left").select(
         "doc_id", "row_key", "n", F.coalesce("component", "text").alias("component"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links reach."""
-    named = _placed(docs, run_folder(docs.sparkSession, "near-duplicates"))
+    folder = run_folder(docs.sparkSession, "near-duplicates")
+    named = write_parquet(_placed(docs, folder), f"{folder}/named")
     linked = named.filter("component IS NOT NULL")
-    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    smallest = write_parquet(linked.groupBy("component").agg(F.min("doc_id").alias("smallest")), f"{folder}/smallest")
     alone = named.filter("component IS NULL").select("doc_id", "n", F.lit(None).cast("long").alias("smallest"))
     return linked.join(smallest, "component").select("doc_id", "n", "smallest").union(alone).select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
@@ -228,7 +230,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
                        "text", F.xxhash64("text").alias("row_key"))
     linked = write_parquet(_placed(rows, folder, F.col("row_key")).filter("component IS NOT NULL").groupBy(
         "component", "doc_id", "row_key").agg(F.count("*").alias("times")), f"{folder}/linked")
-    first = linked.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    first = write_parquet(linked.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("first")), f"{folder}/first-rows")
     # Everything but the rows that stay as they are: those to drop, and those to keep once of several times.
     judged = write_parquet(linked.join(first, "component").select(
         "doc_id", "row_key", "times", (F.struct("doc_id", "row_key") == F.col("first")).alias("stays")).filter(

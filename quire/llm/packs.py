@@ -103,8 +103,9 @@ def build_packs(docs: DataFrame, path: str, apart: Callable[[int | None], int] =
 
     schema = "doc_ids array<long>, row_keys array<long>, lengths binary, words binary, codes binary, n_words long, group int"
     key = F.lit(None) if row_key is None else row_key
-    docs.select(F.col("doc_id").cast("long"), "text", key.cast("long").alias("row_key")).mapInPandas(packs, schema).withColumn(
-        "pack", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    # Numbers travel as text: a column of numbers that holds a null would lose the last digits of large ones.
+    rows = docs.select(F.col("doc_id").cast("long").cast("string"), "text", key.cast("long").cast("string").alias("row_key"))
+    rows.mapInPandas(packs, schema).withColumn("pack", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(schema + ", pack long").parquet(path)
 
 
@@ -126,7 +127,7 @@ def totals(packs: DataFrame, keys: Callable[[Pack, int], tuple[np.ndarray, np.nd
     """Per pack and range of keys, the sums over all packs: ``pack``, ``range``, ``sums``, ``n_odd``.
 
     ``keys`` returns the ascending distinct 64-bit keys of a pack (and group) and their counts. ``sums``
-    (uint32) line up with these keys. ``n_odd`` is the number of odd keys in the range with a sum above 0.
+    line up with these keys; their first byte is the number of bytes of each. ``n_odd`` is the number of odd keys in the range with a sum above 0.
     ``n_keys`` is about how many keys there are; with a ``key_type`` of 32 bits, keys that agree in
     their first 40 bits or more are summed together.
     """
@@ -151,9 +152,9 @@ def totals(packs: DataFrame, keys: Callable[[Pack, int], tuple[np.ndarray, np.nd
         distinct, place = np.unique(found, return_inverse=True)
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in group["counts"]])
         sums = np.bincount(place, counts, len(distinct))
-        back = np.split(np.minimum(sums, 2**32 - 1).astype(np.uint32)[place],
+        back = np.split(sums.astype(np.min_scalar_type(int(sums.max())))[place],
                         np.cumsum([len(x) // np.dtype(key_type).itemsize for x in group["keys"]])[:-1])
-        return pd.DataFrame({"pack": group["pack"], "range": group["range"], "sums": [x.tobytes() for x in back],
+        return pd.DataFrame({"pack": group["pack"], "range": group["range"], "sums": [bytes([x.itemsize]) + x.tobytes() for x in back],
                              "n_odd": int(((distinct % 2 == 1) & (sums > 0)).sum())})
 
     requests = packs.mapInPandas(sent, "pack long, range long, keys binary, counts binary")
@@ -163,4 +164,4 @@ def totals(packs: DataFrame, keys: Callable[[Pack, int], tuple[np.ndarray, np.nd
 def joined_sums(answers: pd.DataFrame) -> np.ndarray:
     """The sums of one pack in the order of its keys."""
     rows = answers.sort_values("range")["sums"]
-    return np.concatenate([np.frombuffer(x, np.uint32) for x in rows]) if len(rows) else np.zeros(0, np.uint32)
+    return np.concatenate([np.frombuffer(x, f"u{x[0]}", offset=1) for x in rows]) if len(rows) else np.zeros(0, np.uint32)

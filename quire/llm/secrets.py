@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from re import _parser as regex_tree
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,14 +132,16 @@ def scan(texts: list[str], rules=RULES) -> list[list[tuple[int, int, int]]]:
 def find(docs: DataFrame, rules=RULES) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end) of every document."""
 
-    def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = scan(batch["text"].fillna("").tolist(), rules)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": [
-                [{"kind": rules[order].kind, "start": start, "end": end} for start, order, end in x] for x in found]})
+            found = scan([x or "" for x in batch.column("text").to_pylist()], rules)
+            listed = [[{"kind": rules[order].kind, "start": start, "end": end} for start, order, end in x] for x in found]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(listed, pa.list_(span))], ["doc_id", "spans"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         spans, f"doc_id {id_type}, spans array<struct<kind:string,start:int,end:int>>")
 
 

@@ -3,14 +3,17 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from llm.odd_rows import documents, texts
 
-from quire.llm import (line_dedup, mixing, near_duplicates, ngram_scores, pieces, private_data, quality, secrets)
+from quire.llm import (line_dedup, mixing, near_duplicates, ngram_scores, packs, pieces, private_data, quality, secrets)
 
 SPACE = " \t\n\x0b\f\r"
 
@@ -51,7 +54,8 @@ def test_quality_ablation_counts_what_only_one_rule_rejects(spark):
     assert (found["few_words"], found["repeated_passages"], found["symbols"]) == ((2, 1), (1, 0), (1, 1))
 
 
-def test_line_dedup(spark):
+@pytest.mark.parametrize("hot_rows", [1_000, 3])
+def test_line_dedup(spark, hot_rows):
     held = defaultdict(set)
     for i, x in texts():
         for line in (x or "").split("\n"):
@@ -68,7 +72,7 @@ def test_line_dedup(spark):
 
     wanted = sorted([expected(i, x) for i, x in texts()], key=repr)
     assert sum(x[2] for x in wanted) == 12
-    assert rows_of(line_dedup.digest(documents(spark))) == wanted
+    assert rows_of(line_dedup.digest(documents(spark), hot_rows=hot_rows)) == wanted
 
 
 def test_line_dedup_keeps_columns(spark):
@@ -181,6 +185,38 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found == {1: [austrian], 2: [polish], 3: [austrian, german, polish], 4: [austrian], 5: []}
 
 
+def test_large_ids_beside_null_ones_stay_exact(spark):
+    large, text = 2**60 + 1, "some words that two rows of this table share"
+    docs = documents(spark, [(large, text), (None, text), (None, None)])
+    for found in (secrets.digest(docs), ngram_scores.score(docs), near_duplicates.near_duplicates(docs)):
+        assert {x.doc_id for x in found.collect()} == {large, None}
+    assert {x.component_id for x in near_duplicates.near_duplicates(docs).collect()} == {large, None}
+
+
+def test_counts_beyond_32_bits():
+    sums = packs.joined_sums(pd.DataFrame({"range": [1, 0], "sums": [
+        b"\x08" + np.array([2**40], np.uint64).tobytes(), b"\x01\x05\x07"]}))
+    assert sums.tolist() == [5, 7, 2**40]
+
+
+def test_secrets_match_their_patterns(spark):
+    rng = random.Random(2)
+    # Made up for the test: fragments that secrets consist of, in any order.
+    bits = ["PassWord", "secret", "api_key", "apikey", "TOKEN", '"', "'", " ", " ", ": ", "=", ":= ", "AKIA", "Z" * 12, "A9" * 8, "abcd1234",
+            "0af3" * 8, "f" * 31, "0" * 7, "é", "😀", "\n", "x.y-z_/+="]
+    rows = [(i, "".join(rng.choice(bits) for _ in range(rng.randint(0, 30)))) for i in range(600)]
+    rules = [("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+             ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
+
+    def expected(text):
+        spans = sorted((m.start(), k, name, m.end()) for k, (name, pattern, group, least) in enumerate(rules)
+                       for m in re.finditer(pattern, text, re.ASCII) if len(m[group]) >= least)
+        return sha(",".join(f"{name}:{start}:{end}" for start, _, name, end in spans))
+
+    found = {x.doc_id: x.base_sha256 for x in secrets.digest(documents(spark, rows)).collect()}
+    assert found == {i: expected(x) for i, x in rows} and len(set(found.values())) > 100
+
+
 def test_secrets(spark):
     rows = [(1, 'PassWord = "abcd1234" token:short'), (2, "AKIA" + "Z" * 16 + " AKIAX"), (3, "é " + "0af3" * 8), (4, None)]
     found = {x.doc_id: x.spans for x in secrets.digest(documents(spark, rows)).collect()}
@@ -208,7 +244,7 @@ def test_mix_meets_its_targets(spark):
     labels = spark.createDataFrame([(i, int(i < 100), 0) for i, _ in rows[::2]], "doc_id long, quality int, toxic int")
     found = mixing.rates(documents(spark, rows), labels, {"good": 0.9, "poor": 0.1, "toxic": 0.0}).toPandas()
     words = {d: (found[d] * found["n_words"] * found["rate"]).sum() for d in mixing.DOMAINS}
-    assert abs(words["poor"] / sum(words.values()) - 0.1) < 0.01
+    assert abs(words["poor"] / sum(words.values()) - 0.1) < 0.01 and found["target_miss"].max() < 0.01
     assert (found["rate"] >= 0).all() and (found[found["doc_id"] < 100]["copies"] >= 1).mean() > 0.95
 
 
