@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, root)`` and returns documents with the columns they came
 with; the last returns sentence pieces. ``run`` writes every stage's result and starts the next
 one from the written files, so a lost executor costs at most the stage it worked on.
+
+Null, empty and very short texts fail the quality rules and go in the first stage. Rows that repeat a doc_id are
+documents of their own. Very long texts pass whole, and further columns stay until the last stage. Empty tables
+give an empty result; without usable labels every document is used once.
 """
 
 from __future__ import annotations
