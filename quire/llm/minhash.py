@@ -180,11 +180,13 @@ def confirmed(pairs: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
 def link(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component`` of every text that is linked with a different one.
 
-    ``texts`` have one row per set of shingles: ``node``, ``n``, ``keys``, ``bits`` and ``sketch``.
+    ``texts`` have one row per set of shingles: a number ``id``, ``node``, ``n``, ``keys``, ``bits`` and ``sketch``.
     """
-    postings = texts.select("node", "n", "bits", "sketch", F.explode("keys").alias("key"))
+    # The merge hint keeps both sides shuffled at every size: a hot key is then split, and none of this is broadcast.
+    postings = texts.select("id", F.explode("keys").alias("key"))
     sizes = write_parquet(postings.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), f"{folder}/sizes")
-    met = write_parquet(postings.join(sizes, "key"), f"{folder}/met")
+    together = write_parquet(postings.join(sizes.hint("merge"), "key"), f"{folder}/together")
+    met = write_parquet(together.join(texts.select("id", "node", "n", "bits", "sketch"), "id").drop("id"), f"{folder}/met")
     # The original of a family of copies shares more keys with them than they do among each other.
     shared = write_parquet(met.groupBy("node").agg(F.sum("size").alias("shared")).withColumnRenamed("node", "sharer"), f"{folder}/shared")
     firsts = write_parquet(met.join(shared, F.col("node") == F.col("sharer")).groupBy("key").agg(
@@ -222,7 +224,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     node = F.struct("doc_id", "body")
     texts = write_parquet(signed.filter("n > 0").groupBy("content").agg(
         F.min(node).alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("bits").alias("bits"),
-        F.first("sketch").alias("sketch")),
+        F.first("sketch").alias("sketch")).withColumn("id", F.monotonically_increasing_id()),
         f"{folder}/texts")
     found = link(texts, rows, folder).withColumnRenamed("node", "linked")
     placed = write_parquet(texts.join(found, F.col("node") == F.col("linked"), "left").select(

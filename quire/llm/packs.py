@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text in a pack, unless one text alone has more.
-PACK_CHARS = 16_000_000
+PACK_CHARS = 10_000_000
 #: Keys that one task sums.
 KEYS_PER_RANGE = 1_000_000
 
