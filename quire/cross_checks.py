@@ -6,7 +6,7 @@ stated exactly (approximate counts and quantiles) have no entry here, nor have j
 compare with rows worked out in plain Python.
 """
 
-from quire.operators import changes, filters, integrity, ledger, listings, migrations, receivables, reports, repos
+from quire.operators import changes, filters, integrity, ledger, migrations, receivables, reports, repos
 from quire.plans import adhoc
 from quire.sources import export
 from quire.streaming import payments
@@ -16,10 +16,6 @@ CROSS_CHECKS: dict[str, str] = {
     "optional_filter": filters.PAYMENTS_OF_CLIENT_IN_MONTH_SQL,
     "lookup_by_id": filters.FINISHED_TASK_ROWS_SQL,
     "reference_check": filters.REFERENCE_CHECK_SQL,
-    "project_list": listings.ACTIVE_PROJECT_LIST_SQL,
-    "money_summary": reports.MONEY_SUMMARY_SQL,
-    "project_stats": reports.PROJECT_STATS_SQL,
-    "task_stats": reports.TASK_STATS_SQL,
     "monthly_income_history": reports.MONTHLY_INCOME_HISTORY_SQL,
     "client_month_receipts": reports.CLIENT_MONTH_RECEIPTS_SQL,
     "overview_month_history": reports.OVERVIEW_MONTH_HISTORY_SQL,

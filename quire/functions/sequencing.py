@@ -27,7 +27,8 @@ def _parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ranged(df: DataFrame, order: str, parts: int | None) -> DataFrame:
+def in_ranges(df: DataFrame, order: str, parts: int | None = None) -> DataFrame:
+    """The rows checkpointed in ranges of ``order``, with the number of their range, ascending, as ``_part``."""
     ensure_checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(_parts(df, parts), order).withColumn("_part", F.spark_partition_id())
     return ranged.checkpoint(eager=True)
@@ -35,7 +36,7 @@ def _ranged(df: DataFrame, order: str, parts: int | None) -> DataFrame:
 
 def number_rows(df: DataFrame, order: str, name: str, parts: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... by ascending ``order`` over the whole DataFrame."""
-    ranged = _ranged(df, order, parts)
+    ranged = in_ranges(df, order, parts)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per range partition: a window over it is bounded by the partition count.
     offsets = sizes.select(
@@ -57,18 +58,25 @@ def running_sum(
     value: str,
     name: str,
     parts: int | None = None,
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over rows of the same keys up to this one by ``order``.
 
+    ``opening`` has at most one row per key: the keys and the sum ``_opening`` to start from, 0 without a row.
+    It joins the segments' totals, never the rows.
+
     Segments are (keys, range partition of ``order``): each hot key is split
     over every range partition, and the per-segment totals that carry the sum
     from one segment to the next hold at most one row per key and partition.
     """
     keys = list(keys)
-    ranged = _ranged(df, order, parts)
+    ranged = in_ranges(df, order, parts)
     seg = ranged.groupBy(*keys, "_part").agg(F.sum(value).alias("_seg"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.select(*keys, "_part", F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_before"))
+    if opening is not None:
+        seg = seg.join(opening, keys, "left").select(
+            *keys, "_part", (F.col("_before") + F.coalesce("_opening", F.lit(0))).alias("_before"))
     upto = Window.partitionBy(*keys, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.join(seg, [*keys, "_part"])

@@ -10,14 +10,18 @@ quire.sources.storage) and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.clock import DEFAULT_CLOCK
+from quire.functions.clock import DEFAULT_CLOCK, Clock
 from quire.functions.repos import decode_repos_keep_null
 from quire.operators import changes, context, filters, integrity, ledger, listings, migrations
-from quire.operators import receivables, reports, repos
-from quire.plans import adhoc, agenda, overview
+from quire.operators import receivables, reports, repos, search, settlement
+from quire.plans import adhoc, agenda, catch_up, overview
 from quire.sources import export
 from quire.sources.schemas import CLIENT, TASK
 from quire.sources.storage import ensure_checkpoint_dir, run_folder, run_together, write_parquet, write_table
@@ -100,16 +104,27 @@ def payment_context(spark: SparkSession, root: str) -> DataFrame:
     return context.payment_context(_book(spark, root))
 
 
-def project_list(spark: SparkSession, root: str) -> DataFrame:
-    return listings.project_list(_book(spark, root), status="active")
+def project_list(spark: SparkSession, root: str, client_id: int | None = None, status: str | None = "active") -> DataFrame:
+    return listings.project_list(_book(spark, root), client_id, status)
+
+
+def task_list(spark: SparkSession, root: str, project_id: int | None = None, client_id: int | None = None,
+              status: str | None = None, due_before: date | None = None, include_done: bool = False,
+              limit: int | None = None) -> DataFrame:
+    return listings.task_list(_book(spark, root), project_id, client_id, status, due_before, include_done, limit)
+
 
+def payment_list(spark: SparkSession, root: str, project_id: int | None = None, client_id: int | None = 1,
+                 month: str | None = None, limit: int | None = None) -> DataFrame:
+    return listings.payment_list(_book(spark, root), project_id=project_id, client_id=client_id, month=month, limit=limit)
 
-def task_list(spark: SparkSession, root: str) -> DataFrame:
-    return listings.task_list(_book(spark, root))
 
+def book_search(spark: SparkSession, root: str, words: str = "thanh toan", client_id: int | None = None) -> DataFrame:
+    return search.book_search(_book(spark, root), words, client_id)
 
-def payment_list(spark: SparkSession, root: str) -> DataFrame:
-    return listings.payment_list(_book(spark, root), client_id=1, limit=50)
+
+def project_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.project_settlement(_book(spark, root), CLOCK.tz)
 
 
 def payment_page_total(spark: SparkSession, root: str) -> DataFrame:
@@ -351,6 +366,13 @@ def request_logs_apply(spark: SparkSession, root: str) -> DataFrame:
     return receivables.client_standing(book)
 
 
+def book_catch_up(spark: SparkSession, root: str, store: str | None = None,
+                  instants: Sequence[str] = ("2026-07-31T17:00:00Z", "2026-08-21T18:30:00Z")) -> DataFrame:
+    """Keep the book in ``store`` current by one run per instant; by default in a new folder."""
+    store = store or run_folder(spark, "book_catch_up")
+    return reduce(DataFrame.unionAll, [catch_up.catch_up(spark, root, store, Clock.at(x, CLOCK.tz)) for x in instants])
+
+
 # ------------------------------------------------------------ integrity
 
 
@@ -479,8 +501,9 @@ def dataset_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, root: str,
-              sql: str = "SELECT status, count(*) AS n FROM project GROUP BY status") -> DataFrame:
-    return adhoc.adhoc_sql(spark, _book(spark, root), sql)
+              sql: str = "SELECT status, count(*) AS n FROM project GROUP BY status",
+              params: Sequence[object] | None = None) -> DataFrame:
+    return adhoc.adhoc_sql(spark, _book(spark, root), sql, params)
 
 
 def adhoc_sql_preview(spark: SparkSession, root: str) -> DataFrame:

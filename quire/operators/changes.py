@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.clock import Clock
 from quire.functions.repos import decode_repos_keep_null, encode_repos, first_repeat
-from quire.functions.sequencing import number_rows, running_sum
+from quire.functions.sequencing import in_ranges, number_rows, running_sum
 from quire.functions.validation import first_error, in_domain, is_blank, is_real_day, listed, real_day
 from quire.operators.ledger import paid_per_project
 from quire.sources.storage import ensure_checkpoint_dir
@@ -432,6 +432,31 @@ def _task_update_shape(require_known_project: bool) -> list[tuple[str, Column]]:
     return checks
 
 
+def _status_changes(events: DataFrame, stamp: str, parts: int | None = None) -> DataFrame:
+    """What decides each task's status and done_at: ``_u``, ``_last_done`` and ``_first_done_at``.
+
+    ``_u`` is the last update that lists a status (seq, status, at), ``_last_done`` the seq of the last finish and
+    ``_first_done_at`` the stamp of the first finish after ``_u``. Each range of seq is summed up by
+    itself, and a task's ranges are then put together, so the events of a hot task never meet in one place.
+    """
+    sets = (F.col("op") == "update") & listed("status")
+    done = F.col("op") == "done"
+    ranged = in_ranges(events.where(sets | done).select(
+        "id", "seq", sets.alias("_sets"), F.struct("seq", "status", F.col(stamp).alias("at")).alias("_event")), "seq", parts)
+    last_set = F.max(F.when(F.col("_sets"), F.col("seq"))).over(Window.partitionBy("id", "_part"))
+    finish = ~F.col("_sets")
+    summaries = ranged.withColumn("_set_at", last_set).groupBy("id", "_part").agg(
+        F.max(F.when(F.col("_sets"), F.col("_event"))).alias("u"),
+        F.max(F.when(finish, F.col("seq"))).alias("last_done"),
+        F.min(F.when(finish & (F.col("_set_at").isNull() | (F.col("seq") > F.col("_set_at"))), F.col("_event"))).alias("first"),
+    )
+    # A task has at most one summary per range.
+    together = summaries.groupBy("id").agg(
+        F.max("u").alias("_u"), F.max("last_done").alias("_last_done"), F.collect_list("first").alias("_firsts"))
+    after = F.filter("_firsts", lambda x: F.col("_u").isNull() | (x.seq > F.col("_u.seq")))
+    return together.select("id", "_u", "_last_done", F.array_min(after)["at"].alias("_first_done_at"))
+
+
 def fold_task_events(base: DataFrame, events: DataFrame, stamp: str, whole_table: bool = False) -> DataFrame:
     """Final state of every task touched by ``events``, as if applied one at a time by seq.
 
@@ -450,23 +475,10 @@ def fold_task_events(base: DataFrame, events: DataFrame, stamp: str, whole_table
     only if the stored status was not 'done'.
     """
     upd = F.col("op") == "update"
-    done = F.col("op") == "done"
     per_task = events.groupBy("id").agg(
         *(_latest(f, upd & listed(f)).alias(f"_{f}") for f in ("title", "due_date", "note", "project_id")),
-        F.max_by(F.struct(F.col("seq").alias("seq"), F.col("status").alias("status"), F.col(stamp).alias("at")),
-                 F.when(upd & listed("status"), F.col("seq"))).alias("_u"),
-        F.max(F.when(done, F.col("seq"))).alias("_last_done"),
     )
-    # The earliest finish after the last status update (or the earliest finish if none).
-    finishes = (
-        events.where(done)
-        .select("id", "seq", F.col(stamp).alias("_at"))
-        .join(per_task.select("id", F.col("_u.seq").alias("_u_seq")), "id")
-        .where(F.col("_u_seq").isNull() | (F.col("seq") > F.col("_u_seq")))
-        .groupBy("id")
-        .agg(F.min_by("_at", "seq").alias("_first_done_at"))
-    )
-    folded = per_task.join(finishes, "id", "left")
+    folded = per_task.join(_status_changes(events, stamp), "id", "left")
     has_u = F.col("_u").isNotNull()
     ends_done = F.col("_last_done").isNotNull() & (~has_u | (F.col("_last_done") > F.col("_u.seq")))
     status = (
@@ -610,12 +622,9 @@ def payment_requests_apply(t: Tables, requests: DataFrame, clock: Clock) -> Chan
         F.coalesce(real_day("paid_date"), F.lit(clock.today)).alias("paid_date"),
     )
     recorded = _allocate(recorded, t.payment).withColumnRenamed("id", "payment_id")
-    before = paid_per_project(t.payment).withColumnRenamed("amount_paid", "_paid_before")
-    recorded = running_sum(recorded, ["project_id"], "seq", "amount", "_paid_batch")
-    recorded = recorded.join(before, "project_id", "left").withColumn(
-        "outstanding_after",
-        F.col("amount_total") - F.coalesce("_paid_before", F.lit(0).cast("bigint")) - F.col("_paid_batch"),
-    )
+    before = paid_per_project(t.payment).withColumnRenamed("amount_paid", "_opening")
+    recorded = running_sum(recorded, ["project_id"], "seq", "amount", "_paid", opening=before).withColumn(
+        "outstanding_after", F.col("amount_total") - F.col("_paid"))
     report = (
         labelled.select("seq", "error", "project_id", "amount")
         .join(recorded.select("seq", "payment_id", "paid_date", "outstanding_after"), "seq", "left")

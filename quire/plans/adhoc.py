@@ -1,10 +1,10 @@
 """Read-only ad-hoc SQL over the four stored tables.
 
-Spark's parser decides what is one query: only a query can be named in a WITH
-clause, so the text is first analysed there, which runs nothing.
-Writes, session commands and a second statement do not parse there and are
-refused; mistakes in a query surface as Spark's own errors. The functions that call
-Java methods are refused as well. Parameters bind to ``?`` by position. Views
+Comments and one trailing ``;`` are set aside; what is left must start with SELECT or WITH. Spark then
+analyses it as a query named in a WITH clause, which runs nothing and admits no writes or session
+commands. The analysed plan shows what the query would do beyond reading: pass rows to an outside program or
+call Java methods. Either is refused, wherever it stands; text in quotes is only text. Mistakes
+in a query surface as Spark's own errors. Parameters bind to ``?`` by position. Views
 of the caller that bear the tables' names stay as they are. This is a guard against accidents, not a sandbox.
 """
 
@@ -24,7 +24,12 @@ from quire.sources.tables import Tables
 
 PREVIEW_ROWS = 200
 
-_JAVA_CALL = re.compile(r"\b(?:try_reflect|reflect|java_method)\b`?\s*\(", re.IGNORECASE)
+#: What may hold a semicolon or a comment sign without being one, and comments, which may hold others. Hints are no comments.
+_QUOTED_OR_COMMENT = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*(?!\+)(?:/\*.*?\*/|(?!\*/).)*\*/""", re.DOTALL)
+#: Nodes of an analysed plan that do more than read tables.
+REFUSED_NODES = {"ScriptTransformation": "pass rows to a program", "CallMethodViaReflection": "call Java methods",
+                 "TryReflect": "call Java methods"}
 
 
 class QueryRefused(ValueError):
@@ -52,18 +57,42 @@ def registered_views(spark: SparkSession, t: Tables) -> Iterator[None]:
                 spark.catalog.dropTempView(name)
 
 
+def single_query(sql: str) -> str:
+    """The text without comments and its last ``;``; raise QueryRefused unless one SELECT or WITH is left."""
+    text = _QUOTED_OR_COMMENT.sub(lambda m: " " if m[0].startswith(("--", "/*")) else m[0], sql).strip()
+    text = text.removesuffix(";").rstrip()
+    if not re.match(r"(?:select|with)\b", text, re.IGNORECASE):
+        raise QueryRefused("a query starts with SELECT or WITH")
+    if ";" in _QUOTED_OR_COMMENT.sub("", text):
+        raise QueryRefused("only a single query is allowed")
+    return text
+
+
+def _nodes(node) -> Iterator[str]:
+    """The class name of every operator and expression of an analysed plan, those of subqueries included."""
+    yield node.getClass().getSimpleName()
+    parts = [node.children()]
+    if hasattr(node, "subqueries") and node.getClass().getName().startswith("org.apache.spark.sql.catalyst.plans"):
+        parts += [node.expressions(), node.subqueries(), node.innerChildren()]
+    for part in parts:
+        items = part.iterator()
+        while items.hasNext():
+            yield from _nodes(items.next())
+
+
 def adhoc_sql(spark: SparkSession, t: Tables, sql: str, params: Sequence[object] | None = None) -> DataFrame:
     """Run one read-only query with positional parameters; raise QueryRefused otherwise."""
-    if _JAVA_CALL.search(sql):
-        raise QueryRefused("a query cannot call Java methods")
-    args, body = list(params or []) or None, sql.rstrip().rstrip(";")
+    args, body = list(params or []) or None, single_query(sql)
     with registered_views(spark, t):
         try:
-            spark.sql(f"WITH asked AS (\n{body}\n) SELECT * FROM asked", args=args).schema
+            asked = spark.sql(f"WITH asked AS (\n{body}\n) SELECT * FROM asked", args=args)
         except ParseException as error:
-            if "near ';'" in str(error) or _is_command(spark, body):
-                raise QueryRefused("only a single query is allowed") from error
+            if _is_command(spark, body):
+                raise QueryRefused("only a query is allowed") from error
             raise
+        for name in _nodes(asked._jdf.queryExecution().analyzed()):
+            if name in REFUSED_NODES:
+                raise QueryRefused(f"a query cannot {REFUSED_NODES[name]}")
         return spark.sql(body, args=args)
 
 

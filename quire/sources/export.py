@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from quire.functions.calendar import utc_text
 from quire.sources.schemas import BOOK_TABLES, SCHEMAS
-from quire.sources.storage import run_together, write_table
+from quire.sources.storage import read_marks, run_together, write_table
 from quire.sources.tables import Tables, prepare
 
 TABLE_RANK = {name: rank for rank, name in enumerate(BOOK_TABLES, start=1)}
@@ -175,11 +175,8 @@ def publish_snapshot(t: Tables, store: str) -> str:
 
 def current_snapshot(spark: SparkSession, store: str) -> str | None:
     """Folder of the latest committed snapshot of ``store``, or None if it has none."""
-    try:
-        marks = spark.read.text(f"{store.rstrip('/')}/v*/_committed")
-    except Exception:
-        return None
-    return marks.agg(F.max("value")).first()[0]
+    marks = read_marks(spark, f"{store.rstrip('/')}/v*/_committed")
+    return None if marks is None else marks.agg(F.max("value")).first()[0]
 
 
 def read_snapshot(spark: SparkSession, snapshot: str) -> Tables:

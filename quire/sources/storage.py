@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,6 +51,19 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_marks(spark: SparkSession, pattern: str) -> DataFrame | None:
+    """The lines (``value``) of small text files that mark finished work; None if there are none yet.
+
+    Any other failure to read is raised: work that cannot be seen must not count as missing.
+    """
+    try:
+        return spark.read.text(pattern)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder DataFrame.checkpoint() writes to: the session's, else one under the shared root.
 

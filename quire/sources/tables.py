@@ -14,8 +14,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Local calendars are always derived explicitly from a Clock's zone, never
     from the session. Written instants use Parquet's UTC-adjusted microsecond
-    timestamps, the same type the stored tables use, rather than legacy INT96.
+    timestamps, the same type the stored tables use, rather than legacy INT96. JSON
+    objects may repeat a key, as stored repos text sometimes does.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark

@@ -6,6 +6,7 @@ dicts; ``today`` is 2026-08-22, the local day of the default clock.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from datetime import date, timedelta, timezone
 from functools import cached_property
@@ -22,6 +23,15 @@ def local_month(instant) -> str | None:
     return instant.replace(tzinfo=timezone.utc).astimezone(ZoneInfo("Asia/Ho_Chi_Minh")).strftime("%Y-%m")
 
 
+def strings_in(text) -> list[str]:
+    """The strings of a JSON list; none for anything else."""
+    try:
+        value = json.loads(text)
+    except (TypeError, ValueError):
+        return []
+    return [x for x in value if isinstance(x, str)] if isinstance(value, list) else []
+
+
 class Expected:
     def __init__(self, tables):
         for name, df in tables.items():
@@ -91,6 +101,27 @@ class Expected:
                  "open_tasks": open_tasks.get(i, 0), "client_name": self.clients[p["client_id"]]["name"]}
                 for i, p in self.projects.items() if p["client_id"] in self.clients]
 
+    def project_list(self):
+        return sorted(({k: self.projects[x["id"]][k] for k in ("name", "status", "client_id", "amount_total")}
+                       | x | {"repos": strings_in(self.projects[x["id"]]["repos"])} for x in self.project_balance()
+                       if self.projects[x["id"]]["status"] == "active"), key=lambda x: x["id"])
+
+    def money_summary(self):
+        received = {k: sum(x["amount"] for x in self.payment if x["paid_date"].isoformat().startswith(start))
+                    for k, start in (("received_this_month", MONTH), ("received_this_year", MONTH[:4]), ("received_all_time", ""))}
+        return [received | {"payments_this_month": sum(x["paid_date"].isoformat().startswith(MONTH) for x in self.payment)}]
+
+    def project_stats(self):
+        status = [p["status"] for p in self.project]
+        return [{"new_this_month": sum(local_month(p["created_at"]) == MONTH for p in self.project), "total": len(status)}
+                | {s: status.count(s) for s in ("active", "paused", "done")}]
+
+    def task_stats(self):
+        status = [t["status"] for t in self.task]
+        return [{"created_this_month": sum(local_month(t["created_at"]) == MONTH for t in self.task),
+                 "finished_this_month": sum(local_month(t["done_at"]) == MONTH for t in self.task),
+                 "open": len(status) - status.count("done"), "in_progress": status.count("doing"), "overdue": len(self.tasks_overdue())}]
+
     def task_context(self):
         return self.tasks(lambda t: True)
 

@@ -16,7 +16,13 @@ def t(spark):
     "", "  -- only a comment", "DELETE FROM task", "UPDATE task SET status = 'done'",
     "SELECT 1; SELECT 2", "SELECT 1 /* ; */ ; DROP TABLE task",
     "WITH x AS (SELECT 1) INSERT INTO task SELECT * FROM task",
-    "INSERT INTO task SELECT * FROM task",
+    "INSERT INTO task SELECT * FROM task", "VALUES (1)", "TABLE project", "FROM task SELECT id", "(SELECT 1)",
+    "SELECT 1 AS n;;", "SELECT 1; -- one\n ;", "SELECT TRANSFORM(id) USING 'cat' AS (id) FROM task",
+    "SELECT * FROM (SELECT TRANSFORM(id) USING 'cat' AS (id) FROM task) WHERE id > 1",
+    "WITH x AS (SELECT TRANSFORM(id) USING 'cat' AS (id) FROM task) SELECT 1 AS n",
+    "SELECT 1 AS n WHERE EXISTS (SELECT java_method('java.lang.System', 'gc'))",
+    "SELECT id FROM task ORDER BY (SELECT `reflect`('java.util.UUID', 'randomUUID') FROM client LIMIT 1)",
+    "SELECT try_reflect('java.util.UUID', 'randomUUID')",
 ])
 def test_refuses_writes_and_several_statements(spark, t, sql):
     with pytest.raises(QueryRefused):
@@ -80,3 +86,12 @@ def test_null_and_integer_parameters(spark, t):
     df = adhoc_sql(spark, t, "SELECT count(*) AS n FROM task WHERE (? IS NULL OR project_id = ?) AND id > ?",
                    [None, None, 10])
     assert df.first()["n"] == 5
+
+
+@pytest.mark.parametrize("sql", [
+    "SELECT 1 AS n; -- done", "/* a ; /* b */ */ select 1 AS n ;\n/* end */", "SELECT count(*) - 14 AS n FROM task WHERE title <> 'reflect (x)'",
+    "SELECT 1 AS n WHERE '--' <> ';' AND \"/*\" <> '*/'", "WITH `a;b` AS (SELECT 1 AS n) SELECT /*+ COALESCE(1) */ n FROM `a;b`;",
+    "SELECT 1 AS n WHERE 'it\\'s; --' <> ''",
+])
+def test_comments_and_quoted_text_do_not_matter(spark, t, sql):
+    assert [r.n for r in adhoc_sql(spark, t, sql).collect()] == [1]

@@ -25,9 +25,13 @@ JOBS = {
     "tasks_due_today": lambda t: filters.tasks_due_today(t, CLOCK),
     "tasks_in_progress": filters.tasks_in_progress,
     "tasks_due_soon": lambda t: filters.tasks_due_soon(t, CLOCK),
+    "project_list": lambda t: listings.project_list(t, status="active"),
     "task_list": listings.task_list,
     "payment_list": lambda t: listings.payment_list(t, client_id=1, limit=50),
     "payment_page_total": lambda t: listings.payment_page_total(listings.payment_list(t, limit=50)),
+    "money_summary": lambda t: reports.money_summary(t, CLOCK.month),
+    "project_stats": lambda t: reports.project_stats(t, CLOCK.month, CLOCK),
+    "task_stats": lambda t: reports.task_stats(t, CLOCK.month, CLOCK),
     "client_breakdown": lambda t: reports.client_breakdown(t, CLOCK.month),
     "recent_months": reports.recent_months,
     "daily_agenda": lambda t: agenda.daily_agenda(t, CLOCK),

@@ -4,6 +4,7 @@ import json
 import random
 
 from quire.functions.repos import decode_repos, decode_repos_keep_null, first_repeat
+from quire.sources.tables import prepare
 
 ALPHABET = ["a", "B", "é", "/", "\\", '"', " ", "ư", "\t", "x"]
 
@@ -62,3 +63,8 @@ def test_decoding_and_repeats_match_the_rules(spark):
         assert row.d == expected, text
         assert row.k == (None if text is None else expected), text
         assert row.r == _first_repeat(expected), text
+
+
+def test_objects_may_repeat_a_key(spark):
+    raw = prepare(spark).createDataFrame([('[{"k":1,"k":2},"b"]',)], "repos string")
+    assert raw.select(decode_repos("repos")).first()[0] == ["b"]

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from quire.functions.sequencing import number_rows, running_sum
+from quire.functions.sequencing import in_ranges, number_rows, running_sum
 
 
 def _rows(n=3000, seed=3):
@@ -44,3 +44,24 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long, key long, amount long")
     assert number_rows(df, "seq", "n").count() == 0
     assert running_sum(df, ["key"], "seq", "amount", "total").count() == 0
+
+
+def test_a_hot_task_is_summed_up_range_by_range(spark):
+    from quire.operators.changes import _status_changes
+
+    rng = random.Random(9)
+    rows, state = [], {}
+    for seq in range(1, 601):
+        task, op = rng.choice([1, 1, 1, 2, 3]), rng.choice(["done", "update", "update"])
+        fields, status = rng.choice([["status"], ["title"]]), rng.choice(["todo", "done"])
+        rows.append((seq, task, op, fields, status, seq * 10))
+        u, last, first = state.get(task, (None, None, None))
+        if op == "done":
+            state[task] = (u, seq, seq * 10 if first is None else first)
+        elif fields == ["status"]:
+            state[task] = ((seq, status, seq * 10), last, None)
+    events = spark.createDataFrame(rows, "seq long, id long, op string, set_fields array<string>, status string, at long")
+    found = {x.id: (x._u and tuple(x._u), x._last_done, x._first_done_at) for x in _status_changes(events, "at", 6).collect()}
+    assert found == state
+    largest = in_ranges(events, "seq", 6).groupBy("id", "_part").count().agg({"count": "max"}).first()[0]
+    assert largest < 150      # of the 360 or so events of task 1
