@@ -185,11 +185,13 @@ def link(texts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     # The merge hint keeps both sides shuffled at every size: a hot key is then split, and none of this is broadcast.
     postings = texts.select("id", F.explode("keys").alias("key"))
     sizes = write_parquet(postings.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1"), f"{folder}/sizes")
-    together = write_parquet(postings.join(sizes.hint("merge"), "key"), f"{folder}/together")
-    met = write_parquet(together.join(texts.select("id", "node", "n", "bits", "sketch"), "id").drop("id"), f"{folder}/met")
-    # The original of a family of copies shares more keys with them than they do among each other.
-    shared = write_parquet(met.groupBy("node").agg(F.sum("size").alias("shared")).withColumnRenamed("node", "sharer"), f"{folder}/shared")
-    firsts = write_parquet(met.join(shared, F.col("node") == F.col("sharer")).groupBy("key").agg(
+    # A text has at most one entry per band. The original of a family of copies shares more keys with
+    # them than they do among each other, so it comes first under its keys.
+    together = write_parquet(postings.join(sizes.hint("merge"), "key").groupBy("id").agg(
+        F.collect_list("key").alias("keys"), F.sum("size").alias("shared")), f"{folder}/together")
+    met = write_parquet(together.join(texts.select("id", "node", "n", "bits", "sketch"), "id").select(
+        "node", "n", "bits", "sketch", "shared", F.explode("keys").alias("key")), f"{folder}/met")
+    firsts = write_parquet(met.groupBy("key").agg(
         F.min_by(F.struct("node", "n", "bits", "sketch"), F.struct(-F.col("shared"), "node")).alias("first")), f"{folder}/firsts")
     meetings = write_parquet(met.join(firsts, "key").select("key", "node", "n", "bits", "sketch", "first"), f"{folder}/meetings")
 
