@@ -37,7 +37,7 @@ def _value(text: str) -> object:
 
 #: Parameters that jobs may take, by option; those with None filter nothing.
 FILTERS = ("project_id", "client_id", "status", "due_before", "include_done", "month", "limit")
-OTHERS = ("sql", "params", "words", "store")
+OTHERS = ("sql", "params", "words", "store", "backup")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", dest="params", action="append", type=_value, help="value for the next ? of the query")
     parser.add_argument("--words", help="what book_search looks for")
     parser.add_argument("--store", help="folder of the book that book_catch_up keeps current")
+    parser.add_argument("--backup", help="folder of the earlier book that book_compare compares with")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without OUTPUT")
     args = parser.parse_args(argv)
     if args.list:

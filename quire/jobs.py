@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.clock import DEFAULT_CLOCK, Clock
 from quire.functions.repos import decode_repos_keep_null
-from quire.operators import changes, context, filters, integrity, ledger, listings, migrations
+from quire.operators import changes, compare, context, domains, filters, integrity, ledger, listings, migrations
 from quire.operators import receivables, reports, repos, search, settlement
 from quire.plans import adhoc, agenda, catch_up, overview
 from quire.sources import export
@@ -346,9 +346,9 @@ def payment_requests_apply(spark: SparkSession, root: str) -> DataFrame:
     return _write_change(spark, "payment_requests_apply", "payment", change)
 
 
-def request_logs_apply(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all four request logs, each to the book that the one before left, and report every client."""
-    folder = run_folder(spark, "request_logs_apply")
+def _apply_logs(spark: SparkSession, root: str, job: str) -> Tables:
+    """The book after all four request logs, each applied to what the one before left."""
+    folder = run_folder(spark, job)
     book = _book(spark, root)
     for table, log, apply in (
         ("client", "client_request", changes.client_requests_apply),
@@ -363,7 +363,20 @@ def request_logs_apply(spark: SparkSession, root: str) -> DataFrame:
             lambda: rejects.write.parquet(f"{folder}/rejects/{log}"),
         ])
         book = book.with_table(table, read_table(spark, folder, table))
-    return receivables.client_standing(book)
+    return book
+
+
+def request_logs_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all four request logs and report every client."""
+    return receivables.client_standing(_apply_logs(spark, root, "request_logs_apply"))
+
+
+def book_compare(spark: SparkSession, root: str, backup: str | None = None) -> DataFrame:
+    """What changed in the book since ``backup``; without one, what the waiting requests would change."""
+    book = _book(spark, root)
+    if backup is None:
+        return compare.book_compare(book, _apply_logs(spark, root, "book_compare"))
+    return compare.book_compare(_book(spark, catch_up.current_book(spark, backup)), book)
 
 
 def book_catch_up(spark: SparkSession, root: str, store: str | None = None,
@@ -373,6 +386,10 @@ def book_catch_up(spark: SparkSession, root: str, store: str | None = None,
     return reduce(DataFrame.unionAll, [catch_up.catch_up(spark, root, store, Clock.at(x, CLOCK.tz)) for x in instants])
 
 
+def domain_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return domains.domain_holdout_accuracy(read_table(spark, root, "labelled_text"))
+
+
 # ------------------------------------------------------------ integrity
 
 

@@ -80,6 +80,9 @@ CLIENT_REQUEST = _schema(
     ("note", _S),
 )
 
+# Messages from clients with their line of business.
+LABELLED_TEXT = _schema(("id", _L), ("text", _S), ("domain", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "client": CLIENT,
     "project": PROJECT,
@@ -92,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "task_change": TASK_CHANGE,
     "project_change": PROJECT_CHANGE,
     "client_request": CLIENT_REQUEST,
+    "labelled_text": LABELLED_TEXT,
 }
 
 # The four stored tables, parent before child.
