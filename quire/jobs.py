@@ -410,13 +410,11 @@ def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     book = _book(spark, root)
-    kept, summary = integrity.cascade_delete(book, "client", filters.id_frame(spark, [1]))
+    kept = integrity.cascade_delete(book, "client", filters.id_frame(spark, [1]))
     folder = run_folder(spark, "cascade_delete")
-    run_together([
-        *(lambda df=df, name=name: write_table(df, name, f"{folder}/{name}") for name, df in kept.items()),
-        lambda: summary.write.parquet(f"{folder}/summary"),
-    ], at_once=5)
-    return spark.read.schema(summary.schema).parquet(f"{folder}/summary")
+    run_together(lambda df=df, name=name: write_table(df, name, table_path(folder, name), recluster=False)
+                 for name, df in kept.items())
+    return integrity.removal_counts(book, load_tables(spark, folder))
 
 
 # ------------------------------------------------------------ migrations
@@ -541,7 +539,7 @@ def payment_stream_balances(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "payment_stream_balances")
     stream = payment_stream.PaymentStream(f"{folder}/checkpoint", f"{folder}/landed")
     book = _book(spark, root)
-    _run(payment_stream.start_payment_stream(spark, _stream_source(root, "payment_request"), book, CLOCK, stream))
+    _run(payment_stream.start_payment_stream(spark, _stream_source(root, "payment_request"), CLOCK, stream))
     _run(payment_stream.start_running_totals(spark, stream, "project"))
     return payment_stream.live_balances(spark, book, stream)
 
@@ -550,7 +548,7 @@ def payment_stream_monthly_income(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "payment_stream_monthly_income")
     stream = payment_stream.PaymentStream(f"{folder}/checkpoint", f"{folder}/landed")
     book = _book(spark, root)
-    _run(payment_stream.start_payment_stream(spark, _stream_source(root, "payment_request"), book, CLOCK, stream))
+    _run(payment_stream.start_payment_stream(spark, _stream_source(root, "payment_request"), CLOCK, stream))
     _run(payment_stream.start_running_totals(spark, stream, "month"))
     return payment_stream.live_monthly_income(spark, book, stream)
 
@@ -559,5 +557,5 @@ def task_change_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "task_change_stream")
     stream = task_stream.TaskStream(f"{folder}/checkpoint", f"{folder}/landed")
     task = read_table(spark, root, "task")
-    _run(task_stream.start_task_stream(spark, _stream_source(root, "task_change"), task, stream))
+    _run(task_stream.start_task_stream(spark, _stream_source(root, "task_change"), stream))
     return task_stream.current_tasks(spark, task, stream)

@@ -104,14 +104,14 @@ def ledger_ingest(raw: Tables) -> Ingest:
     return Ingest(Tables(**curated), quarantine)
 
 
-def cascade_delete(t: Tables, table: str, ids: DataFrame) -> tuple[Tables, DataFrame]:
-    """Remove clients or projects with everything that depends on them.
+def cascade_delete(t: Tables, table: str, ids: DataFrame) -> Tables:
+    """The book without some clients or projects and everything that depends on them.
 
     Removing a client removes its projects; removing a project removes its
-    tasks and payments. Unknown ids are ignored and personal tasks survive.
-    Returns the remaining tables and (table_name, removed, remaining) per table.
+    tasks and payments. Unknown, null and repeated ids are ignored and personal tasks survive.
     """
-    ids = ids.select(F.col(ids.columns[0]).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
+    # The ids are not made distinct: that would tie the joins to one task per id, however many rows it has.
+    ids = ids.select(F.col(ids.columns[0]).cast("bigint").alias("id"))
     if table == "client":
         gone_clients = ids
         gone_projects = t.project.join(ids.withColumnRenamed("id", "client_id"), "client_id", "left_semi").select("id")
@@ -120,24 +120,24 @@ def cascade_delete(t: Tables, table: str, ids: DataFrame) -> tuple[Tables, DataF
         gone_projects = ids
     else:
         raise ValueError("cascade_delete removes from 'client' or 'project'")
-    marks = {
-        "client": (t.client, "id", gone_clients),
-        "project": (t.project, "id", gone_projects),
-        "task": (t.task, "project_id", gone_projects),
-        "payment": (t.payment, "project_id", gone_projects),
-    }
-    kept = {}
-    summary = None
-    for name, (df, key, gone) in marks.items():
-        keys = gone.select(F.col("id").alias(key)).distinct().withColumn("_gone", F.lit(True))
-        marked = df.join(keys, key, "left")
-        kept[name] = marked.where(F.col("_gone").isNull()).select(*df.columns)
-        counts = marked.agg(
-            F.count(F.col("_gone")).alias("removed"),
-            F.count(F.when(F.col("_gone").isNull(), F.lit(1))).alias("remaining"),
-        ).select(F.lit(name).alias("table_name"), "removed", "remaining")
-        summary = counts if summary is None else summary.unionByName(counts)
-    return Tables(**kept), summary
+
+    def without(df: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+        return df.join(gone.withColumnRenamed("id", key), key, "left_anti").select(*df.columns)
+
+    return Tables(without(t.client, "id", gone_clients), without(t.project, "id", gone_projects),
+                  without(t.task, "project_id", gone_projects), without(t.payment, "project_id", gone_projects))
+
+
+def removal_counts(before: Tables, after: Tables) -> DataFrame:
+    """(table_name, removed, remaining) per table; for stored tables only their files' row counts are read."""
+    sizes = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(side).alias("side"), "n")
+        for side, book in (("before", before), ("after", after)) for name, df in book.items()
+    ]
+    remaining = F.sum(F.when(F.col("side") == "after", F.col("n")).otherwise(0))
+    stored = F.sum(F.when(F.col("side") == "before", F.col("n")).otherwise(0))
+    return reduce(DataFrame.unionAll, sizes).groupBy("table_name").agg(
+        (stored - remaining).alias("removed"), remaining.alias("remaining"))
 
 
 # Cross-check SQL (DuckDB) for the jobs above (local offset +7 hours).

@@ -1,10 +1,10 @@
 """Payment requests as a stream: exactly-once landing, then current balances and income.
 
-The stream validates each request against a snapshot of the book taken before
-it starts (so stored payments are never counted twice), counts a seq once
+The stream checks the form of each request, counts a seq once
 however often it is redelivered (deduplication state lives in the checkpoint),
 and lands every distinct request in a Parquet file sink, accepted and rejected
-apart. The file sink commits each micro-batch exactly once, so a stopped
+apart. No stored table is read while it runs: whether a project exists is looked up
+when balances or income are read. The file sink commits each micro-batch exactly once, so a stopped
 stream resumes from its checkpoint without losing or recounting money.
 
 There is no watermark: payments may be back-dated without bound, and a late
@@ -23,6 +23,7 @@ from quire.functions.clock import Clock
 from quire.functions.validation import first_error, is_real_day, real_day
 from quire.operators.ledger import paid_per_project
 from quire.sources.schemas import PAYMENT_REQUEST
+from quire.sources.storage import read_marks
 from quire.sources.tables import Tables, prepare
 
 LANDED_SCHEMA = (
@@ -48,23 +49,17 @@ class PaymentStream:
         return f"{self.landed}-totals-{by}"
 
 
-def label_requests(requests: DataFrame, project: DataFrame, clock: Clock) -> DataFrame:
-    """Requests with the first failing rule (or null) and the day they count on.
+def label_requests(requests: DataFrame, clock: Clock) -> DataFrame:
+    """Requests with the first rule that their form fails (or null) and the day they count on.
 
-    Rules, in order: 'missing_field', 'bad_date', 'unknown_project',
-    'zero_amount'. A null paid_date means the clock's local today.
+    Rules, in order: 'missing_field', 'bad_date', 'zero_amount'. A null paid_date means the clock's local today.
     """
-    # Re-read every micro-batch; no distinct is needed, as a repeated id only
-    # repeats a request, and requests are deduplicated by seq right after.
-    known = project.select(F.col("id").alias("_pid"))
     return (
-        requests.join(known, F.col("project_id") == F.col("_pid"), "left")
-        .withColumn(
+        requests.withColumn(
             "error",
             first_error(
                 ("missing_field", F.col("project_id").isNull() | F.col("amount").isNull()),
                 ("bad_date", F.col("paid_date").isNotNull() & ~is_real_day("paid_date")),
-                ("unknown_project", F.col("_pid").isNull()),
                 ("zero_amount", F.col("amount") == 0),
             ),
         )
@@ -80,7 +75,6 @@ def label_requests(requests: DataFrame, project: DataFrame, clock: Clock) -> Dat
 def start_payment_stream(
     spark: SparkSession,
     source: str,
-    book: Tables,
     clock: Clock,
     stream: PaymentStream,
     available_now: bool = True,
@@ -96,7 +90,7 @@ def start_payment_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     requests = reader.parquet(source)
-    landed = label_requests(requests, book.project, clock).dropDuplicates(["seq"])
+    landed = label_requests(requests, clock).dropDuplicates(["seq"])
     writer = (
         landed.writeStream.format("parquet")
         .outputMode("append")
@@ -107,12 +101,48 @@ def start_payment_stream(
     return writer.start(stream.landed)
 
 
-# What running totals are kept by: each project, or each month of paid_date.
-TOTAL_COLUMNS = "added bigint, requests bigint, batch_id bigint"
-TOTAL_KEYS = {
-    "project": ("project_id", "bigint", lambda: F.col("project_id")),
-    "month": ("month", "string", lambda: day_month("paid_date")),
-}
+# What running totals are kept by: each project, or each month of paid_date per project.
+TOTAL_KEYS = {"project": "project_id bigint", "month": "project_id bigint, month string"}
+#: After so many micro-batches the totals are gathered in a new folder, so that readers never open more than these.
+BATCHES_PER_FOLDER = 100
+
+
+def _totals_schema(by: str) -> str:
+    return f"{TOTAL_KEYS[by]}, added bigint, requests bigint, batch_id bigint"
+
+
+def _keys(by: str) -> list[str]:
+    return [column.split()[0] for column in TOTAL_KEYS[by].split(", ")]
+
+
+def _current_folder(spark: SparkSession, target: str) -> int:
+    """The first micro-batch of the newest folder that holds every key's total."""
+    marks = read_marks(spark, f"{target}/complete/*")
+    return 0 if marks is None else marks.agg(F.max(F.col("value").cast("bigint"))).first()[0]
+
+
+def _latest(spark: SparkSession, target: str, by: str) -> DataFrame:
+    """Each key's total from its latest micro-batch."""
+    rows = spark.read.schema(_totals_schema(by)).parquet(f"{target}/from-{_current_folder(spark, target)}")
+    newest = F.max_by(F.struct("added", "requests", "batch_id"), F.col("batch_id"))
+    return rows.groupBy(*_keys(by)).agg(newest.alias("t")).select(*_keys(by), "t.*")
+
+
+def append_totals(batch: DataFrame, batch_id: int, target: str, by: str) -> None:
+    """Add a micro-batch's changed totals to the current folder, or start a new one with all totals so far.
+
+    A new folder counts once its mark is written. A micro-batch that broke off and comes again only repeats rows.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    first = batch_id - batch_id % BATCHES_PER_FOLDER
+    starts = first > _current_folder(spark, target)
+    if starts:
+        rows = rows.unionByName(_latest(spark, target, by))
+    rows.write.mode("append").parquet(f"{target}/from-{first}")
+    if starts:
+        spark.createDataFrame([(str(first),)], "value string").coalesce(1).write.mode("append").text(
+            f"{target}/complete/{first}")
 
 
 def start_running_totals(spark: SparkSession, stream: PaymentStream, by: str = "project",
@@ -126,23 +156,20 @@ def start_running_totals(spark: SparkSession, stream: PaymentStream, by: str = "
     key's row from its latest batch and nothing ever needs deleting.
     """
     prepare(spark)
-    name, kind, key = TOTAL_KEYS[by]
+    target = stream.totals(by)
     # An empty first file, so that totals can be read before any request was accepted.
-    spark.createDataFrame([], f"{name} {kind}, {TOTAL_COLUMNS}").write.mode("append").parquet(stream.totals(by))
+    if _current_folder(spark, target) == 0:
+        spark.createDataFrame([], _totals_schema(by)).write.mode("append").parquet(f"{target}/from-0")
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(stream.landed)
     totals = (
         landed.where(F.col("outcome") == "accepted")
-        .groupBy(key().alias(name))
+        .withColumn("month", day_month("paid_date"))
+        .groupBy(*_keys(by))
         .agg(F.sum("amount").alias("added"), F.count(F.lit(1)).alias("requests"))
     )
-    target = stream.totals(by)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
-
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(append)
+        .foreachBatch(lambda batch, batch_id: append_totals(batch, batch_id, target, by))
         .option("checkpointLocation", stream.totals_checkpoint(by))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -150,13 +177,8 @@ def start_running_totals(spark: SparkSession, stream: PaymentStream, by: str = "
 
 
 def running_totals(spark: SparkSession, stream: PaymentStream, by: str = "project") -> DataFrame:
-    """(key, added, requests): the latest running total of each project or month."""
-    name, kind, _ = TOTAL_KEYS[by]
-    rows = spark.read.schema(f"{name} {kind}, {TOTAL_COLUMNS}").parquet(
-        stream.totals(by)
-    )
-    latest = rows.groupBy(name).agg(F.max_by(F.struct("added", "requests"), F.col("batch_id")).alias("t"))
-    return latest.select(name, F.col("t.added").alias("added"), F.col("t.requests").alias("requests"))
+    """(project_id, added, requests), for months with ``month``: the latest running totals, unknown projects included."""
+    return _latest(spark, stream.totals(by), by).drop("batch_id")
 
 
 def live_balances(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
@@ -177,8 +199,11 @@ def live_monthly_income(spark: SparkSession, book: Tables, stream: PaymentStream
     stored = book.payment.groupBy(day_month("paid_date").alias("month")).agg(
         F.sum("amount").alias("_stored"), F.count(F.lit(1)).alias("_stored_n")
     )
+    known = book.project.select(F.col("id").alias("project_id"))
+    added = running_totals(spark, stream, "month").join(known, "project_id", "left_semi").groupBy("month").agg(
+        F.sum("added").alias("added"), F.sum("requests").alias("requests"))
     zero = F.lit(0).cast("bigint")
-    return stored.join(running_totals(spark, stream, "month"), "month", "full").select(
+    return stored.join(added, "month", "full").select(
         "month",
         (F.coalesce("_stored", zero) + F.coalesce("added", zero)).alias("received"),
         (F.coalesce("_stored_n", zero) + F.coalesce("requests", zero)).alias("payments"),
@@ -186,16 +211,23 @@ def live_monthly_income(spark: SparkSession, book: Tables, stream: PaymentStream
 
 
 def read_landed(spark: SparkSession, stream: PaymentStream) -> DataFrame:
-    """Every distinct request the stream has committed so far."""
+    """Every distinct request the stream has committed so far; ``error`` and ``outcome`` tell of its form alone."""
     return spark.read.schema(LANDED_SCHEMA).parquet(stream.landed)
 
 
-def accepted(spark: SparkSession, stream: PaymentStream) -> DataFrame:
-    return read_landed(spark, stream).where(F.col("outcome") == "accepted")
+def accepted(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
+    """Requests in good form for projects of the book."""
+    known = book.project.select(F.col("id").alias("project_id"))
+    return read_landed(spark, stream).where(F.col("outcome") == "accepted").join(known, "project_id", "left_semi")
 
 
-def rejected(spark: SparkSession, stream: PaymentStream) -> DataFrame:
-    return read_landed(spark, stream).where(F.col("outcome") == "rejected")
+def rejected(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
+    """All other requests, with the first rule that each fails; 'unknown_project' comes before 'zero_amount'."""
+    known = book.project.select(F.col("id").alias("project_id"), F.lit(True).alias("_known"))
+    unknown = F.col("_known").isNull() & (F.col("error").isNull() | (F.col("error") == "zero_amount"))
+    return read_landed(spark, stream).join(known, "project_id", "left").withColumn(
+        "error", F.when(unknown, "unknown_project").otherwise(F.col("error"))
+    ).where("error IS NOT NULL").withColumn("outcome", F.lit("rejected")).drop("_known")
 
 
 def stream_balances(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
@@ -203,7 +235,7 @@ def stream_balances(spark: SparkSession, book: Tables, stream: PaymentStream) ->
 
     amount_paid is the net sum of the stored ledger plus the accepted amounts.
     """
-    added = accepted(spark, stream).groupBy("project_id").agg(F.sum("amount").alias("_added"))
+    added = accepted(spark, book, stream).groupBy("project_id").agg(F.sum("amount").alias("_added"))
     stored = paid_per_project(book.payment).withColumnRenamed("amount_paid", "_stored")
     price = book.project.select(F.col("id").alias("project_id"), "amount_total")
     paid = F.coalesce("_stored", F.lit(0).cast("bigint")) + F.col("_added")
@@ -217,7 +249,7 @@ def stream_balances(spark: SparkSession, book: Tables, stream: PaymentStream) ->
 def stream_monthly_income(spark: SparkSession, book: Tables, stream: PaymentStream) -> DataFrame:
     """(month, received, payments) over the stored ledger plus accepted requests, by paid month."""
     rows = book.payment.select("paid_date", "amount").unionByName(
-        accepted(spark, stream).select("paid_date", "amount")
+        accepted(spark, book, stream).select("paid_date", "amount")
     )
     return rows.groupBy(day_month("paid_date").alias("month")).agg(
         F.sum("amount").alias("received"), F.count(F.lit(1)).alias("payments")

@@ -1,8 +1,8 @@
 """Task changes as a stream, folded into each touched task's current state.
 
-Valid updates and finishes of stored tasks are landed exactly once in a
-Parquet file sink (adds, unknown tasks and invalid updates land apart as
-rejected). The current state is the seq-ordered fold of everything landed, so
+Valid updates and finishes are landed exactly once in a
+Parquet file sink (adds and invalid updates land apart as
+rejected). The task table is read only to tell the current state, and changes to unknown tasks drop out there. The current state is the seq-ordered fold of everything landed, so
 arrival order does not matter, and because the fold is idempotent a
 redelivered change cannot apply twice.
 """
@@ -31,17 +31,14 @@ class TaskStream:
     landed: str
 
 
-def label_changes(changes: DataFrame, task: DataFrame) -> DataFrame:
-    """Task changes with the reason they cannot apply (or null), due_date as a date."""
-    # Re-read every micro-batch; a repeated id would only repeat an event, and
-    # the fold gives the same state for repeated events.
-    tasks = task.select(F.col("id").alias("_tid"))
+def label_changes(changes: DataFrame) -> DataFrame:
+    """Task changes with the reason their form keeps them from applying (or null), due_date as a date."""
     update = F.col("op") == "update"
-    labelled = changes.join(tasks, F.col("id") == F.col("_tid"), "left").withColumn(
+    labelled = changes.withColumn(
         "error",
         first_error(
             ("not_a_change", ~F.coalesce(F.col("op").isin("update", "done"), F.lit(False))),
-            ("unknown_task", F.col("_tid").isNull()),
+            ("unknown_task", F.col("id").isNull()),
             ("empty_patch", update & (F.size("set_fields") == 0)),
             ("blank_title", update & listed("title") & is_blank("title")),
             ("bad_status", update & listed("status") & ~in_domain("status", TASK_STATUSES)),
@@ -60,7 +57,6 @@ def label_changes(changes: DataFrame, task: DataFrame) -> DataFrame:
 def start_task_stream(
     spark: SparkSession,
     source: str,
-    task: DataFrame,
     stream: TaskStream,
     available_now: bool = True,
     files_per_trigger: int | None = None,
@@ -70,7 +66,7 @@ def start_task_stream(
     reader = spark.readStream.schema(TASK_CHANGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    landed = label_changes(reader.parquet(source), task)
+    landed = label_changes(reader.parquet(source))
     writer = (
         landed.writeStream.format("parquet")
         .outputMode("append")

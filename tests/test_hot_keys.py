@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import diff, duck
 from quire import jobs
 from quire.cross_checks import CROSS_CHECKS
+from quire.operators.integrity import cascade_delete
 from quire.sources.schemas import SCHEMAS
 from quire.sources.tables import load_tables, read_table
 from test_reports import check
@@ -54,7 +55,15 @@ def test_reports_exact_under_hot_keys(spark, hot_book):
     check(load_tables(spark, hot_book))
 
 
-@pytest.mark.parametrize("name", ["ledger_audit", "reference_check"])
+def payments_after_deletion(spark, root):
+    book = load_tables(spark, root)
+    return cascade_delete(book, "project", book.project.where("id % 2 = 0").select("id")).payment
+
+
+SPLIT = {"ledger_audit": jobs.ledger_audit, "reference_check": jobs.reference_check, "deletion": payments_after_deletion}
+
+
+@pytest.mark.parametrize("name", SPLIT)
 def test_hot_keys_are_split(spark, hot_book, scratch, name):
     """With a third of the rows on one key, Spark deals the join's hot partition out to several tasks."""
     settings = {
@@ -71,7 +80,7 @@ def test_hot_keys_are_split(spark, hot_book, scratch, name):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        result = getattr(jobs, name)(spark, root)
+        result = SPLIT[name](spark, root)
         result.collect()
         assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
     finally:
