@@ -1,7 +1,8 @@
 """Web archives (WARC) in which a page whose content was stored before becomes a revisit.
 
-Headers travel by the digest of their payload; per digest the page with the
-largest id is the response and all others refer to it. The archives are written
+Headers travel by the digest of their payload, without the payloads; per digest the page with the
+largest id is the response and all others refer to it. Payloads meet only the list of
+revisits, by page and digest, so a payload that many pages share gathers nowhere. The archives are written
 anew with fresh headers: a response carries its payload, a revisit only the HTTP
 header with the original length. Spark's text writer puts the records into
 gzip files; a record ends with two line ends, which is the writer's separator.
@@ -25,6 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.sources.storage import run_folder, write_parquet
+
 #: Pages in one archive file; a file is read as a whole.
 PAGES_PER_FILE = 4000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -39,15 +42,27 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``page_id``, ``url``, ``html``, ``digest`` and ``refers_to``: the response's id, null for a response."""
+    """``page_id``, ``url``, ``payload_bytes``, ``digest``, ``refers_to`` and ``html``.
+
+    ``refers_to`` is the response's id, null for a response; ``html`` is null for a revisit.
+    """
+    folder = run_folder(pages.sparkSession, "revisits")
     html = F.coalesce(F.col("html"), F.lit(""))
-    captured = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"),
-                            base32_sha1(html).alias("digest"))
-    responses = captured.filter(F.octet_length("html") >= min_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("response_id"), F.lit(True).alias("known"))
-    revisits = F.col("known") & ~F.col("page_id").eqNullSafe(F.col("response_id"))
-    return captured.join(responses, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(revisits, F.col("response_id")).alias("refers_to"))
+    captured = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.octet_length(html).alias("payload_bytes"),
+                            base32_sha1(html).alias("digest"), html.alias("html"))
+    headers = write_parquet(captured.drop("html"), f"{folder}/headers")
+    # Both sides are stored tables, so that Spark can split a digest that many pages share.
+    repeated = write_parquet(
+        headers.filter(F.col("payload_bytes") >= min_bytes).groupBy("digest").agg(
+            F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
+        f"{folder}/repeated")
+    revisits = write_parquet(
+        headers.join(repeated, "digest").filter(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select(
+            *headers.columns, "refers_to"), f"{folder}/revisits")
+    known = revisits.select(F.col("page_id").alias("known_id"), F.col("digest").alias("known_digest"))
+    responses = captured.join(
+        known, F.col("page_id").eqNullSafe(F.col("known_id")) & (F.col("digest") == F.col("known_digest")), "left_anti")
+    return revisits.unionByName(responses, allowMissingColumns=True)
 
 
 def records(resolved: DataFrame, date: str) -> DataFrame:
@@ -58,8 +73,8 @@ def records(resolved: DataFrame, date: str) -> DataFrame:
 
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
-                    F.octet_length("html").cast("string"), F.lit(END * 2))
-    block = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
+                    F.col("payload_bytes").cast("string"), F.lit(END * 2))
+    block = F.concat(http, F.coalesce("html", F.lit("")))
     header = F.concat_ws(
         END, F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
