@@ -53,7 +53,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The log probability of every document under a word-pair model of the others."""
+    """The log probability of every document under a model of up to three words learned from the others."""
     return ngram_scores.score(_table(spark, root, "documents"))
 
 

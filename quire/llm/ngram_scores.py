@@ -1,10 +1,14 @@
-"""Log probabilities of texts under a word-pair model learned from the corpus itself.
+"""Log probabilities of texts under a model of up to three words learned from the corpus itself.
 
-The probability of a word after another mixes three maximum-likelihood estimates:
-of the pair, of the word, and of any word alike. How much each counts depends on
-how often the first word was seen; these weights are learned by expectation
+The probability of a word after others mixes maximum-likelihood estimates: of the three
+words together, of the last two, of the word alone, and of any word alike. How much each
+counts depends on how often the words before were seen; these weights are learned by expectation
 maximisation on counts that leave out the texts they are tried on (deleted
 interpolation): a tenth of the training texts is scored with its own counts taken away.
+The weights up to pairs come first; those of three words then mix with the pair model.
+
+Words are counted by 64-bit keys. Runs of two and three words use the leading 40 bits or more of theirs, so about
+one in four thousand may share its count with another.
 
 Words are runs of anything but ASCII white space with A-Z in lower case; every text
 closes with an end, which also stands before its first word. A null or empty text is
@@ -15,6 +19,8 @@ out. Repeated rows are scored alike and further columns are ignored.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,37 +47,60 @@ def group_of(doc_id: int | None) -> int:
     return HELD_OUT if doc_id is None else min(zlib.crc32(str(doc_id).encode()) % 10, TRAINING)
 
 
-def _keys(pack: Pack) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token, ends included: its text, its key, and that of the pair it closes. Words have odd keys."""
+class Facts(NamedTuple):
+    """Every token's text, and the corpus counts of the token, the runs it closes and what stands before it."""
+
+    owner: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+    word_before: np.ndarray
+    pair_before: np.ndarray
+
+
+def _keys(pack: Pack) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every token, ends included: its text, its key, and those of the pair and triple it closes. Words have odd keys."""
     n = len(pack.lengths)
     ends = np.cumsum(pack.lengths)
+    starts = ends + np.arange(n) - pack.lengths
     tokens = np.insert(pack.words[pack.codes], ends, END)
     before = np.roll(tokens, 1)
-    before[(ends + np.arange(n) - pack.lengths)] = END
-    return (np.repeat(np.arange(n), pack.lengths + 1), mix(tokens) | np.uint64(1),
-            mix(mix(before) + tokens * np.uint64(3)) & ~np.uint64(1))
+    before[starts] = END
+    pairs = mix(mix(before) + tokens * np.uint64(3))
+    before = np.roll(pairs, 1)
+    before[starts] = END
+    return np.repeat(np.arange(n), pack.lengths + 1), mix(tokens) | np.uint64(1), pairs, mix(before + tokens * np.uint64(5))
+
+
+def _word_counts(pack: Pack, group: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = count_keys(_keys(pack)[1])
+    return keys, counts * np.uint32(group != HELD_OUT)
 
 
-def _pack_counts(pack: Pack, group: int) -> tuple[np.ndarray, np.ndarray]:
-    _, words, pairs = _keys(pack)
-    keys, counts = count_keys(np.concatenate([words, pairs]))
+def _run_counts(pack: Pack, group: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = count_keys(np.concatenate(_keys(pack)[2:]))
     return keys, counts * np.uint32(group != HELD_OUT)
 
 
-def _facts(pack: Pack, answers: pd.DataFrame, deleted: bool):
-    """For every token: its text, and the corpus counts of the token, its pair and the word before.
+def _facts(pack: Pack, answers: pd.DataFrame, deleted: bool) -> Facts:
+    """What the corpus counts say of every token.
 
     ``deleted`` takes the pack's own counts, which must be part of the corpus counts, away.
     """
-    owners, words, pairs = _keys(pack)
-    keys, own = count_keys(np.concatenate([words, pairs]))
-    sums = joined_sums(answers)
-    if deleted:
-        sums = sums - own
-    word = sums[np.searchsorted(keys, words)]
+    owners, words, pairs, triples = _keys(pack)
+
+    def lookup(keys: np.ndarray, of_words: bool) -> Callable[[np.ndarray], np.ndarray]:
+        distinct, own = count_keys(keys)
+        sums = joined_sums(answers[answers["of_words"] == of_words])
+        sums = sums - own if deleted else sums
+        return lambda asked: sums[np.searchsorted(distinct, asked)]
+
+    word_sums, run_sums = lookup(words, True), lookup(np.concatenate([pairs, triples]), False)
+    word, pair = word_sums(words), run_sums(pairs)
     first = np.r_[True, owners[1:] != owners[:-1]]
-    end_count = sums[np.searchsorted(keys, mix(np.array([END])) | np.uint64(1))]
-    return owners, word, sums[np.searchsorted(keys, pairs)], np.where(first, end_count, np.roll(word, 1))
+    n_texts = word_sums(mix(np.array([END])) | np.uint64(1))
+    return Facts(owners, word, pair, run_sums(triples), np.where(first, n_texts, np.roll(word, 1)),
+                 np.where(first, 0, np.roll(pair, 1)))
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -79,27 +108,35 @@ def _bucket(context: np.ndarray) -> np.ndarray:
     return np.frexp(context.astype(float))[1]
 
 
-def _estimates(word, pair, context, n_tokens: int, n_words: int) -> np.ndarray:
-    """The three estimates for every token: pair, word, any."""
-    return np.stack([pair / np.maximum(context, 1), word / max(n_tokens, 1),
-                     np.full(len(word), 1 / (n_words + 1))])
+def _mixed(weights: np.ndarray, context: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+    return (weights[_bucket(context)].T * estimates).sum(axis=0)
+
+
+def _cells(context: np.ndarray, estimates: np.ndarray) -> pd.DataFrame:
+    """Tokens counted by class and by the ratios of the estimates to the last one, in steps; -1 for an estimate of zero."""
+    with np.errstate(divide="ignore"):
+        steps = np.where(estimates[:-1] > 0, np.maximum(np.round((np.log2(estimates[:-1] / estimates[-1]) + 32) * STEPS), 0), -1)
+    table = pd.DataFrame({"bucket": _bucket(context)} | {f"ratio{i}": x.astype(int) for i, x in enumerate(steps)})
+    return table.value_counts().rename("n").reset_index()
 
 
 def learn_weights(cells: pd.DataFrame) -> np.ndarray:
     """Mixture weights (frequency class x estimate) by expectation maximisation.
 
-    ``cells`` counts held-out tokens by class and by the two ratios of the estimates
-    to the uniform one, in steps; -1 stands for an estimate of zero.
+    ``cells`` counts held-out tokens by class and by the ratios of the estimates
+    to the last one, in steps; -1 stands for an estimate of zero.
     """
-    weights = np.full((65, 3), 1 / 3)
-    ratios = np.stack([np.where(cells[c] < 0, 0, 2.0 ** (cells[c] / STEPS - 32)) for c in ("pair", "word")]
+    names = [c for c in cells if c.startswith("ratio")]
+    n = len(names) + 1
+    weights = np.full((65, n), 1 / n)
+    ratios = np.stack([np.where(cells[c] < 0, 0, 2.0 ** (cells[c] / STEPS - 32)) for c in names]
                       + [np.ones(len(cells))], axis=1)
     for _ in range(ROUNDS):
         parts = weights[cells["bucket"]] * ratios
         parts *= (cells["n"].to_numpy() / parts.sum(axis=1))[:, None]
-        sums = np.stack([np.bincount(cells["bucket"], parts[:, i], 65) for i in range(3)], axis=1)
-        weights = (sums + 1 / 3) / (sums.sum(axis=1, keepdims=True) + 1)
-    weights[0, 1:] += weights[0, 0] / 2
+        sums = np.stack([np.bincount(cells["bucket"], parts[:, i], 65) for i in range(n)], axis=1)
+        weights = (sums + 1 / n) / (sums.sum(axis=1, keepdims=True) + 1)
+    weights[0, 1:] += weights[0, 0] / (n - 1)
     weights[0, 0] = 0
     return weights
 
@@ -114,47 +151,59 @@ def score(docs: DataFrame) -> DataFrame:
     size = packs.agg(
         F.coalesce(F.sum(F.col("n_words") + F.size("doc_ids")), F.lit(0)).alias("all"),
         F.coalesce(F.sum(F.when(F.col("group") != HELD_OUT, F.col("n_words") + F.size("doc_ids"))), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.octet_length("words") / 8 + 1), F.lit(0)).alias("distinct"),
     ).first()
-    answers = write_parquet(totals(packs, _pack_counts, 2 * size["all"]), f"{folder}/counts")
+    words = write_parquet(totals(packs, _word_counts, size["distinct"]), f"{folder}/words")
+    runs = write_parquet(totals(packs, _run_counts, 2 * size["all"], np.uint32, gaps=True), f"{folder}/runs")
+    answers = words.withColumn("of_words", F.lit(True)).union(runs.withColumn("of_words", F.lit(False)))
     n_tokens = size["n"]
-    n_words = answers.groupBy("range").agg(F.max("n_odd").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    def cells(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return pd.DataFrame({"bucket": [], "pair": [], "word": [], "n": []})
-        row = next(rows.itertuples())
-        _, word, pair, context = _facts(unpack(row), found, deleted=True)
-        estimates = _estimates(word, pair, context, n_tokens, n_words)
-        with np.errstate(divide="ignore"):
-            steps = np.where(estimates[:2] > 0, np.round((np.log2(estimates[:2] / estimates[2]) + 32) * STEPS), -1)
-        table = pd.DataFrame({"bucket": _bucket(context), "pair": steps[0].astype(int), "word": steps[1].astype(int)})
-        return table.value_counts().rename("n").reset_index()
+    n_words = words.groupBy("range").agg(F.max("n_odd").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     def by_pack(table: DataFrame):
         return table.groupBy("pack")
 
-    tuning = by_pack(packs.filter(F.col("group") == TUNING)).cogroup(
-        by_pack(answers.join(packs.filter(F.col("group") == TUNING).select("pack"), "pack", "left_semi")))
-    seen = tuning.applyInPandas(cells, "bucket int, pair int, word int, n long").groupBy("bucket", "pair", "word").agg(
-        F.sum("n").alias("n"))
-    weights = learn_weights(seen.toPandas())
+    def up_to_pairs(facts: Facts) -> np.ndarray:
+        return np.stack([facts.pair / np.maximum(facts.word_before, 1), facts.word / max(n_tokens, 1),
+                         np.full(len(facts.word), 1 / (n_words + 1))])
+
+    def tuned(context: str, estimates: Callable[[Facts], np.ndarray], n_ratios: int) -> np.ndarray:
+        """The weights of some estimates, learned on texts whose own counts are taken away."""
+        names = ["bucket", *(f"ratio{i}" for i in range(n_ratios))]
+
+        def cells(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            if not len(rows):
+                return pd.DataFrame({x: [] for x in [*names, "n"]})
+            facts = _facts(unpack(next(rows.itertuples())), found, deleted=True)
+            return _cells(getattr(facts, context), estimates(facts))
+
+        tuning = packs.filter(F.col("group") == TUNING)
+        seen = by_pack(tuning).cogroup(by_pack(answers.join(tuning.select("pack"), "pack", "left_semi"))).applyInPandas(
+            cells, ", ".join(f"{x} int" for x in names) + ", n long")
+        return learn_weights(seen.groupBy(*names).agg(F.sum("n").alias("n")).toPandas())
+
+    pair_weights = tuned("word_before", up_to_pairs, 2)
+
+    def up_to_triples(facts: Facts) -> np.ndarray:
+        return np.stack([np.minimum(facts.triple / np.maximum(facts.pair_before, 1), 1),
+                         _mixed(pair_weights, facts.word_before, up_to_pairs(facts))])
+
+    weights = tuned("pair_before", up_to_triples, 1)
 
     def scores(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = next(rows.itertuples())
         pack = unpack(row)
-        owners, word, pair, context = _facts(pack, found, deleted=False)
+        facts = _facts(pack, found, deleted=False)
         n = len(pack.lengths)
-        mixed = np.empty(len(word))
-        for start in range(0, len(word), TOKENS_AT_ONCE):
-            at = slice(start, start + TOKENS_AT_ONCE)
-            estimates = _estimates(word[at], pair[at], context[at], n_tokens, n_words)
-            mixed[at] = (weights[_bucket(context[at])].T * estimates).sum(axis=0)
-        plain = (word + SMOOTHING) / (n_tokens + SMOOTHING * (n_words + 1))
+        mixed = np.empty(len(facts.word))
+        for start in range(0, len(mixed), TOKENS_AT_ONCE):
+            part = Facts(*(x[start:start + TOKENS_AT_ONCE] for x in facts))
+            mixed[start:start + TOKENS_AT_ONCE] = _mixed(weights, part.pair_before, up_to_triples(part))
+        plain = (facts.word + SMOOTHING) / (n_tokens + SMOOTHING * (n_words + 1))
         return pd.DataFrame({
             "doc_id": pd.array(pack.doc_ids, "Int64"), "held_out": row.group == HELD_OUT,
-            "n_tokens": pack.lengths + 1, "n_known": np.bincount(owners, word > 0, n).astype(int),
-            "train_tokens": n_tokens, "base_score": np.bincount(owners, np.log10(plain), n),
-            "score": np.bincount(owners, np.log10(mixed), n)})
+            "n_tokens": pack.lengths + 1, "n_known": np.bincount(facts.owner, facts.word > 0, n).astype(int),
+            "train_tokens": n_tokens, "base_score": np.bincount(facts.owner, np.log10(plain), n),
+            "score": np.bincount(facts.owner, np.log10(mixed), n)})
 
     return by_pack(packs).cogroup(by_pack(answers)).applyInPandas(scores, (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

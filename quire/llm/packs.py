@@ -123,17 +123,24 @@ def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def totals(packs: DataFrame, keys: Callable[[Pack, int], tuple[np.ndarray, np.ndarray]],
-           n_keys: int, key_type: type = np.uint64) -> DataFrame:
+           n_keys: int, key_type: type = np.uint64, gaps: bool = False) -> DataFrame:
     """Per pack and range of keys, the sums over all packs: ``pack``, ``range``, ``sums``, ``n_odd``.
 
     ``keys`` returns the ascending distinct 64-bit keys of a pack (and group) and their counts. ``sums``
     line up with these keys; their first byte is the number of bytes of each. ``n_odd`` is the number of odd keys in the range with a sum above 0.
     ``n_keys`` is about how many keys there are; with a ``key_type`` of 32 bits, keys that agree in
-    their first 40 bits or more are summed together.
+    their first 40 bits or more are summed together. ``gaps`` sends the distances between such keys, which take
+    less room on disk and more time.
     """
     bits = max(8, int(np.ceil(np.log2(max(n_keys, 1) / KEYS_PER_RANGE))))
     starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
+    def sent_keys(found: np.ndarray) -> bytes:
+        return _packed(np.diff(found, prepend=found.dtype.type(0))) if gaps else found.tobytes()
+
+    def read_keys(data: bytes) -> np.ndarray:
+        return np.cumsum(_unpacked(data)).astype(key_type) if gaps else np.frombuffer(data, key_type)
+
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
@@ -144,16 +151,16 @@ def totals(packs: DataFrame, keys: Callable[[Pack, int], tuple[np.ndarray, np.nd
                 found, counts = found.astype(key_type), counts.astype(np.uint32)
                 full = np.flatnonzero(np.diff(ends))
                 yield pd.DataFrame({"pack": row.pack, "range": full,
-                                    "keys": [found[ends[i]:ends[i + 1]].tobytes() for i in full],
+                                    "keys": [sent_keys(found[ends[i]:ends[i + 1]]) for i in full],
                                     "counts": [counts[ends[i]:ends[i + 1]].tobytes() for i in full]})
 
     def summed(group: pd.DataFrame) -> pd.DataFrame:
-        found = np.concatenate([np.frombuffer(x, key_type) for x in group["keys"]])
-        distinct, place = np.unique(found, return_inverse=True)
+        keys = [read_keys(x) for x in group["keys"]]
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([np.frombuffer(x, np.uint32) for x in group["counts"]])
         sums = np.bincount(place, counts, len(distinct))
         back = np.split(sums.astype(np.min_scalar_type(int(sums.max())))[place],
-                        np.cumsum([len(x) // np.dtype(key_type).itemsize for x in group["keys"]])[:-1])
+                        np.cumsum([len(x) for x in keys])[:-1])
         return pd.DataFrame({"pack": group["pack"], "range": group["range"], "sums": [bytes([x.itemsize]) + x.tobytes() for x in back],
                              "n_odd": int(((distinct % 2 == 1) & (sums > 0)).sum())})
 

@@ -143,6 +143,37 @@ def test_word_pairs_predict_better_than_words(spark, data_dir):
     assert held.s > held.b
 
 
+def test_score_mixes_counts_of_up_to_three_words(spark, monkeypatch):
+    learned = []
+    learn = ngram_scores.learn_weights
+    monkeypatch.setattr(ngram_scores, "learn_weights", lambda cells: learned.append(learn(cells)) or learned[-1])
+    words = "a b c d a b".split()
+    choose = random.Random(5)
+    rows = [(i, " ".join(choose.choices(words, k=choose.randrange(12)))) for i in range(60)] + [(60, None), (None, "a b new")]
+    found = {x.doc_id: x.score for x in ngram_scores.score(documents(spark, rows)).collect()}
+    split = {i: [None, *(text or "").split(), None] for i, text in rows}
+    counts = Counter()
+    for i, text in split.items():
+        if i is not None and zlib.crc32(str(i).encode()) % 10:
+            counts.update((x,) for x in text[1:])
+            counts.update(zip(text, text[1:]))
+            counts.update(zip(text, text[1:], text[2:]))
+    n, v = sum(c for k, c in counts.items() if len(k) == 1), sum(len(k) == 1 for k in counts)
+
+    def chance(text, at):
+        """The probability of one word, from plain counts and the learned weights."""
+        before = counts[text[at - 1],]
+        lower = learned[0][before.bit_length()] @ [
+            counts[text[at - 1], text[at]] / max(before, 1), counts[text[at],] / n, 1 / (v + 1)]
+        pair = counts[text[at - 2], text[at - 1]] if at > 1 else 0
+        triple = counts[tuple(text[at - 2:at + 1])] if at > 1 else 0
+        return learned[1][pair.bit_length()] @ [triple / max(pair, 1), lower]
+
+    assert len(learned) == 2 and learned[1][1:, 0].max() > 0
+    for i, text in split.items():
+        assert found[i] == pytest.approx(sum(math.log10(chance(text, at)) for at in range(1, len(text))))
+
+
 PRIVATE = [
     "a@b.co_d@e.fr x@y .@a.b é@a.b. a@b.c@d.e", "1.2.3.4.5.6.7.8 256.1.1.1 0001.2.3.4 1.1.1", None, "",
     "4111 1111 1111 1111, 4111-1111-1111-1112 and 41111111111111111111111", "+1 (555) 010-9999 ++49 30 1234567 +12",
