@@ -89,18 +89,16 @@ def _facts(pack: Pack, answers: pd.DataFrame, deleted: bool) -> Facts:
     """
     owners, words, pairs, triples = _keys(pack)
 
-    def lookup(keys: np.ndarray, of_words: bool) -> Callable[[np.ndarray], np.ndarray]:
-        distinct, own = count_keys(keys)
+    def counted(keys: np.ndarray, of_words: bool) -> np.ndarray:
+        _, place, own = np.unique(keys, return_inverse=True, return_counts=True)
         sums = joined_sums(answers[answers["of_words"] == of_words])
-        sums = sums - own if deleted else sums
-        return lambda asked: sums[np.searchsorted(distinct, asked)]
+        return (sums - own.astype(np.uint32) if deleted else sums)[place]
 
-    word_sums, run_sums = lookup(words, True), lookup(np.concatenate([pairs, triples]), False)
-    word, pair = word_sums(words), run_sums(pairs)
+    word = counted(words, True)
+    pair, triple = np.split(counted(np.concatenate([pairs, triples]), False), 2)
     first = np.r_[True, owners[1:] != owners[:-1]]
-    n_texts = word_sums(mix(np.array([END])) | np.uint64(1))
-    return Facts(owners, word, pair, run_sums(triples), np.where(first, n_texts, np.roll(word, 1)),
-                 np.where(first, 0, np.roll(pair, 1)))
+    # The token before a text's first is the end of another text (of the last one for the pack's first).
+    return Facts(owners, word, pair, triple, np.roll(word, 1), np.where(first, 0, np.roll(pair, 1)))
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -147,7 +145,8 @@ def score(docs: DataFrame) -> DataFrame:
     ``base_score`` is the log10 probability under smoothed single-word counts, ``score`` under the mixture.
     """
     folder = run_folder(docs.sparkSession, "ngram-scores")
-    packs = build_packs(docs, f"{folder}/packs", group_of)
+    # The group is told from the number of a pack, so that picking one from the counts takes no join.
+    packs = build_packs(docs, f"{folder}/packs", group_of).withColumn("pack", F.col("pack") * 3 + F.col("group"))
     size = packs.agg(
         F.coalesce(F.sum(F.col("n_words") + F.size("doc_ids")), F.lit(0)).alias("all"),
         F.coalesce(F.sum(F.when(F.col("group") != HELD_OUT, F.col("n_words") + F.size("doc_ids"))), F.lit(0)).alias("n"),
@@ -176,8 +175,8 @@ def score(docs: DataFrame) -> DataFrame:
             facts = _facts(unpack(next(rows.itertuples())), found, deleted=True)
             return _cells(getattr(facts, context), estimates(facts))
 
-        tuning = packs.filter(F.col("group") == TUNING)
-        seen = by_pack(tuning).cogroup(by_pack(answers.join(tuning.select("pack"), "pack", "left_semi"))).applyInPandas(
+        tuning = F.col("pack") % 3 == TUNING
+        seen = by_pack(packs.filter(tuning)).cogroup(by_pack(answers.filter(tuning))).applyInPandas(
             cells, ", ".join(f"{x} int" for x in names) + ", n long")
         return learn_weights(seen.groupBy(*names).agg(F.sum("n").alias("n")).toPandas())
 
