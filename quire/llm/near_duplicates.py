@@ -34,30 +34,41 @@ from quire.sources.storage import run_folder, write_parquet
 WORDS = 5
 #: Least similarity, in hundredths.
 PERCENT = 80
+#: Words whose shingles are made together, unless one text alone has more.
+BLOCK_WORDS = 1 << 17
 #: Stands for a null doc_id where ids are ranked: after all others.
 LAST_ID = (1 << 63) - 1
 DESCRIBED = ["doc_id", "row_key", "n", "text", "alone", "group", "prefix", "parity", "content"]
 
 
-def shingles(pack: Pack) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of every text: the text and the shingle's 64-bit hash, in this order."""
-    hashes = pack.words[pack.codes]
-    ends = np.repeat(np.cumsum(pack.lengths), pack.lengths)
+def shingles(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each text has, and their 64-bit hashes, ascending, text after text."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    ends = np.repeat(np.cumsum(lengths), lengths)
     at = np.arange(len(hashes))
-    starts = at[(at + WORDS <= ends) | ((at == ends - pack.lengths[pack.owners]) & (at + WORDS > ends))]
+    starts = at[(at + WORDS <= ends) | ((at == ends - lengths[owners]) & (at + WORDS > ends))]
     joined = np.zeros(len(starts), np.uint64)
     for i in range(WORDS):
         inside = starts + i < ends[starts]
         joined[inside] = mix(joined[inside] + np.uint64(i + 1)) + hashes[starts[inside] + i]
-    joined, owners = mix(joined), pack.owners[starts]
+    joined, owners = mix(joined), owners[starts]
     order = np.lexsort((joined, owners))
     joined, owners = joined[order], owners[order]
     first = np.r_[True, (joined[1:] != joined[:-1]) | (owners[1:] != owners[:-1])][:len(joined)]
-    return owners[first], joined[first]
+    return np.bincount(owners[first], minlength=len(lengths)), joined[first]
+
+
+def shingled(pack: Pack) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The texts of a pack in blocks, each with its ``shingles``: only one block's words take room at a time."""
+    ends = np.cumsum(pack.lengths)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_WORDS)) + 1).tolist(), len(ends)]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        codes = pack.codes[ends[first] - pack.lengths[first]:ends[last - 1]]
+        yield slice(first, last), *shingles(pack.words[codes], pack.lengths[first:last])
 
 
 def _shingle_counts(pack: Pack, _: int) -> tuple[np.ndarray, np.ndarray]:
-    return count_keys(shingles(pack)[1])
+    return count_keys(np.concatenate([found for _, _, found in shingled(pack)]))
 
 
 def parity(found: np.ndarray) -> np.ndarray:
@@ -70,23 +81,23 @@ def parity(found: np.ndarray) -> np.ndarray:
 def _describe(rows: pd.DataFrame, answers: pd.DataFrame) -> Iterator[dict]:
     """Each text of a pack with its size and, if its prefix is shared, what the join needs."""
     pack = unpack(next(rows.itertuples()))
-    owners, found = shingles(pack)
-    texts = joined_sums(answers)[np.searchsorted(np.unique(found), found)]     # that hold the shingle
-    sizes = np.bincount(owners, minlength=len(pack.lengths))
-    order = np.lexsort((found, texts, owners))
-    starts = np.cumsum(sizes) - sizes
-    for doc_id, row_key, start, n in zip(pack.doc_ids, pack.row_keys, starts, sizes):
-        row = dict.fromkeys(DESCRIBED) | {"doc_id": doc_id, "row_key": row_key, "n": n}
-        mine = order[start:start + n]
-        prefix = mine[:n - (PERCENT * n + 99) // 100 + 1] if n else mine
-        shared = found[prefix[texts[prefix] > 1]]
-        if len(shared):
-            content = found[start:start + n].tobytes()
-            alone = int((texts[mine] == 1).sum())
-            group = xxhash.xxh3_64_intdigest(found[prefix].tobytes() + bytes(f"{n} {alone}", "ascii"))
-            row |= {"text": xxhash.xxh3_128_digest(content), "alone": alone, "group": group - 2**63,
-                    "prefix": shared.view(np.int64), "parity": parity(found[start:start + n]), "content": content}
-        yield row
+    blocks, sums = list(shingled(pack)), joined_sums(answers)
+    distinct, _ = count_keys(np.concatenate([found for _, _, found in blocks]))
+    for block, sizes, found in blocks:
+        texts = sums[np.searchsorted(distinct, found)]     # that hold the shingle
+        order = np.lexsort((found, texts, np.repeat(np.arange(len(sizes)), sizes)))
+        for doc_id, row_key, start, n in zip(pack.doc_ids[block], pack.row_keys[block], np.cumsum(sizes) - sizes, sizes):
+            row = dict.fromkeys(DESCRIBED) | {"doc_id": doc_id, "row_key": row_key, "n": n}
+            mine = order[start:start + n]
+            prefix = mine[:n - (PERCENT * n + 99) // 100 + 1] if n else mine
+            shared = found[prefix[texts[prefix] > 1]]
+            if len(shared):
+                content = found[start:start + n].tobytes()
+                alone = int((texts[mine] == 1).sum())
+                group = xxhash.xxh3_64_intdigest(found[prefix].tobytes() + bytes(f"{n} {alone}", "ascii"))
+                row |= {"text": xxhash.xxh3_128_digest(content), "alone": alone, "group": group - 2**63,
+                        "prefix": shared.view(np.int64), "parity": parity(found[start:start + n]), "content": content}
+            yield row
 
 
 def describe(docs: DataFrame, folder: str, row_key: Column | None = None) -> DataFrame:

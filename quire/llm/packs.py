@@ -17,15 +17,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.batches import text_parts
+
 #: Characters of text in a pack, unless one text alone has more.
 PACK_CHARS = 10_000_000
+#: Characters of text that are split into words at a time, unless one text alone has more.
+SEGMENT_CHARS = 1 << 20
 #: Keys that one task sums.
 KEYS_PER_RANGE = 1_000_000
+PACK_TYPE = pa.schema([("doc_ids", pa.list_(pa.int64())), ("row_keys", pa.list_(pa.int64())), ("lengths", pa.binary()),
+                       ("words", pa.binary()), ("codes", pa.binary()), ("n_words", pa.int64()), ("group", pa.int32())])
 
 
 @dataclass
@@ -59,29 +67,35 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def _pack(rows: pd.DataFrame) -> dict:
-    texts = [x.encode().lower().split() for x in rows["text"]]
-    flat = np.empty(sum(map(len, texts)), object)
-    flat[:] = [w for x in texts for w in x]
+def _hashed_words(texts: list[str | None]) -> tuple[list[int], np.ndarray]:
+    """How many words each text has, and the 64-bit hashes of all of them, text after text."""
+    split = [x.encode().lower().split() if x else [] for x in texts]
+    flat = np.empty(sum(map(len, split)), object)
+    flat[:] = [w for x in split for w in x]
     codes, words = pd.factorize(flat)
+    return [len(x) for x in split], np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))[codes]
+
+
+def _pack(rows: pa.RecordBatch) -> dict:
+    # Words are Python objects, several times as large as their text, so only those of one segment exist at a time.
+    segments = [_hashed_words(texts) for _, texts in text_parts(rows, SEGMENT_CHARS)]
+    codes, words = pd.factorize(np.concatenate([hashes for _, hashes in segments]))
     order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")  # frequent words get small numbers
     place = np.empty(len(words), np.int64)
     place[order] = np.arange(len(words))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words[order]), np.uint64, len(words))
-    return {"doc_ids": [None if pd.isna(x) else int(x) for x in rows["doc_id"]],
-            "row_keys": [None if pd.isna(x) else int(x) for x in rows["row_key"]],
-            "lengths": _packed(np.array([len(x) for x in texts])), "words": hashes.tobytes(),
-            "codes": _packed(place[codes]), "n_words": len(flat)}
+    return {"doc_ids": rows.column("doc_id").to_pylist(), "row_keys": rows.column("row_key").to_pylist(),
+            "lengths": _packed(np.array([n for lengths, _ in segments for n in lengths])), "words": words[order].tobytes(),
+            "codes": _packed(place[codes]), "n_words": len(codes)}
 
 
-def _parts(texts: pd.Series) -> Iterator[slice]:
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
     start = size = 0
-    for i, n in enumerate(texts.str.len()):
+    for i, n in enumerate(sizes.tolist()):
         if size and size + n > PACK_CHARS:
             yield slice(start, i)
             start, size = i, 0
         size += n
-    yield slice(start, len(texts))
+    yield slice(start, len(sizes))
 
 
 def build_packs(docs: DataFrame, path: str, apart: Callable[[int | None], int] = lambda _: 0,
@@ -92,20 +106,19 @@ def build_packs(docs: DataFrame, path: str, apart: Callable[[int | None], int] =
     whole number, never null, that stays with each document where doc_ids may repeat.
     """
 
-    def packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.assign(text=batch["text"].fillna(""))
-            groups = np.array([apart(None if pd.isna(x) else int(x)) for x in batch["doc_id"]])
+            sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            groups = np.array([apart(x) for x in batch.column("doc_id").to_pylist()])
             for group in np.unique(groups):
-                rows = batch[groups == group]
-                for part in _parts(rows["text"]):
-                    yield pd.DataFrame([_pack(rows[part]) | {"group": int(group)}])
+                rows = np.flatnonzero(groups == group)
+                for part in _parts(sizes[rows]):
+                    yield pa.RecordBatch.from_pylist([_pack(batch.take(pa.array(rows[part]))) | {"group": int(group)}], PACK_TYPE)
 
     schema = "doc_ids array<long>, row_keys array<long>, lengths binary, words binary, codes binary, n_words long, group int"
     key = F.lit(None) if row_key is None else row_key
-    # Numbers travel as text: a column of numbers that holds a null would lose the last digits of large ones.
-    rows = docs.select(F.col("doc_id").cast("long").cast("string"), "text", key.cast("long").cast("string").alias("row_key"))
-    rows.mapInPandas(packs, schema).withColumn("pack", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", key.cast("long").alias("row_key"))
+    rows.mapInArrow(packs, schema).withColumn("pack", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(schema + ", pack long").parquet(path)
 
 

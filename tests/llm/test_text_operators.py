@@ -5,11 +5,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from llm.odd_rows import documents, texts
 
@@ -230,6 +232,31 @@ def test_counts_beyond_32_bits():
     assert sums.tolist() == [5, 7, 2**40]
 
 
+def most_bytes(work):
+    """What a call returns, and the most memory that it held."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_for_packs_follows_their_codes_and_not_their_words():
+    rng = random.Random(5)
+    rows = [" ".join(f"word{rng.randrange(30_000)}" for _ in range(500)) for _ in range(2_000)]
+    n_words = 500 * len(rows)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(rows))), "text": rows, "row_key": pa.nulls(len(rows), pa.int64())})
+    packed, held = most_bytes(lambda: packs._pack(batch))
+    assert packed["n_words"] == n_words and held < 80 * n_words
+
+    table = pd.DataFrame([packed | {"pack": 0, "group": 0}])
+    (keys, counts), held = most_bytes(lambda: near_duplicates._shingle_counts(packs.unpack(next(table.itertuples())), 0))
+    assert counts.sum() == 496 * len(rows) and held < 70 * n_words
+    answers = pd.DataFrame({"range": [0], "sums": [b"\x01" + counts.astype(np.uint8).tobytes()]})
+    described, held = most_bytes(lambda: [x["n"] for x in near_duplicates._describe(table, answers)])
+    assert described == [496] * len(rows) and held < 70 * n_words
+
+
 def test_secrets_match_their_patterns(spark):
     rng = random.Random(2)
     # Made up for the test: fragments that secrets consist of, in any order.
